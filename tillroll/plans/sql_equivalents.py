@@ -67,9 +67,9 @@ ranked AS (SELECT *, COUNT(*) OVER () AS n,
                   ROW_NUMBER() OVER (ORDER BY Monetary, CustomerID) AS mr
            FROM metrics),
 scored AS (SELECT CustomerID, Recency, Frequency, Monetary,
-                  6 - CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(5.0 * (rr - 1) / (n - 1))) END AS R_score,
-                  CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(5.0 * (fr - 1) / (n - 1))) END AS F_score,
-                  CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(5.0 * (mr - 1) / (n - 1))) END AS M_score
+                  CAST(6 - CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(5.0 * (rr - 1) / (n - 1))) END AS INTEGER) AS R_score,
+                  CAST(CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(5.0 * (fr - 1) / (n - 1))) END AS INTEGER) AS F_score,
+                  CAST(CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(5.0 * (mr - 1) / (n - 1))) END AS INTEGER) AS M_score
            FROM ranked),
 rfm AS (SELECT *, CAST(R_score AS VARCHAR) || CAST(F_score AS VARCHAR) || CAST(M_score AS VARCHAR) AS RFM_score,
                CASE WHEN R_score >= 4 AND F_score >= 4 AND M_score >= 4 THEN 'Champions'
