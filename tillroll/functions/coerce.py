@@ -1,5 +1,10 @@
 """Coercion of raw cells.  Coercion never fails: anything that is not a
-well-formed value becomes NULL, and it happens before any row is filtered."""
+well-formed value becomes NULL, and it happens before any row is filtered.
+
+Every check here is a plain string expression (trim, translate, compare)
+followed by a cast, with no regular expression: a cleaning pass evaluates
+these per cell on every line, so they are kept cheap.
+"""
 
 from __future__ import annotations
 
@@ -7,29 +12,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-# A plain decimal number with optional surrounding white space: optional sign,
-# digits, optional point followed by digits.  NaN, blanks, '1,5', '1e5' and
-# other text do not match.
-_NUMBER_TEXT = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
+# White space around a cell (the characters of the regular-expression class \s).
+_SPACE = " \t\n\r\f\u000b"
+_DIGITS = "0123456789"
 
-# The two time layouts found in the sheets, neither with a zone.
-_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_US_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+# What may remain of a plain number once its ASCII digits are removed: an
+# optional leading sign and an optional decimal point.
+_NUMBER_REST = ["", ".", "+", "-", "+.", "-."]
 
-# Customer numbers: surrounding white space and one trailing '.0' (left by a
-# spreadsheet that stored the number as a float) are not part of the id.
-_CUSTOMER_ID = r"(?s)^\s*(.*?)(?:\.0)?\s*$"
+# The two time layouts found in the sheets, neither with a zone, written as
+# shapes: every ASCII digit of the text replaced by '0'.
+_ISO_SHAPE = "0000-00-00 00:00:00"     # YYYY-MM-DD HH:MM:SS
+_US_SHAPE = "00/00/0000 00:00"         # MM/DD/YYYY HH:MM
 
 
-def decimal_from_text(c: Column, dtype: DataType) -> Column:
-    """Text → exact decimal, or NULL unless the text is a plain number.
+def _trimmed(c: Column) -> Column:
+    return F.trim(c, F.lit(_SPACE))
 
-    ``try_cast`` alone would accept forms such as ``1e5`` or ``NaN``; the
-    pattern keeps only sign, digits and an optional fraction.  Values that do
-    not fit ``dtype`` become NULL; extra fraction digits round half up.
+
+def decimal_from_text(c: Column, dtype: DataType) -> Column:
+    """Text → exact decimal, or NULL unless the text is a plain number:
+    optional white space, optional sign, ASCII digits, and optionally a point
+    followed by more digits.
+
+    The decimal cast alone also takes ``1e5``, ``.5``, ``5.`` and non-ASCII
+    digits, so those are ruled out first: the text minus its digits must be a
+    sign and/or a point, and the point may neither open nor close the number.
+    NaN, blanks and ``1,5`` become NULL, as do values too large for
+    ``dtype``; extra fraction digits round half up.
     """
-    digits = F.regexp_extract(c, _NUMBER_TEXT, 1)
-    return F.when(digits != "", digits).try_cast(dtype)
+    t = _trimmed(c)
+    rest = F.translate(t, _DIGITS, "")
+    plain = (rest.isin(_NUMBER_REST) & ~t.endswith(".") & ~t.startswith(".")
+             & ~t.startswith("+.") & ~t.startswith("-."))
+    return F.when(plain, t.try_cast(dtype))
 
 
 def decimal_from_value(c: Column, dtype: DataType) -> Column:
@@ -45,16 +61,21 @@ def timestamp_from_text(c: Column) -> Column:
 
     Accepts ``YYYY-MM-DD HH:MM:SS`` and ``MM/DD/YYYY HH:MM``; impossible dates
     such as ``2010-13-45 25:61:00`` or ``00/00/0000 00:00`` and any other text
-    become NULL.
+    become NULL.  The layout test compares the text's digit shape with the
+    two templates; the cast then rejects impossible values.
     """
-    return (F.when(c.rlike(_ISO_TIME), c.try_cast("timestamp_ntz"))
-            .when(c.rlike(_US_TIME),
-                  F.regexp_replace(c, _US_TIME, "$3-$1-$2 $4:$5:00")
-                  .try_cast("timestamp_ntz")))
+    shape = F.translate(c, _DIGITS, "0" * len(_DIGITS))
+    us_as_iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2),
+                         F.lit("-"), F.substring(c, 4, 2), F.lit(" "),
+                         F.substring(c, 12, 5), F.lit(":00"))
+    return (F.when(shape == _ISO_SHAPE, c.try_cast("timestamp_ntz"))
+            .when(shape == _US_SHAPE, us_as_iso.try_cast("timestamp_ntz")))
 
 
 def customer_id_text(c: Column) -> Column:
-    """Normalized customer id: trimmed, one trailing ``.0`` removed, and an
-    empty result as NULL (an anonymous sale)."""
-    core = F.regexp_extract(c, _CUSTOMER_ID, 1)
+    """Normalized customer id: white space around it and one trailing ``.0``
+    (left by a spreadsheet that stored the number as a float) are not part of
+    the id, and an empty result is NULL (an anonymous sale)."""
+    t = _trimmed(c)
+    core = F.when(t.endswith(".0"), t.substr(F.lit(1), F.length(t) - 2)).otherwise(t)
     return F.when(core != "", core)

@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 
 from tillroll.session import shared_dir
 
+#: Rows one task may sort for an exact rank: above this (a count checked
+#: first) the distributed range method is used.
+ONE_TASK_ROWS = 2_000_000
+
 # monotonically_increasing_id() puts the partition index in the upper 31
 # bits and the row's index within the partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -56,13 +60,19 @@ def _partition_offsets(numbered: DataFrame) -> DataFrame:
 
 
 def exact_positions(df: DataFrame, order: Sequence[str | Column],
-                    name: str = "position",
-                    partitions: int | None = None) -> DataFrame:
+                    name: str = "position", partitions: int | None = None,
+                    one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
     """``df`` with ``name`` = 1-based position in ascending ``order``.
 
     Equals ``row_number()`` over ``Window.orderBy(*order)`` when the keys are
-    unique, but runs in as many tasks as there are range partitions.
+    unique.  Up to ``one_task_rows`` rows (counted first) that window is
+    used as it is; beyond, the rows are numbered in as many tasks as there are
+    range partitions.  ``df`` is read more than once, so it should be a
+    materialized or cheap-to-recompute table.
     """
+    if partitions is None and df.count() <= one_task_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*_cols(order)))
+                             .cast("long"))
     numbered = numbered_by_range(df, order, partitions)
     offsets = F.broadcast(_partition_offsets(numbered))
     part = F.shiftright("_rid", _ROW_BITS)

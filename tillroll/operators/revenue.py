@@ -93,9 +93,15 @@ def before(daily: DataFrame, cutoff: DateLike) -> DataFrame:
 
 def trailing_days(daily: DataFrame, days: int) -> DataFrame:
     """Daily rows with ``d >= last d - days``: a look-back of ``days + 1``
-    calendar dates ending on the table's own last day (not today)."""
-    last = daily.agg(F.max("d")).scalar()
-    return daily.where(F.col("d") >= shift_days(last, -days))
+    calendar dates ending on the table's own last day (not today).
+
+    The last day comes from a whole-table window: the daily table has one row
+    per day, so that window is bounded by the history's length, and the
+    table is computed once instead of again for a separate maximum.
+    """
+    last = F.max("d").over(Window.partitionBy())
+    return (daily.withColumn("_last", last)
+            .where(F.col("d") >= F.date_sub(F.col("_last"), days)).drop("_last"))
 
 
 # ----------------------------------------------------------- aggregates
@@ -237,6 +243,38 @@ def revenue_kpis(clean: DataFrame, daily: DataFrame, start: DateLike | None = No
         total.alias("total_revenue"), "avg_daily_revenue", "peak_day", "days")
 
 
+def revenue_kpis_from_lines(clean: DataFrame, start: DateLike | None = None,
+                            end: DateLike | None = None, country: str | None = None,
+                            recent_days: int | None = 90) -> DataFrame:
+    """:func:`revenue_kpis` straight from clean lines, in one pass.
+
+    One aggregation per day gives both the day's revenue and the selected
+    country's part of it; the date range then applies to both, the recent
+    view only to the days (via a window over the per-day rows, which are
+    bounded by the history's length), and a final aggregation yields the row.
+    """
+    picked = (F.col("line_total") if country is None else
+              F.when(F.col("Country") == F.lit(country), F.col("line_total")))
+    days = clean.groupBy(calendar_day(F.col("InvoiceDate")).alias("d")).agg(
+        F.sum("line_total").alias("revenue"), F.sum(picked).alias("picked"))
+    if start is not None and end is not None:
+        days = days_in_range(days, start, end)
+    if recent_days is None:
+        recent = F.lit(True)
+    else:
+        recent = F.col("d") >= F.date_sub(F.max("d").over(Window.partitionBy()), recent_days)
+    days = days.withColumn("_recent", recent)
+    n = F.count_if("_recent")
+    in_view = F.col("_recent")
+    return days.agg(
+        F.coalesce(F.sum("picked"), _zero()).cast(REVENUE_TYPE).alias("total_revenue"),
+        F.coalesce(F.sum(F.when(in_view, F.col("revenue"))).cast("double")
+                   / F.when(n > 0, n), F.lit(0.0)).alias("avg_daily_revenue"),
+        F.min_by(F.when(in_view, F.col("d")),
+                 F.when(in_view, F.struct(-F.col("revenue"), F.col("d")))).alias("peak_day"),
+        n.alias("days"))
+
+
 def revenue_for_every_country(clean: DataFrame, start: DateLike,
                               end: DateLike) -> DataFrame:
     """Total revenue in [start, end] for every country the filter offers

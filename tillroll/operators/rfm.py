@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import (day_after, elapsed_days, quintile_cut_positions,
                                 rfm_code, segment_of)
-from tillroll.operators.ranking import (count_after, exact_positions,
+from tillroll.operators.ranking import (ONE_TASK_ROWS, count_after, exact_positions,
                                         rows_at_positions, value_at_positions)
 from tillroll.operators.revenue import top_k
 from tillroll.schemas import REVENUE_TYPE, RFM_COLUMNS
@@ -100,13 +100,47 @@ def _recency_cuts(metrics: DataFrame, positions: list[int]) -> list[tuple]:
     return [(values[p],) for p in positions]
 
 
-def exact_cuts(metrics: DataFrame, which: str = "rfm") -> QuintileCuts:
+def _cuts_in_one_task(metrics: DataFrame, n: int, positions: list[int],
+                      which: str) -> QuintileCuts:
+    """All cut keys from plain whole-table windows; only for a checked,
+    modest number of customers."""
+    orders = {"r": [F.col("Recency")],
+              "f": [F.col("Frequency"), F.col("CustomerID")],
+              "m": [F.col("Monetary"), F.col("CustomerID")]}
+    used = [k for k in "rfm" if k in which]
+    ranked = metrics.select(
+        "CustomerID", "Recency", "Frequency", "Monetary",
+        *[F.row_number().over(Window.orderBy(*orders[k])).alias(f"_{k}") for k in used])
+    hit = F.lit(False)
+    for k in used:
+        hit = hit | F.col(f"_{k}").isin(positions)
+    rows = ranked.where(hit).collect()          # at most 12 rows
+
+    def at(k: str, p: int):
+        return next(r for r in rows if r[f"_{k}"] == p)
+
+    return QuintileCuts(
+        n,
+        [(at("r", p)["Recency"],) for p in positions] if "r" in which else [],
+        [(at("f", p)["Frequency"], at("f", p)["CustomerID"]) for p in positions]
+        if "f" in which else [],
+        [(at("m", p)["Monetary"], at("m", p)["CustomerID"]) for p in positions]
+        if "m" in which else [])
+
+
+def exact_cuts(metrics: DataFrame, which: str = "rfm",
+               one_task_rows: int = ONE_TASK_ROWS) -> QuintileCuts:
     """Exact quintile cut keys of ``metrics`` (materialized: read repeatedly).
 
-    ``which`` selects the scores to prepare ('r', 'f', 'm' or a mix).
+    ``which`` selects the scores to prepare ('r', 'f', 'm' or a mix).  Up to
+    ``one_task_rows`` customers (the count is
+    taken first) the keys come from whole-table windows in one task; above
+    that, from the distributed range method.
     """
     n = metrics.count()
     positions = quintile_cut_positions(n)
+    if n <= one_task_rows:
+        return _cuts_in_one_task(metrics, n, positions, which)
     return QuintileCuts(
         n,
         _recency_cuts(metrics, positions) if "r" in which else [],
@@ -161,10 +195,12 @@ def score(metrics: DataFrame, cuts: QuintileCuts) -> DataFrame:
                          segment_of(r, f, m).alias("Segment")).select(*RFM_COLUMNS)
 
 
-def rfm_segments(lines: DataFrame, approximate: bool = False) -> DataFrame:
+def rfm_segments(lines: DataFrame, approximate: bool = False,
+                 one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
     """The RFM table from identified sale lines (see the module notes)."""
     metrics = rfm_metrics(lines)
-    cuts = approximate_cuts(metrics) if approximate else exact_cuts(metrics)
+    cuts = (approximate_cuts(metrics) if approximate
+            else exact_cuts(metrics, one_task_rows=one_task_rows))
     return score(metrics, cuts)
 
 

@@ -147,13 +147,13 @@ def last_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """KPIs for 2010-06-01..2011-09-30, United Kingdom, 90-day recent view."""
-    return revenue.revenue_kpis(_clean(spark, source_dir), _daily(spark, source_dir),
-                                "2010-06-01", "2011-09-30", "United Kingdom", 90)
+    return revenue.revenue_kpis_from_lines(_clean(spark, source_dir), "2010-06-01",
+                                           "2011-09-30", "United Kingdom", 90)
 
 
 def revenue_kpis_full_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.revenue_kpis(_clean(spark, source_dir), _daily(spark, source_dir),
-                                None, None, None, None)
+    return revenue.revenue_kpis_from_lines(_clean(spark, source_dir), None, None,
+                                           None, None)
 
 
 def revenue_kpis_all_countries(spark: SparkSession, source_dir: str) -> DataFrame:
