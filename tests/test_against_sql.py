@@ -21,6 +21,7 @@ PAIRS = {
     "quarantine_bad_lines": sql.QUARANTINE_BAD_LINES_SQL,
     "build_daily_revenue": sql.DAILY_REVENUE_SQL,
     "live_daily_revenue": sql.LIVE_DAILY_REVENUE_SQL,
+    "daily_revenue_by_source": sql.DAILY_REVENUE_BY_SOURCE_SQL,
     "refresh_tables": sql.REFRESH_TABLES_SQL, "last_days": sql.LAST_DAYS_SQL,
     "revenue_by_country": sql.REVENUE_BY_COUNTRY_SQL,
     "daily_revenue_by_country": sql.DAILY_REVENUE_BY_COUNTRY_SQL,

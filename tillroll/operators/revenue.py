@@ -49,6 +49,13 @@ def daily_revenue_by_country(clean: DataFrame) -> DataFrame:
             .agg(F.sum("line_total").alias("revenue")))
 
 
+def daily_revenue_by_source(typed_clean: DataFrame) -> DataFrame:
+    """Revenue per (day, source) of clean lines that carry ``source``
+    ('sheet' or 'live'): what the live feed adds to each day."""
+    return (typed_clean.groupBy(calendar_day(F.col("InvoiceDate")).alias("d"), "source")
+            .agg(F.sum("line_total").alias("revenue")))
+
+
 def add_daily(left: DataFrame, right: DataFrame) -> DataFrame:
     """Merge two daily tables: revenue of a shared day adds up, other days are
     kept as they are."""

@@ -119,6 +119,13 @@ def live_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.daily_revenue(live)
 
 
+def daily_revenue_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue split into workbook and live parts."""
+    src = _src(source_dir)
+    typed = cleaning.typed_lines(jobs.sheets_of(spark, src), jobs.live_of(spark, src))
+    return revenue.daily_revenue_by_source(cleaning.clean_typed(typed))
+
+
 # ----------------------------------------------------------- revenue
 
 def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -153,6 +153,11 @@ SELECT CAST(InvoiceDate AS DATE) AS d, SUM(line_total) AS revenue
 FROM clean WHERE source = 'live' GROUP BY 1
 """
 
+DAILY_REVENUE_BY_SOURCE_SQL = _WITH + """
+SELECT CAST(InvoiceDate AS DATE) AS d, source, SUM(line_total) AS revenue
+FROM clean GROUP BY 1, 2
+"""
+
 REFRESH_TABLES_SQL = _WITH + """
 SELECT 'transactions_clean' AS "table", (SELECT COUNT(*) FROM clean) AS rows
 UNION ALL SELECT 'daily_revenue', (SELECT COUNT(*) FROM daily)
