@@ -125,6 +125,17 @@ def reject_reason(q: Column | None = None, p: Column | None = None,
             .when(p <= 0, "nonpositive_price"))
 
 
+def drop_incomplete(df: DataFrame, required: list[str]) -> DataFrame:
+    """Drop lines with NULL in any ``required`` column."""
+    return df.dropna(subset=required)
+
+
+def keep_sales(df: DataFrame) -> DataFrame:
+    """Keep lines with quantity > 0 and unit price > 0 (returns, free lines
+    and write-offs are dropped, not netted)."""
+    return df.where((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0))
+
+
 def with_line_total(df: DataFrame) -> DataFrame:
     """``line_total`` = Quantity × UnitPrice, exact (no rounding)."""
     return df.withColumn("line_total", F.col("Quantity") * F.col("UnitPrice"))
@@ -132,7 +143,8 @@ def with_line_total(df: DataFrame) -> DataFrame:
 
 def clean_typed(typed: DataFrame) -> DataFrame:
     """Keep complete sale lines and add their line total (all columns kept)."""
-    return with_line_total(typed.where(is_complete_sale()))
+    complete = drop_incomplete(typed, ["InvoiceDate", "Quantity", "UnitPrice"])
+    return with_line_total(keep_sales(complete))
 
 
 def clean_transactions(sheets: DataFrame,

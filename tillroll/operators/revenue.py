@@ -87,6 +87,16 @@ def lines_in_range(clean: DataFrame, start: DateLike, end: DateLike,
     return clean.where(cond)
 
 
+def filter_country(clean: DataFrame, country: str | None) -> DataFrame:
+    """Lines of one country (exact, case-sensitive text); ``None`` keeps all."""
+    return clean if country is None else clean.where(F.col("Country") == F.lit(country))
+
+
+def chronological(daily: DataFrame) -> DataFrame:
+    """The daily table in date order."""
+    return daily.orderBy("d")
+
+
 def days_in_range(daily: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Daily rows with ``d`` in [start, end] (reversed bounds are swapped)."""
     lo, hi = ordered_range(start, end)
