@@ -14,8 +14,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tillroll.schemas import LIVE_SCHEMA, SHEET_SCHEMA  # noqa: E402
-from tillroll.session import build_session  # noqa: E402
+from tillroll.schemas import LIVE_SCHEMA, SHEET_SCHEMA
+from tillroll.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
+from tillroll.session import cut_lineage
 
 #: Rows one task may sort for an exact rank: above this (a count checked
 #: first) the distributed range method is used.
@@ -40,13 +40,11 @@ def numbered_by_range(df: DataFrame, order: Sequence[str | Column],
                       partitions: int | None = None) -> DataFrame:
     """``df`` range-partitioned and sorted on ``order``, each row tagged with
     ``_rid`` (partition index and index within the partition), checkpointed."""
-    shared_dir(df.sparkSession)
     cols = _cols(order)
     ranged = (df.repartitionByRange(partitions, *cols) if partitions
               else df.repartitionByRange(*cols))
-    return (ranged.sortWithinPartitions(*cols)
-            .withColumn("_rid", F.monotonically_increasing_id())
-            .checkpoint(eager=True))
+    return cut_lineage(ranged.sortWithinPartitions(*cols)
+                       .withColumn("_rid", F.monotonically_increasing_id()))
 
 
 def _partition_offsets(numbered: DataFrame) -> DataFrame:
@@ -111,9 +109,8 @@ def value_at_positions(df: DataFrame, col: str, positions: Sequence[int],
     wanted = sorted(set(int(p) for p in positions))
     if not wanted:
         return {}
-    hist = (df.where(F.col(col).isNotNull()).groupBy(col)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .checkpoint(eager=True))
+    hist = cut_lineage(df.where(F.col(col).isNotNull()).groupBy(col)
+                       .agg(F.count(F.lit(1)).alias("_n")))
     if hist.count() > max_distinct:
         rows = rows_at_positions(df, [col, *tiebreak], wanted)
         return {p: (rows[p][col] if p in rows else None) for p in wanted}

@@ -26,6 +26,7 @@ from tillroll.functions import (day_after, elapsed_days, quintile_cut_positions,
 from tillroll.operators.ranking import (ONE_TASK_ROWS, count_after, exact_positions,
                                         rows_at_positions, value_at_positions)
 from tillroll.operators.revenue import top_k
+from tillroll.session import cut_lineage
 from tillroll.schemas import REVENUE_TYPE, RFM_COLUMNS
 
 
@@ -59,7 +60,7 @@ def rfm_metrics(lines: DataFrame, checkpoint: bool = True) -> DataFrame:
     """
     activity = customer_activity(lines)
     if checkpoint:
-        activity = activity.checkpoint(eager=True)
+        activity = cut_lineage(activity)
     anchor = day_after(activity.agg(F.max("last_purchase")).scalar())
     return activity.select(
         "CustomerID",
@@ -164,9 +165,8 @@ def approximate_cuts(metrics: DataFrame, sample_size: int = 200_000,
     positions = quintile_cut_positions(n)
     if n <= sample_size:
         return exact_cuts(metrics)
-    sample = (metrics.select("CustomerID", "Frequency", "Monetary")
-              .sample(fraction=min(1.0, 1.5 * sample_size / n), seed=seed)
-              .checkpoint(eager=True))
+    sample = cut_lineage(metrics.select("CustomerID", "Frequency", "Monetary")
+                         .sample(fraction=min(1.0, 1.5 * sample_size / n), seed=seed))
     m = sample.count()
     if m == 0:
         return exact_cuts(metrics)

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import cut_lineage
+
 _ROW_BITS = 33
 
 
@@ -36,8 +38,8 @@ def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0,
     part = F.shiftright("_rid", _ROW_BITS)
     counts = indexed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", "_rows", F.coalesce(
-        F.sum("_rows").over(earlier), F.lit(0)).alias("_before")).checkpoint(eager=True)
+    offsets = cut_lineage(counts.select("_part", "_rows", F.coalesce(
+        F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
     total = offsets.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
     k = min(n, int(total))
     draws = spark.range(0, k, 1, 1).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are tuned for.  Adaptive execution coalesces small
 #: shuffle partitions, turns joins whose measured build side is small into
@@ -57,6 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
         "executors (for example an object-store or HDFS path)")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared folder and return a DataFrame that
+    reads it back (a reliable checkpoint: it survives losing executors,
+    unlike a local checkpoint or a cache)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under :func:`shared_dir` for one job run."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
