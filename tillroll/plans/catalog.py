@@ -129,26 +129,32 @@ def daily_revenue_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------- revenue
 
 def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue per country (exact text) over all clean lines, live included."""
     return revenue.revenue_by_country(_clean(spark, source_dir))
 
 
 def daily_revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per (day, country), for per-country trends."""
     return revenue.daily_revenue_by_country(_clean(spark, source_dir))
 
 
 def country_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The countries the dashboard's filter offers, numbered in text order."""
     return revenue.country_list(_clean(spark, source_dir))
 
 
 def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last day with sales: the dashboard's default date range."""
     return revenue.date_bounds(_daily(spark, source_dir))
 
 
 def peak_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day of highest revenue over the whole history (earliest on ties)."""
     return revenue.peak_day(_daily(spark, source_dir))
 
 
 def last_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest 10 days of daily revenue (the convert job's preview)."""
     return revenue.last_days(_daily(spark, source_dir), 10)
 
 
@@ -159,33 +165,41 @@ def revenue_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_kpis_full_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """KPIs over the full history, all countries, without the recent cut."""
     return revenue.revenue_kpis_from_lines(_clean(spark, source_dir), None, None,
                                            None, None)
 
 
 def revenue_kpis_all_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue in 2011 for every country the filter offers (0 if none)."""
     return revenue.revenue_for_every_country(_clean(spark, source_dir),
                                              "2011-01-01", "2011-12-31")
 
 
 def historical_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue before 2012 with a full 7-row rolling mean."""
     return revenue.historical_trend(_daily(spark, source_dir), "2012-01-01")
 
 
 def live_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last 14 days before the latest sale, with a partial 7-row mean."""
     return revenue.live_trend(_daily(spark, source_dir), 14)
 
 
 def recent_daily_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days behind the recent view's average and peak: 91 dates ending on
+    the last sales day of 2009-12-01..2011-12-31."""
     return revenue.recent_view(_daily(spark, source_dir), "2009-12-01",
                                "2011-12-31", 90)
 
 
 def top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 countries with the highest revenue over the whole history."""
     return revenue.top_countries(_clean(spark, source_dir), 5)
 
 
 def top_countries_one_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The country panel with Germany selected, for 2010."""
     return revenue.country_revenue_in_range(_clean(spark, source_dir), "Germany",
                                             "2010-01-01", "2010-12-31")
 
@@ -199,26 +213,32 @@ def lines_for_country_and_range(spark: SparkSession, source_dir: str) -> DataFra
 # -------------------------------------------------------------- RFM
 
 def analysis_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The RFM anchor: latest identified workbook sale plus 24 hours."""
     return rfm.analysis_date(jobs.customer_lines(spark, _src(source_dir)))
 
 
 def rfm_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer, before scoring."""
     return _metrics(spark, source_dir)
 
 
 def recency_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency quintile per customer (by value; the most recent score 5)."""
     return rfm.recency_scores(_metrics(spark, source_dir))
 
 
 def frequency_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency quintile per customer (by position, ties by id as text)."""
     return rfm.frequency_scores(_metrics(spark, source_dir))
 
 
 def monetary_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monetary quintile per customer (by position, ties by id as text)."""
     return rfm.monetary_scores(_metrics(spark, source_dir))
 
 
 def monetary_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact position 1..n of every customer by ascending monetary value."""
     return rfm.monetary_rank(_metrics(spark, source_dir))
 
 
@@ -234,26 +254,32 @@ def approx_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per segment from the sample-based scores."""
     return rfm.segment_counts(approx_rfm_segments(spark, source_dir))
 
 
 def segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per RFM segment."""
     return rfm.segment_counts(_segments(spark, source_dir))
 
 
 def segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, monetary value and share of it per RFM segment."""
     return rfm.segment_revenue(_segments(spark, source_dir))
 
 
 def rfm_score_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per three-digit RFM code, with the segment it implies."""
     return rfm.rfm_score_counts(_segments(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 customers with the highest monetary value, with their segment."""
     return rfm.top_customers(_segments(spark, source_dir), 20)
 
 
 def rfm_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The RFM job's preview: the 5 highest-spending customers, all columns."""
     return rfm.top_customers(_segments(spark, source_dir), 5,
                              tuple(c for c in rfm.RFM_COLUMNS))
 
@@ -266,10 +292,12 @@ def bootstrap_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------- live feed
 
 def latest_live_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The live-feed page: the 20 newest live lines, uncleaned."""
     return _latest(read_live(spark, _src(source_dir).live), 20)
 
 
 def live_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of live lines received, uncleaned."""
     return _live_count(read_live(spark, _src(source_dir).live))
 
 
