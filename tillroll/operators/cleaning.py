@@ -127,7 +127,10 @@ def reject_reason(q: Column | None = None, p: Column | None = None,
 
 def drop_incomplete(df: DataFrame, required: list[str]) -> DataFrame:
     """Drop lines with NULL in any ``required`` column."""
-    return df.dropna(subset=required)
+    cond = F.lit(True)
+    for name in required:
+        cond = cond & F.col(name).isNotNull()
+    return df.where(cond)
 
 
 def keep_sales(df: DataFrame) -> DataFrame:
@@ -142,9 +145,12 @@ def with_line_total(df: DataFrame) -> DataFrame:
 
 
 def clean_typed(typed: DataFrame) -> DataFrame:
-    """Keep complete sale lines and add their line total (all columns kept)."""
-    complete = drop_incomplete(typed, ["InvoiceDate", "Quantity", "UnitPrice"])
-    return with_line_total(keep_sales(complete))
+    """Keep complete sale lines and add their line total (all columns kept).
+
+    One predicate (time present, quantity > 0, price > 0; the comparisons
+    already exclude NULL) so each parsed cell is tested once per line.
+    """
+    return with_line_total(typed.where(is_complete_sale()))
 
 
 def clean_transactions(sheets: DataFrame,
