@@ -7,9 +7,15 @@ jobs never pick a location themselves.
 
 Output layout under ``out_dir``::
 
-    transactions_clean/   valid sale lines, workbook and live
+    transactions_clean/   valid sale lines, partitioned by source:
+        source=sheet/     ... from the workbook
+        source=live/      ... from the live feed
     daily_revenue/        (d, revenue), one row per day with sales
     rfm_segments/         one row per identified customer
+
+Partitioning the clean table by source lets the RFM job, which must never see
+live rows, read the typed workbook lines back with partition pruning instead
+of parsing the raw text a second time.
 """
 
 from __future__ import annotations
@@ -22,7 +28,12 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, revenue, rfm
 from tillroll.operators.live import stand_in_batch
-from tillroll.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, DAILY_SCHEMA, RFM_SCHEMA
+from tillroll.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, DAILY_SCHEMA, RFM_SCHEMA,
+                              TYPED_SCHEMA)
+from pyspark.sql.types import StructType
+
+#: transactions_clean as stored: the clean columns plus the source partition.
+CLEAN_SOURCE_SCHEMA = StructType(CLEAN_SCHEMA.fields + [TYPED_SCHEMA["source"]])
 from tillroll.sources import (RetailSource, append_rows, read_live, read_table,
                               union_sheets, write_table)
 
@@ -62,11 +73,21 @@ def daily_from(spark: SparkSession, src: RetailSource) -> DataFrame:
 
 # -------------------------------------------------------------- writers
 
+def read_clean(spark: SparkSession, out_dir: str, source: str | None = None) -> DataFrame:
+    """transactions_clean as written by :func:`write_clean` (the nine clean
+    columns); ``source`` 'sheet' or 'live' reads only that partition."""
+    lines = read_table(spark, table_path(out_dir, CLEAN_TABLE), CLEAN_SOURCE_SCHEMA)
+    if source is not None:
+        lines = lines.where(F.col("source") == source)
+    return lines.select(*CLEAN_COLUMNS)
+
+
 def write_clean(spark: SparkSession, src: RetailSource, out_dir: str) -> DataFrame:
-    """Write transactions_clean and return it read back."""
-    path = table_path(out_dir, CLEAN_TABLE)
-    write_table(clean_lines(spark, src), path)
-    return read_table(spark, path, CLEAN_SCHEMA)
+    """Write transactions_clean (partitioned by source) and return it read back."""
+    typed = cleaning.typed_lines(sheets_of(spark, src), live_of(spark, src))
+    lines = cleaning.clean_typed(typed).select(*CLEAN_COLUMNS, "source")
+    write_table(lines, table_path(out_dir, CLEAN_TABLE), ["source"])
+    return read_clean(spark, out_dir)
 
 
 def write_daily(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFrame:
@@ -86,22 +107,31 @@ def convert(spark: SparkSession, src: RetailSource, out_dir: str) -> DataFrame:
 
 
 def write_rfm(spark: SparkSession, src: RetailSource, out_dir: str,
-              approximate: bool = False) -> DataFrame:
-    """The RFM job over the workbook only; returns rfm_segments read back."""
+              approximate: bool = False, lines: DataFrame | None = None) -> DataFrame:
+    """The RFM job over the workbook only; returns rfm_segments read back.
+
+    ``lines`` are identified clean workbook lines if already at hand (for
+    example read back from transactions_clean); by default they are cleaned
+    from the sheets.
+    """
     path = table_path(out_dir, RFM_TABLE)
-    write_table(rfm.rfm_segments(customer_lines(spark, src), approximate), path)
+    lines = customer_lines(spark, src) if lines is None else lines
+    write_table(rfm.rfm_segments(lines, approximate), path)
     return read_table(spark, path, RFM_SCHEMA)
 
 
 def refresh_tables(spark: SparkSession, src: RetailSource, out_dir: str) -> DataFrame:
     """Rebuild all three derived tables in one run.
 
-    Returns one row per table with the number of rows it holds after the
-    run (counted from Parquet footers, so nothing is re-read in full).
+    The raw text is parsed once: daily revenue reads two columns of the
+    written clean table, and RFM reads its workbook partition (identified
+    customers only).  Returns one row per table with the number of rows it
+    holds after the run (counted from Parquet footers).
     """
     daily = convert(spark, src, out_dir)
-    clean = read_table(spark, table_path(out_dir, CLEAN_TABLE), CLEAN_SCHEMA)
-    segments = write_rfm(spark, src, out_dir)
+    clean = read_clean(spark, out_dir)
+    identified = read_clean(spark, out_dir, "sheet").where(F.col("CustomerID").isNotNull())
+    segments = write_rfm(spark, src, out_dir, lines=identified)
     counts = [df.agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table"), "rows")
               for name, df in ((CLEAN_TABLE, clean), (DAILY_TABLE, daily),
