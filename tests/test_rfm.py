@@ -103,7 +103,7 @@ def test_value_positions_with_a_hot_value(spark):
     values = sorted(r for _, r, _, _ in rows)
     for limit in (1_000_000, 0):
         got = value_at_positions(metrics, "Recency", [1, 18, 45, 90], ["CustomerID"],
-                                 max_distinct=limit)
+                                 max_distinct=limit, one_task_rows=0)
         assert got == {p: values[p - 1] for p in (1, 18, 45, 90)}
 
 

@@ -80,15 +80,15 @@ def exact_positions(df: DataFrame, order: Sequence[str | Column],
 
 
 def rows_at_positions(df: DataFrame, order: Sequence[str | Column],
-                      positions: Sequence[int],
-                      partitions: int | None = None) -> dict[int, dict]:
+                      positions: Sequence[int], partitions: int | None = None,
+                      one_task_rows: int = ONE_TASK_ROWS) -> dict[int, dict]:
     """The rows at the given 1-based positions of ascending ``order``, as
     ``{position: row dict}``.  Only ``len(positions)`` rows reach the driver.
     """
     wanted = sorted(set(int(p) for p in positions))
     if not wanted:
         return {}
-    ranked = exact_positions(df, order, "_pos", partitions)
+    ranked = exact_positions(df, order, "_pos", partitions, one_task_rows)
     rows = ranked.where(F.col("_pos").isin(wanted)).collect()
     return {r["_pos"]: {k: v for k, v in r.asDict().items() if k != "_pos"}
             for r in rows}
@@ -96,7 +96,8 @@ def rows_at_positions(df: DataFrame, order: Sequence[str | Column],
 
 def value_at_positions(df: DataFrame, col: str, positions: Sequence[int],
                        tiebreak: Sequence[str | Column],
-                       max_distinct: int = 1_000_000) -> dict[int, object]:
+                       max_distinct: int = 1_000_000,
+                       one_task_rows: int = ONE_TASK_ROWS) -> dict[int, object]:
     """Values of ``col`` at the given 1-based positions of ascending order
     (the order among equal values does not matter).
 
@@ -112,7 +113,8 @@ def value_at_positions(df: DataFrame, col: str, positions: Sequence[int],
     hist = cut_lineage(df.where(F.col(col).isNotNull()).groupBy(col)
                        .agg(F.count(F.lit(1)).alias("_n")))
     if hist.count() > max_distinct:
-        rows = rows_at_positions(df, [col, *tiebreak], wanted)
+        rows = rows_at_positions(df, [col, *tiebreak], wanted,
+                                 one_task_rows=one_task_rows)
         return {p: (rows[p][col] if p in rows else None) for p in wanted}
     upto = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
     cum = hist.select(col, "_n", F.sum("_n").over(upto).alias("_upto"))

@@ -90,14 +90,18 @@ class QuintileCuts:
                                        self.monetary)).cast("int")
 
 
-def _rank_cuts(metrics: DataFrame, metric: str, positions: list[int]) -> list[tuple]:
+def _rank_cuts(metrics: DataFrame, metric: str, positions: list[int],
+               one_task_rows: int = ONE_TASK_ROWS) -> list[tuple]:
     rows = rows_at_positions(metrics.select(metric, "CustomerID"),
-                             [metric, "CustomerID"], positions)
+                             [metric, "CustomerID"], positions,
+                             one_task_rows=one_task_rows)
     return [(rows[p][metric], rows[p]["CustomerID"]) for p in positions]
 
 
-def _recency_cuts(metrics: DataFrame, positions: list[int]) -> list[tuple]:
-    values = value_at_positions(metrics, "Recency", positions, ["CustomerID"])
+def _recency_cuts(metrics: DataFrame, positions: list[int],
+                  one_task_rows: int = ONE_TASK_ROWS) -> list[tuple]:
+    values = value_at_positions(metrics, "Recency", positions, ["CustomerID"],
+                                one_task_rows=one_task_rows)
     return [(values[p],) for p in positions]
 
 
@@ -144,9 +148,9 @@ def exact_cuts(metrics: DataFrame, which: str = "rfm",
         return _cuts_in_one_task(metrics, n, positions, which)
     return QuintileCuts(
         n,
-        _recency_cuts(metrics, positions) if "r" in which else [],
-        _rank_cuts(metrics, "Frequency", positions) if "f" in which else [],
-        _rank_cuts(metrics, "Monetary", positions) if "m" in which else [])
+        _recency_cuts(metrics, positions, one_task_rows) if "r" in which else [],
+        _rank_cuts(metrics, "Frequency", positions, one_task_rows) if "f" in which else [],
+        _rank_cuts(metrics, "Monetary", positions, one_task_rows) if "m" in which else [])
 
 
 def approximate_cuts(metrics: DataFrame, sample_size: int = 200_000,
