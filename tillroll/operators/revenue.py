@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import calendar_day, invoice_month, shift_days
+from tillroll.operators.ranking import exact_positions
 from tillroll.schemas import REVENUE_TYPE
+from tillroll.session import cut_lineage
 
 DateLike = dt.date | str
 
@@ -163,12 +165,13 @@ def day_summary(daily: DataFrame) -> DataFrame:
 
 def country_list(clean: DataFrame) -> DataFrame:
     """Distinct non-NULL countries with their 1-based position in code-point
-    order.  The set of countries is small and does not grow with the data,
-    so numbering it in one task is cheap."""
-    countries = clean.where(F.col("Country").isNotNull()).select("Country").distinct()
-    return countries.select(
-        F.row_number().over(Window.orderBy("Country")).cast("int").alias("position"),
-        "Country")
+    order.  Country is free text, so the distinct values are materialized
+    and numbered with the size-checked exact ranking (one task for a modest
+    number of values, range partitions beyond)."""
+    countries = cut_lineage(
+        clean.where(F.col("Country").isNotNull()).select("Country").distinct())
+    ranked = exact_positions(countries, ["Country"], "position")
+    return ranked.select(F.col("position").cast("int").alias("position"), "Country")
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank: str = "rank") -> DataFrame:
