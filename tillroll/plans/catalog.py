@@ -19,7 +19,8 @@ from tillroll.operators.sampling import bootstrap_sample as _bootstrap
 from tillroll.plans import jobs
 from tillroll.session import scratch_path
 from tillroll.sources import RetailSource, live_as_raw as _live_as_raw
-from tillroll.sources import read_live, union_sheets as _union_sheets
+from tillroll.schemas import DAILY_SCHEMA, RFM_SCHEMA
+from tillroll.sources import read_live, read_table, union_sheets as _union_sheets
 
 
 def _src(source_dir: str) -> RetailSource:
@@ -302,12 +303,16 @@ def live_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every dashboard panel for the default request (whole range, all
-    countries, recent view), one JSON row per panel row."""
+    """One dashboard request after a refresh: the derived tables are rebuilt
+    (the raw text is parsed once), then every panel for the default request
+    (whole range, all countries, recent view) is served from those tables;
+    one JSON row per panel row."""
     src = _src(source_dir)
-    clean = jobs.clean_lines(spark, src)
-    daily = revenue.daily_revenue(clean)
-    segments = jobs.write_rfm(spark, src, scratch_path(spark, "rfm"))
-    panels = jobs.dashboard_panels(clean, daily, segments, read_live(spark, src.live),
-                                   jobs.DashboardRequest())
+    out = scratch_path(spark, "dashboard")
+    jobs.refresh_tables(spark, src, out)
+    panels = jobs.dashboard_panels(
+        jobs.read_clean(spark, out),
+        read_table(spark, jobs.table_path(out, jobs.DAILY_TABLE), DAILY_SCHEMA),
+        read_table(spark, jobs.table_path(out, jobs.RFM_TABLE), RFM_SCHEMA),
+        read_live(spark, src.live), jobs.DashboardRequest())
     return jobs.dashboard_rows(panels)
