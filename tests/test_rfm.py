@@ -140,3 +140,35 @@ def test_approximate_scores_stay_close(spark):
             if exact[c][k] != approx[c][k]:
                 assert abs(exact[c][k] - approx[c][k]) == 1
                 assert min(abs(pos[c] - p) for p in cuts) <= 0.01 * n
+
+
+def test_strict_mode_rejects_coinciding_edges(spark):
+    import numpy as np
+    import pandas as pd
+    import pytest
+
+    # two customers with the same recency: every edge coincides
+    tied = metrics_frame(spark, [("1", 1, 1, "10"), ("2", 1, 1, "3")])
+    with pytest.raises(rfm.CoincidingEdges):
+        rfm.exact_cuts(tied, strict=True)
+    assert rfm.exact_cuts(tied).n == 2          # lenient: scores still assigned
+    with pytest.raises(rfm.CoincidingEdges):
+        rfm.exact_cuts(metrics_frame(spark, [("1", 3, 1, "1")]), strict=True)
+    # agreement with pandas on random tied recencies
+    rng = random.Random(2)
+    for n in (3, 6, 11, 40):
+        rows = [(f"c{i}", rng.choice([1, 1, 2, 5, 9, 30]), 1, "1") for i in range(n)]
+        values = sorted(r for _, r, _, _ in rows)
+        try:
+            pd.qcut(pd.Series(values), 5)
+            pandas_raises = False
+        except ValueError:
+            pandas_raises = True
+        edges = rfm.interpolated_edges({i + 1: v for i, v in enumerate(values)}, n)
+        assert np.allclose(edges, pd.Series(values).quantile([0, .2, .4, .6, .8, 1]).values)
+        metrics = metrics_frame(spark, rows)
+        if pandas_raises:
+            with pytest.raises(rfm.CoincidingEdges):
+                rfm.exact_cuts(metrics, strict=True)
+        else:
+            rfm.exact_cuts(metrics, strict=True)

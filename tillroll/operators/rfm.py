@@ -133,16 +133,60 @@ def _cuts_in_one_task(metrics: DataFrame, n: int, positions: list[int],
         if "m" in which else [])
 
 
+class CoincidingEdges(ValueError):
+    """Raised in strict mode when two quintile edges of a score coincide."""
+
+
+def interpolated_edges(value_at: dict[int, object], n: int, q: int = 5) -> list[float]:
+    """The ``q + 1`` quantile edges (0, 1/q, ..., 1) of ``n`` sorted values
+    with linear interpolation, from the values at the 1-based positions
+    given by :func:`edge_positions`."""
+    edges = []
+    for k in range(q + 1):
+        h = (n - 1) * k / q
+        lo = int(h)
+        below = float(value_at[lo + 1])
+        above = float(value_at[min(lo + 2, n)])
+        edges.append(below + (h - lo) * (above - below))
+    return edges
+
+
+def edge_positions(n: int, q: int = 5) -> list[int]:
+    """1-based positions whose values fix the interpolated quantile edges."""
+    out = set()
+    for k in range(q + 1):
+        lo = int((n - 1) * k / q)
+        out.update({lo + 1, min(lo + 2, n)})
+    return sorted(out)
+
+
+def check_distinct_edges(metrics: DataFrame, n: int) -> None:
+    """Raise :class:`CoincidingEdges` when quintiles cannot be formed: one
+    customer, or Recency values so tied that two quantile edges are equal.
+    (Frequency and Monetary are binned on unique positions, whose edges are
+    distinct for two or more customers.)"""
+    if n == 1:
+        raise CoincidingEdges("one customer: all quintile edges coincide")
+    values = value_at_positions(metrics, "Recency", edge_positions(n), ["CustomerID"])
+    edges = interpolated_edges(values, n)
+    if len(set(edges)) < len(edges):
+        raise CoincidingEdges(f"Recency quintile edges coincide: {edges}")
+
+
 def exact_cuts(metrics: DataFrame, which: str = "rfm",
-               one_task_rows: int = ONE_TASK_ROWS) -> QuintileCuts:
+               one_task_rows: int = ONE_TASK_ROWS, strict: bool = False) -> QuintileCuts:
     """Exact quintile cut keys of ``metrics`` (materialized: read repeatedly).
 
-    ``which`` selects the scores to prepare ('r', 'f', 'm' or a mix).  Up to
+    ``which`` selects the scores to prepare ('r', 'f', 'm' or a mix).  With
+    ``strict`` the job fails (:class:`CoincidingEdges`) where interpolated
+    quintile edges coincide, instead of leaving a score unused.  Up to
     ``one_task_rows`` customers (the count is
     taken first) the keys come from whole-table windows in one task; above
     that, from the distributed range method.
     """
     n = metrics.count()
+    if strict and n > 0:
+        check_distinct_edges(metrics, n)
     positions = quintile_cut_positions(n)
     if n <= one_task_rows:
         return _cuts_in_one_task(metrics, n, positions, which)
@@ -200,11 +244,11 @@ def score(metrics: DataFrame, cuts: QuintileCuts) -> DataFrame:
 
 
 def rfm_segments(lines: DataFrame, approximate: bool = False,
-                 one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
+                 one_task_rows: int = ONE_TASK_ROWS, strict: bool = False) -> DataFrame:
     """The RFM table from identified sale lines (see the module notes)."""
     metrics = rfm_metrics(lines)
     cuts = (approximate_cuts(metrics) if approximate
-            else exact_cuts(metrics, one_task_rows=one_task_rows))
+            else exact_cuts(metrics, one_task_rows=one_task_rows, strict=strict))
     return score(metrics, cuts)
 
 
