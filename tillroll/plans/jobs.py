@@ -231,7 +231,8 @@ def dashboard_panels(clean: DataFrame, daily: DataFrame, segments: DataFrame,
 def dashboard_rows(panels: dict[str, DataFrame]) -> DataFrame:
     """All panels as one table: ``panel`` and each row as JSON text."""
     frames = [df.select(F.lit(name).alias("panel"),
-                        F.to_json(F.struct(*df.columns)).alias("row"))
+                        F.to_json(F.struct(*df.columns),
+                                  {"ignoreNullFields": "false"}).alias("row"))
               for name, df in panels.items()]
     out = frames[0]
     for frame in frames[1:]:
