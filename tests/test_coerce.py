@@ -85,3 +85,23 @@ def test_customer_ids(spark):
     got = {r["c"]: r["id"] for r in df.select(
         "c", customer_id_text(F.col("c")).alias("id")).collect()}
     assert got == cases
+
+
+def test_elapsed_days_ignore_the_session_time_zone(spark):
+    from tillroll.functions import elapsed_days
+    pairs = [("2011-01-09 18:00:00", "2011-01-11 12:00:00", 1),
+             ("2011-01-09 12:00:00", "2011-01-11 12:00:00", 2),
+             ("2011-03-12 12:00:00", "2011-03-14 12:00:00", 2),   # across a DST change
+             ("2011-03-13 02:30:00", "2011-03-14 02:30:00", 1),   # a time missing in New York
+             ("2011-01-11 12:00:00", "2011-01-10 00:00:00", -2)]
+    df = spark.createDataFrame(pairs, "a string, b string, want int").select(
+        F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"),
+        "want")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Australia/Lord_Howe"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(elapsed_days(F.col("a"), F.col("b"))).collect()]
+            assert got == [w for *_, w in pairs], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

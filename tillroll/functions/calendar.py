@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +14,18 @@ def calendar_day(ts: Column) -> Column:
 
 
 def elapsed_days(start: Column, end: Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end``.
+    """Whole 24-hour periods from ``start`` to ``end`` (rounded down).
 
     From Jan 9 18:00 to Jan 11 12:00 this is 1, where ``datediff`` on the
-    dates would say 2.
+    dates would say 2.  Computed on the zone-less values themselves (date
+    difference, less one when the end's time of day is earlier), so no
+    session time zone or daylight-saving shift can change it.
     """
-    return F.timestamp_diff("DAY", start, end)
+    start_day, end_day = start.cast("date"), end.cast("date")
+    start_clock = start - start_day.cast("timestamp_ntz")
+    end_clock = end - end_day.cast("timestamp_ntz")
+    return (F.datediff(end_day, start_day)
+            - F.when(end_clock < start_clock, 1).otherwise(0)).cast("long")
 
 
 def day_after(ts: Column) -> Column:
@@ -31,5 +39,13 @@ def shift_days(d: Column, days: int) -> Column:
 
 
 def invoice_month(ts: Column) -> Column:
-    """'YYYY-MM' of a timestamp: the partition key of month-partitioned tables."""
-    return F.date_format(ts, "yyyy-MM")
+    """'YYYY-MM' of a timestamp: the partition key of month-partitioned tables
+    (from the calendar date, so no time zone is involved)."""
+    day = ts.cast("date")
+    return F.format_string("%04d-%02d", F.year(day), F.month(day))
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal.  Built from its ISO text: a Python
+    ``datetime`` literal would pass through the local time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

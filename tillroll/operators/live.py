@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import ntz_literal
 from tillroll.operators.revenue import top_k
 from tillroll.operators.sampling import bootstrap_sample
 
@@ -47,7 +48,7 @@ def stand_in_batch(customer_lines: DataFrame, day: dt.date | str, seed: int,
     day = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
     landed = landed_at or dt.datetime.now().replace(microsecond=0)
     drawn = bootstrap_sample(customer_lines, n, seed, draw_column="_draw")
-    start = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    start = ntz_literal(dt.datetime.combine(day, dt.time()))
     day_back = F.floor(F.rand(seed + 1) * 7).cast("int")
     minute = F.floor(F.rand(seed + 2) * 1440).cast("int")
     when = (start - F.make_dt_interval(day_back) + F.make_dt_interval(
@@ -65,4 +66,4 @@ def stand_in_batch(customer_lines: DataFrame, day: dt.date | str, seed: int,
         F.col("Country").alias("country"),
         F.col("CustomerID").alias("customer_id_copy"),
         (quantity * price).alias("line_total"),
-        F.lit(landed).cast("timestamp_ntz").alias("landed_at"))
+        ntz_literal(landed).alias("landed_at"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import calendar_day, invoice_month, shift_days
+from tillroll.functions import calendar_day, invoice_month, ntz_literal, shift_days
 from tillroll.operators.ranking import exact_positions
 from tillroll.schemas import REVENUE_TYPE
 from tillroll.session import cut_lineage
@@ -78,9 +78,8 @@ def lines_in_range(clean: DataFrame, start: DateLike, end: DateLike,
     """
     lo, hi = ordered_range(start, end)
     ts = F.col("InvoiceDate")
-    cond = ((ts >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
-            & (ts < F.lit(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time()))
-               .cast("timestamp_ntz")))
+    cond = ((ts >= ntz_literal(dt.datetime.combine(lo, dt.time())))
+            & (ts < ntz_literal(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time()))))
     if "month" in clean.columns:
         cond = cond & F.col("month").between(lo.strftime("%Y-%m"),
                                              hi.strftime("%Y-%m"))
