@@ -16,7 +16,7 @@ PLAIN_NUMBER = re.compile(r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$", re.ASCII)
 
 
 def expected_decimal(text):
-    """Reference rule written with a regular expression."""
+    """The plain-number rule, written independently with a regular expression."""
     if text is None:
         return None
     m = PLAIN_NUMBER.match(text)

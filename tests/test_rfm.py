@@ -23,7 +23,7 @@ def metrics_frame(spark, rows):
 
 
 def bucket(r, n):
-    """pandas-qcut bucket of 1-based rank r among n (reference formula)."""
+    """pandas-qcut bucket of 1-based rank r among n, as a closed formula."""
     if n == 1:
         return 1
     return max(1, -(-5 * (r - 1) // (n - 1)))
