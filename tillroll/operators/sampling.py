@@ -8,9 +8,9 @@ the drawn rows are fetched by index:
    upper bits, as ``zipWithIndex`` does) and counted per partition: one
    pass, no shuffle, and only one count per partition leaves the tasks;
 2. ``min(n, N)`` indexes are drawn from a seeded generator in one task;
-3. the indexes are mapped to (partition, row) through the per-partition
-   counts and the rows are fetched with a broadcast hash join whose small
-   side holds exactly the draws.
+3. each index is mapped to (partition, row) by an ordered lookup over the
+   partition starts (partitions + draws rows), and the rows are fetched with
+   a broadcast hash join whose small side holds exactly the draws.
 
 The input must number the same way on every pass: a scan followed by narrow
 steps does; anything after a shuffle should be checkpointed first.
@@ -44,13 +44,21 @@ def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0,
     k = min(n, int(total))
     draws = spark.range(0, k, 1, 1).select(
         F.col("id").alias("_draw"),
-        F.floor(F.rand(seed) * F.lit(total)).cast("long").alias("_idx"))
-    located = draws.join(
-        F.broadcast(offsets),
-        (F.col("_idx") >= F.col("_before")) & (F.col("_idx") < F.col("_before") + F.col("_rows")))
-    wanted = located.select(
-        "_draw", (F.shiftleft("_part", _ROW_BITS) + F.col("_idx") - F.col("_before"))
-        .alias("_want"))
+        F.floor(F.rand(seed) * F.lit(total)).cast("long").alias("_at"))
+    # each draw belongs to the last partition starting at or before it: an
+    # ordered lookup over (partitions + draws) rows, both bounded sizes
+    starts = offsets.select(F.col("_before").alias("_at"), F.lit(0).alias("_kind"),
+                            "_part", "_before", F.lit(None).cast("long").alias("_draw"))
+    wants = draws.select("_at", F.lit(1).alias("_kind"),
+                         F.lit(None).cast("long").alias("_part"),
+                         F.lit(None).cast("long").alias("_before"), "_draw")
+    upto = Window.orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    merged = starts.unionByName(wants).select(
+        "_at", "_kind", "_draw",
+        F.last("_part", ignorenulls=True).over(upto).alias("_p"),
+        F.last("_before", ignorenulls=True).over(upto).alias("_b"))
+    wanted = merged.where(F.col("_kind") == 1).select(
+        "_draw", (F.shiftleft("_p", _ROW_BITS) + F.col("_at") - F.col("_b")).alias("_want"))
     picked = indexed.join(F.broadcast(wanted), F.col("_rid") == F.col("_want"))
     cols = list(df.columns) + ([F.col("_draw").alias(draw_column)] if draw_column else [])
     return picked.select(*cols)
