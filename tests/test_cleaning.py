@@ -3,8 +3,6 @@
 import datetime as dt
 import decimal
 
-from pyspark.sql import functions as F
-
 from tests.conftest import live_frame, sheet_frame, ts
 from tillroll.operators import cleaning, revenue, rfm
 from tillroll.schemas import CLEAN_COLUMNS

@@ -3,8 +3,6 @@
 import decimal
 import random
 
-from pyspark.sql import functions as F
-
 from tillroll.functions import quintile_cut_positions
 from tillroll.operators import rfm
 from tillroll.operators.ranking import exact_positions, rows_at_positions, value_at_positions

@@ -1,6 +1,5 @@
 """Table reads and writes, and the end-to-end jobs over the smoke data set."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from tillroll.operators import revenue
 from tillroll.plans import jobs
 from tillroll.schemas import CLEAN_SCHEMA, LIVE_SCHEMA, SHEET_SCHEMA
 from tillroll.sources import (RetailSource, live_as_raw, read_live, read_optional,
-                              union_sheets, write_table)
+                              union_sheets)
 
 
 def test_missing_live_table_reads_empty(spark, tmp_path):

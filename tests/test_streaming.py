@@ -5,8 +5,6 @@ The live rows here are invented for the test; each list is one landed batch.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tests.conftest import live_frame, sheet_frame, ts
 from tillroll import streaming
 from tillroll.operators import cleaning, revenue

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import calendar_day, invoice_month, ntz_literal, shift_days
+from tillroll.functions import calendar_day, invoice_month, ntz_literal
 from tillroll.operators.ranking import exact_positions
 from tillroll.schemas import REVENUE_TYPE
 from tillroll.session import cut_lineage

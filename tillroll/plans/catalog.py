@@ -10,7 +10,6 @@ read back.  Parameter values are the dashboard's defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, revenue, rfm
 from tillroll.operators.live import latest_live_lines as _latest
