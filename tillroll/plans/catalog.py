@@ -18,7 +18,7 @@ from tillroll.operators.sampling import bootstrap_sample as _bootstrap
 from tillroll.plans import jobs
 from tillroll.session import scratch_path
 from tillroll.sources import RetailSource, live_as_raw as _live_as_raw
-from tillroll.schemas import DAILY_SCHEMA, RFM_SCHEMA
+from tillroll.schemas import DAILY_SCHEMA, RFM_COLUMNS, RFM_SCHEMA
 from tillroll.sources import read_live, read_table, union_sheets as _union_sheets
 
 
@@ -280,8 +280,7 @@ def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rfm_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The RFM job's preview: the 5 highest-spending customers, all columns."""
-    return rfm.top_customers(_segments(spark, source_dir), 5,
-                             tuple(c for c in rfm.RFM_COLUMNS))
+    return rfm.top_customers(_segments(spark, source_dir), 5, tuple(RFM_COLUMNS))
 
 
 def bootstrap_sample(spark: SparkSession, source_dir: str) -> DataFrame:
