@@ -106,3 +106,22 @@ def test_counts_latest_lines_and_countries(spark, tmp_path):
         sheet_frame(spark, SHEETS), live))
     assert sorted(spark.read.parquet(str(tmp_path / "country")).collect()) == \
         sorted(want.collect())
+
+
+def test_versioned_table_stays_bounded(spark, tmp_path):
+    import os
+    landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "daily", "ckpt"))
+    streaming.publish_version(revenue.daily_revenue(cleaning.clean_transactions(
+        sheet_frame(spark, SHEETS))), table, 0)
+    batches = []
+    for i in range(7):                      # more micro-batches than slots
+        batch = [("LIVE-1", "A", "MUG", 1.0 + i, ts(f"2026-11-0{1 + i % 3} 09:00:00"), 2.0,
+                  "7.0", "UK", ts(f"2026-11-0{1 + i % 3} 12:00:00"))]
+        land(spark, batch, landing)
+        batches += batch
+    run(streaming.start_daily_upsert(spark, landing, table, ckpt, max_files_per_trigger=1))
+    assert len([d for d in os.listdir(table) if d.startswith("slot=")]) <= 4
+    want = revenue.daily_revenue(cleaning.clean_transactions(
+        sheet_frame(spark, SHEETS), live_frame(spark, batches)))
+    got = streaming.latest_version(spark, table, DAILY_SCHEMA)
+    assert sorted(got.collect()) == sorted(want.collect())

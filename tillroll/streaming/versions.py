@@ -2,37 +2,57 @@
 
 A micro-batch that folds new rows into the previous state must not apply
 them twice when it is replayed after a failure.  Each micro-batch therefore
-writes a complete new version into ``<table>/version=<n>`` (``n`` = batch id
-+ 1; version 0 is the starting table), computed from the newest version
-*below* ``n``.  A replay rewrites the same folder with the same rows, and
-readers take the highest version.
+writes a complete new version ``n`` (``n`` = batch id + 1; version 0 is the
+starting table), computed from the newest version *below* ``n``.  A replay
+rewrites the same version with the same rows, and readers take the highest
+version present.
+
+Versions rotate through ``keep`` slot folders (``<table>/slot=<n mod keep>``,
+each row carrying its ``version``), so storage stays bounded however long a
+stream runs.  A fold never reads the slot it is about to overwrite: the
+newest version below ``n`` always sits in another slot, and the target slot
+is excluded by partition pruning before the overwrite removes its files.
+A reader that runs while a slot is being rewritten still finds the previous
+version in the other slots.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tillroll.sources import read_optional
 
+#: Slots a versioned table rotates through (at least 2).
+KEEP_VERSIONS = 4
 
-def _version_dir(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/version={version}"
 
+def _slot(version: int, keep: int) -> int:
+    return version % keep
 
-def publish_version(df: DataFrame, table: str, version: int) -> None:
-    """Write ``df`` as version ``version`` of ``table`` (replacing it)."""
-    df.write.mode("overwrite").parquet(_version_dir(table, version))
+
+def publish_version(df: DataFrame, table: str, version: int,
+                    keep: int = KEEP_VERSIONS) -> None:
+    """Write ``df`` as version ``version`` of ``table`` (replacing that
+    version's slot)."""
+    if keep < 2:
+        raise ValueError("a versioned table needs at least two slots")
+    (df.withColumn("version", F.lit(version).cast("long"))
+     .write.mode("overwrite")
+     .parquet(f"{table.rstrip('/')}/slot={_slot(version, keep)}"))
 
 
 def latest_version(spark: SparkSession, table: str, schema: StructType,
-                   below: int | None = None) -> DataFrame:
-    """Rows of the newest version of ``table`` (newest below ``below`` if
-    given); an empty frame when there is none."""
-    with_version = StructType(schema.fields + [StructField("version", LongType())])
-    allv = read_optional(spark, table, with_version)
+                   below: int | None = None, keep: int = KEEP_VERSIONS) -> DataFrame:
+    """Rows of the newest version of ``table`` (the newest below ``below`` if
+    given, never reading the slot ``below`` will be written to); an empty
+    frame when there is none."""
+    stored = StructType(schema.fields + [StructField("version", LongType()),
+                                         StructField("slot", IntegerType())])
+    versions = read_optional(spark, table, stored)
     if below is not None:
-        allv = allv.where(F.col("version") < below)
-    newest = allv.agg(F.max("version")).scalar()
-    return allv.where(F.col("version") == newest).select(*schema.fieldNames())
+        versions = versions.where((F.col("slot") != _slot(below, keep))
+                                  & (F.col("version") < below))
+    newest = versions.agg(F.max("version")).scalar()
+    return versions.where(F.col("version") == newest).select(*schema.fieldNames())
