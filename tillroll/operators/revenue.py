@@ -250,7 +250,7 @@ def revenue_kpis(clean: DataFrame, daily: DataFrame, start: DateLike | None = No
     daily table.
     """
     if start is None or end is None:
-        lines = clean if country is None else clean.where(F.col("Country") == country)
+        lines = filter_country(clean, country)
         days = daily
         if recent_days is not None:
             days = trailing_days(days, recent_days)

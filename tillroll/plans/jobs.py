@@ -209,7 +209,7 @@ def dashboard_panels(clean: DataFrame, daily: DataFrame, segments: DataFrame,
     has_range = req.start is not None and req.end is not None
     lines = (revenue.lines_in_range(clean, req.start, req.end, req.country)
              if has_range else
-             (clean if req.country is None else clean.where(F.col("Country") == req.country)))
+             revenue.filter_country(clean, req.country))
     if req.country is None:
         countries = revenue.top_countries(lines, req.top_countries)
     else:
