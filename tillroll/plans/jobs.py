@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, revenue, rfm
-from tillroll.operators.live import stand_in_batch
+from tillroll.operators.live import latest_live_lines, live_count, stand_in_batch
 from tillroll.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, DAILY_SCHEMA, RFM_SCHEMA,
                               TYPED_SCHEMA)
 from pyspark.sql.types import StructType
@@ -204,8 +204,6 @@ def dashboard_panels(clean: DataFrame, daily: DataFrame, segments: DataFrame,
     totals and top countries follow the date range and country; average and
     peak follow the range and the recent view; trends, segments and the
     live feed ignore the filters."""
-    from tillroll.operators.live import latest_live_lines, live_count
-
     has_range = req.start is not None and req.end is not None
     lines = (revenue.lines_in_range(clean, req.start, req.end, req.country)
              if has_range else
