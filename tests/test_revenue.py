@@ -91,3 +91,15 @@ def test_country_views(spark):
     assert [(r.Country, r.revenue) for r in one] == [("France", 11)]
     by_day = revenue.daily_revenue_by_country(clean)
     assert by_day.count() == 5
+
+
+def test_kpis_from_the_daily_pre_aggregates(spark):
+    clean = lines(spark)
+    by_day_country = revenue.daily_country_totals(clean)
+    daily = revenue.daily_revenue(clean)
+    for args in (("2011-03-31", "2011-03-01", "UK", 90), (None, None, None, 90),
+                 ("2010-01-01", "2011-12-31", None, None), ("2010-11-01", "2010-12-31", "UK", 90)):
+        assert revenue.revenue_kpis_from_daily(by_day_country, daily, *args).collect() == \
+            revenue.revenue_kpis_from_lines(clean, *args).collect(), args
+    assert revenue.top_countries_from_daily(by_day_country).collect() == \
+        revenue.top_countries(clean).collect()

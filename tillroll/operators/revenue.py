@@ -51,6 +51,14 @@ def daily_revenue_by_country(clean: DataFrame) -> DataFrame:
             .agg(F.sum("line_total").alias("revenue")))
 
 
+def daily_country_totals(clean: DataFrame) -> DataFrame:
+    """Revenue per (day, country) with lines lacking a country kept as a NULL
+    country: summed over countries it gives the daily table exactly, which
+    makes it a complete pre-aggregate for the dashboard's totals."""
+    return (clean.groupBy(calendar_day(F.col("InvoiceDate")).alias("d"), "Country")
+            .agg(F.sum("line_total").alias("revenue")))
+
+
 def daily_revenue_by_source(typed_clean: DataFrame) -> DataFrame:
     """Revenue per (day, source) of clean lines that carry ``source``
     ('sheet' or 'live'): what the live feed adds to each day."""
@@ -294,6 +302,37 @@ def revenue_kpis_from_lines(clean: DataFrame, start: DateLike | None = None,
         n.alias("days"))
 
 
+def revenue_kpis_from_daily(by_day_country: DataFrame, daily: DataFrame,
+                            start: DateLike | None = None, end: DateLike | None = None,
+                            country: str | None = None,
+                            recent_days: int | None = 90) -> DataFrame:
+    """:func:`revenue_kpis` from the pre-aggregated tables only: revenue per
+    (day, country) for the total, the daily table for average, peak and
+    days.  Both hold one row per day (and country), so a dashboard request
+    never scans the lines."""
+    picked = by_day_country
+    days = daily
+    if start is not None and end is not None:
+        picked = days_in_range(picked, start, end)
+        days = days_in_range(days, start, end)
+    picked = filter_country(picked, country)
+    if recent_days is not None:
+        days = trailing_days(days, recent_days)
+    total = picked.agg(F.coalesce(F.sum("revenue"), _zero()).cast(REVENUE_TYPE)).scalar()
+    return day_summary(days).select(
+        total.alias("total_revenue"), "avg_daily_revenue", "peak_day", "days")
+
+
+def top_countries_from_daily(by_day_country: DataFrame, start: DateLike | None = None,
+                             end: DateLike | None = None, k: int = 5) -> DataFrame:
+    """:func:`top_countries` from revenue per (day, country)."""
+    picked = (by_day_country if start is None or end is None
+              else days_in_range(by_day_country, start, end))
+    picked = picked.where(F.col("Country").isNotNull())
+    per = picked.groupBy("Country").agg(F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"))
+    return top_k(per, k, [F.col("revenue").desc(), F.col("Country").asc()])
+
+
 def revenue_for_every_country(clean: DataFrame, start: DateLike,
                               end: DateLike) -> DataFrame:
     """Total revenue in [start, end] for every country the filter offers

@@ -301,16 +301,17 @@ def live_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One dashboard request after a refresh: the derived tables are rebuilt
-    (the raw text is parsed once), then every panel for the default request
-    (whole range, all countries, recent view) is served from those tables;
-    one JSON row per panel row."""
+    """One dashboard request after a refresh: the derived tables and the
+    per-(day, country) revenue are rebuilt (the raw text is parsed once),
+    then every panel for the default request (whole range, all countries,
+    recent view) is served from those small tables; one JSON row per panel
+    row."""
     src = _src(source_dir)
     out = scratch_path(spark, "dashboard")
     jobs.refresh_tables(spark, src, out)
+    by_day_country = jobs.write_daily_by_country(spark, jobs.read_clean(spark, out), out)
     panels = jobs.dashboard_panels(
-        jobs.read_clean(spark, out),
-        read_table(spark, jobs.table_path(out, jobs.DAILY_TABLE), DAILY_SCHEMA),
+        None, read_table(spark, jobs.table_path(out, jobs.DAILY_TABLE), DAILY_SCHEMA),
         read_table(spark, jobs.table_path(out, jobs.RFM_TABLE), RFM_SCHEMA),
-        read_live(spark, src.live), jobs.DashboardRequest())
+        read_live(spark, src.live), jobs.DashboardRequest(), by_day_country)
     return jobs.dashboard_rows(panels)

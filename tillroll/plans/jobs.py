@@ -32,6 +32,10 @@ from tillroll.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, DAILY_SCHEMA, RFM_SCH
                               TYPED_SCHEMA)
 from pyspark.sql.types import StructType
 
+#: Revenue per (day, country).
+DAILY_COUNTRY_SCHEMA = StructType([DAILY_SCHEMA["d"], CLEAN_SCHEMA["Country"],
+                                   DAILY_SCHEMA["revenue"]])
+
 #: transactions_clean as stored: the clean columns plus the source partition.
 CLEAN_SOURCE_SCHEMA = StructType(CLEAN_SCHEMA.fields + [TYPED_SCHEMA["source"]])
 from tillroll.sources import (RetailSource, append_rows, read_live, read_table,
@@ -40,6 +44,7 @@ from tillroll.sources import (RetailSource, append_rows, read_live, read_table,
 CLEAN_TABLE = "transactions_clean"
 DAILY_TABLE = "daily_revenue"
 RFM_TABLE = "rfm_segments"
+DAILY_COUNTRY_TABLE = "daily_revenue_by_country"
 
 
 def table_path(out_dir: str, table: str) -> str:
@@ -97,6 +102,15 @@ def write_daily(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFram
     return read_table(spark, path, DAILY_SCHEMA)
 
 
+def write_daily_by_country(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFrame:
+    """Write revenue per (day, country), lines without a country kept as a
+    NULL country — the dashboard's pre-aggregate for totals and country
+    rankings — and return it read back."""
+    path = table_path(out_dir, DAILY_COUNTRY_TABLE)
+    write_table(revenue.daily_country_totals(clean), path)
+    return spark.read.schema(DAILY_COUNTRY_SCHEMA).parquet(path)
+
+
 def convert(spark: SparkSession, src: RetailSource, out_dir: str) -> DataFrame:
     """The convert job: transactions_clean, then daily_revenue from the
     written table (two output columns read back, so the second pass is a
@@ -198,24 +212,33 @@ class DashboardRequest:
     latest_lines: int = 20
 
 
-def dashboard_panels(clean: DataFrame, daily: DataFrame, segments: DataFrame,
-                     live: DataFrame, req: DashboardRequest) -> dict[str, DataFrame]:
+def dashboard_panels(clean: DataFrame | None, daily: DataFrame, segments: DataFrame,
+                     live: DataFrame, req: DashboardRequest,
+                     by_day_country: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every panel of one dashboard request, each with its own filter scope:
     totals and top countries follow the date range and country; average and
     peak follow the range and the recent view; trends, segments and the
-    live feed ignore the filters."""
+    live feed ignore the filters.
+
+    With ``by_day_country`` (revenue per day and country) the totals and
+    country ranking come from that pre-aggregate and ``clean`` is not read.
+    """
     has_range = req.start is not None and req.end is not None
-    lines = (revenue.lines_in_range(clean, req.start, req.end, req.country)
-             if has_range else
-             revenue.filter_country(clean, req.country))
-    if req.country is None:
-        countries = revenue.top_countries(lines, req.top_countries)
+    if by_day_country is not None:
+        kpis = revenue.revenue_kpis_from_daily(by_day_country, daily, req.start, req.end,
+                                               req.country, req.recent_days)
+        picked = revenue.filter_country(by_day_country, req.country)
+        countries = revenue.top_countries_from_daily(
+            picked, req.start, req.end, req.top_countries if req.country is None else 1)
     else:
-        countries = revenue.revenue_by_country(lines).select(
-            F.lit(1).alias("rank"), "Country", "revenue")
+        kpis = revenue.revenue_kpis(clean, daily, req.start, req.end,
+                                    req.country, req.recent_days)
+        lines = (revenue.lines_in_range(clean, req.start, req.end, req.country)
+                 if has_range else revenue.filter_country(clean, req.country))
+        countries = revenue.top_countries(
+            lines, req.top_countries if req.country is None else 1)
     return {
-        "kpis": revenue.revenue_kpis(clean, daily, req.start, req.end,
-                                     req.country, req.recent_days),
+        "kpis": kpis,
         "historical_trend": revenue.historical_trend(daily, req.history_cutoff),
         "top_countries": countries,
         "live_trend": revenue.live_trend(daily, req.live_days),
