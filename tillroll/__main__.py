@@ -1,6 +1,6 @@
 """Command line for the scheduled jobs.
 
-    python -m tillroll refresh  --source DIR --out DIR
+    python -m tillroll refresh  --source DIR --out DIR [--dashboard-tables]
     python -m tillroll convert  --source DIR --out DIR [--no-live]
     python -m tillroll rfm      --source DIR --out DIR [--approximate]
     python -m tillroll append   --source DIR --live PATH --day YYYY-MM-DD --seed N
@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--out", required=True)
         p.add_argument("--no-live", action="store_true")
         p.add_argument("--approximate", action="store_true")
+        p.add_argument("--dashboard-tables", action="store_true",
+                       help="also write revenue per (day, country) for dashboards")
     p = sub.add_parser("append")
     p.add_argument("--source", required=True)
     p.add_argument("--live", required=True)
@@ -52,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     src = RetailSource.in_folder(args.source, with_live=not getattr(args, "no_live", False))
     if args.command == "refresh":
         jobs.refresh_tables(spark, src, args.out).show()
+        if args.dashboard_tables:
+            jobs.write_daily_by_country(spark, jobs.read_clean(spark, args.out), args.out)
     elif args.command == "convert":
         jobs.convert(spark, src, args.out).agg({"d": "count"}).show()
     elif args.command == "rfm":
