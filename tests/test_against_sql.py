@@ -92,3 +92,14 @@ def test_smoke_data(spark, data_dir, name):
 @pytest.mark.parametrize("name", ODD)
 def test_odd_data(spark, data_dir, name):
     check(spark, f"{data_dir}/odd", name)
+
+
+@pytest.mark.parametrize("name", ["rfm_segments", "clean_transactions_by_month",
+                                  "historical_trend", "analysis_date"])
+def test_results_ignore_the_session_time_zone(spark, data_dir, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        check(spark, f"{data_dir}/sf0.001", name)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
