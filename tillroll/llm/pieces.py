@@ -38,7 +38,7 @@ _SYMBOLS = {" ": _SPACE, _SPACE: _FOREIGN}
 class MergeEncoder:
     """Encoder and decoder for a byte-pair SentencePiece model, given as its file's bytes."""
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 4,
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 2,
                  cached_words: int = 200_000):
         model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(model.get_piece_size())
@@ -60,14 +60,16 @@ class MergeEncoder:
         parts: list[str | None] = [_SYMBOLS.get(c, c) for c in word]
         ends = list(range(1, len(word) + 1))         # where the part from here ends
         before = list(range(-1, len(word) - 1))      # where the part before this starts
-        scores, skip_below = self.scores, self.skip_below
-        key = xxhash.xxh32_intdigest(word.encode(), self.seed + variant) if skip_below else 0
+        scores, skip_below = self.scores.get, self.skip_below
+        key = xxhash.xxh64_intdigest(word.encode(), self.seed + variant) if skip_below else 0
 
         def offer(left: int, right: int) -> tuple | None:
             union = parts[left] + parts[right]
-            score = scores.get(union)
-            if score is None or skip_below and xxhash.xxh32_intdigest(
-                    b"%d %d %d" % (left, right, ends[right]), key) < skip_below:
+            score = scores(union)
+            if score is None:
+                return None
+            place = (left * 0x9E3779B1 + right * 0x85EBCA77 + ends[right] * 0xC2B2AE3D) ^ key
+            if (place * 0x9E3779B97F4A7C15 >> 32) & 0xFFFFFFFF < skip_below:
                 return None
             return score, left, right, union
 
@@ -113,7 +115,7 @@ def _encoder(model: bytes, dropout: float, seed: int, variants: int) -> MergeEnc
 
 
 def encoded(model: bytes, text: str = "text", dropout: float = 0.1, seed: int = 0,
-            variants: int = 4) -> Column:
+            variants: int = 2) -> Column:
     """A struct column: ``ids``, and ``exact``, whether they were decoded again
     to the same text (null for a null text)."""
 
@@ -141,7 +143,7 @@ def decoded(model: bytes, ids: str = "ids") -> Column:
 
 
 def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
-                     variants: int = 4) -> DataFrame:
+                     variants: int = 2) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``exact`` and ``ids`` of every document.
 
     The model file is read once, here, and sent to the tasks.
