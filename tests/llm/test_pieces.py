@@ -34,20 +34,28 @@ def test_without_dropout_ids_equal_the_library(model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     for text in TEXTS + made_up_texts(500):
         if "▁" not in text:        # the library turns the text's own symbol into a space
-            assert encoder.encode(text) == library.encode(text), text
+            assert encoder.encode(text).tolist() == library.encode(text), text
 
 
 def test_dropout_varies_by_key_and_decodes_exactly(model):
     encoders = [pieces.MergeEncoder(model, 0.3, seed) for seed in (1, 2)]
     plain = pieces.MergeEncoder(model)
     texts = TEXTS + made_up_texts(300)
-    cuts = [[e.encode(t) for t in texts] for e in encoders]
+    cuts = [[e.encode(t).tolist() for t in texts] for e in encoders]
     assert cuts[0] != cuts[1] and sum(map(len, cuts[0])) > sum(len(plain.encode(t)) for t in texts)
-    assert cuts[0] == [pieces.MergeEncoder(model, 0.3, 1).encode(t) for t in texts]
+    assert cuts[0] == [e.encode(t).tolist() for e in [pieces.MergeEncoder(model, 0.3, 1)] for t in texts]
     for encoder, ids in zip(encoders, cuts):
         assert [encoder.decode(i) for i in ids] == texts
 
 
+def test_scan_and_heap_merge_alike(model, monkeypatch):
+    texts = made_up_texts(200)
+    scan, heap = (pieces.MergeEncoder(model, 0.2) for _ in range(2))
+    scanned = [scan.encode(t).tolist() for t in texts]
+    monkeypatch.setattr(pieces, "_SHORT", 0)
+    assert [heap.encode(t).tolist() for t in texts] == scanned
+
+
 def test_full_dropout_leaves_single_characters(model):
     assert len(pieces.MergeEncoder(model, 1.0).encode("the end")) == 8
 

@@ -18,10 +18,12 @@ so every text decodes to exactly itself.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from array import array
+from collections.abc import Callable, Sequence
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 import xxhash
@@ -34,12 +36,68 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType,
 _SPACE, _FOREIGN = "▁", "▁\0"
 _SYMBOLS = {" ": _SPACE, _SPACE: _FOREIGN}
 
+#: Score of a pair that isn't merged; characters up to which scanning is faster.
+_NEVER, _SHORT = float("inf"), 48
+
+
+def _merge_by_scan(parts: list[str], offer: Callable[[str, str, int], float]) -> list[str]:
+    """Merge the best pair again and again, found by scanning all of them."""
+    starts = list(range(len(parts)))
+    scores = [offer(a, b, i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+    while scores and (best := min(scores)) < _NEVER:
+        i = scores.index(best)
+        parts[i] += parts.pop(i + 1)
+        del scores[i], starts[i + 1]
+        if i < len(scores):
+            scores[i] = offer(parts[i], parts[i + 1], starts[i])
+        if i:
+            scores[i - 1] = offer(parts[i - 1], parts[i], starts[i - 1])
+    return parts
+
+
+def _merge_by_heap(parts: list[str | None], offer: Callable[[str, str, int], float]) -> list[str]:
+    """The same with a heap, whose cost per merge hardly grows with the word."""
+    after = list(range(1, len(parts) + 1))
+    before = list(range(-1, len(parts) - 1))
+    heap: list[tuple[float, int, int, str]] = []
+
+    def push(left: int, right: int) -> None:
+        if (score := offer(parts[left], parts[right], left)) < _NEVER:
+            heappush(heap, (score, left, right, parts[left] + parts[right]))
+
+    for i in range(len(parts) - 1):
+        push(i, i + 1)
+    while heap:
+        _, left, right, union = heappop(heap)
+        if parts[left] is None or parts[right] is None or parts[left] + parts[right] != union:
+            continue       # one of the two has been merged meanwhile
+        parts[left], parts[right], after[left] = union, None, after[right]
+        if after[left] < len(parts):
+            before[after[left]] = left
+            push(left, after[left])
+        if left:
+            push(before[left], left)
+    return [p for p in parts if p is not None]
+
+
+class _Cuts(dict):
+    """Cuts by word, forgotten all at once when there are too many."""
+
+    def __init__(self, encoder: "MergeEncoder", seed: int, most: int):
+        self.encoder, self.seed, self.most = encoder, seed, most
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = found = self.encoder.cut(word, self.seed)
+        return found
+
 
 class MergeEncoder:
     """Encoder and decoder for a byte-pair SentencePiece model, given as its file's bytes."""
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 2,
-                 cached_words: int = 200_000):
+                 cached_words: int = 1_000_000):
         model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(model.get_piece_size())
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
@@ -53,60 +111,45 @@ class MergeEncoder:
         self.words = re.compile(f" *[^ {lines}]+| +|{lines or ' '}")
         self.skip_below = int(dropout * 2**32)
         self.seed, self.variants = seed, variants if dropout else 1
-        self.cut = lru_cache(maxsize=cached_words)(self._cut)
-
-    def _cut(self, word: str, variant: int) -> tuple[int, ...]:
-        """Ids of one word with the spaces before it."""
-        parts: list[str | None] = [_SYMBOLS.get(c, c) for c in word]
-        ends = list(range(1, len(word) + 1))         # where the part from here ends
-        before = list(range(-1, len(word) - 1))      # where the part before this starts
-        scores, skip_below = self.scores.get, self.skip_below
-        key = xxhash.xxh64_intdigest(word.encode(), self.seed + variant) if skip_below else 0
-
-        def offer(left: int, right: int) -> tuple | None:
-            union = parts[left] + parts[right]
-            score = scores(union)
-            if score is None:
-                return None
-            place = (left * 0x9E3779B1 + right * 0x85EBCA77 + ends[right] * 0xC2B2AE3D) ^ key
-            if (place * 0x9E3779B97F4A7C15 >> 32) & 0xFFFFFFFF < skip_below:
-                return None
-            return score, left, right, union
-
-        agenda = [o for i in range(len(word) - 1) if (o := offer(i, i + 1))]
-        heapify(agenda)
-        while agenda:
-            _, left, right, union = heappop(agenda)
-            if parts[left] is None or parts[right] is None or parts[left] + parts[right] != union:
-                continue       # one of the two has been merged meanwhile
-            parts[left], parts[right], ends[left] = union, None, ends[right]
-            if ends[left] < len(word):
-                before[ends[left]] = left
-                if o := offer(left, ends[left]):
-                    heappush(agenda, o)
-            if left and (o := offer(before[left], left)):
-                heappush(agenda, o)
+        self.cuts = [_Cuts(self, seed + v, cached_words // self.variants)
+                     for v in range(self.variants)]
+
+    def cut(self, word: str, seed: int) -> bytes:
+        """Ids of one word with the spaces before it, as 32-bit integers."""
+        parts = [_SYMBOLS.get(c, c) for c in word]
+        score, skip_below = self.scores.get, self.skip_below
+        key = xxhash.xxh64_intdigest(word.encode(), seed) if skip_below else 0
+
+        def offer(left: str, right: str, start: int) -> float:
+            found = score(left + right)
+            if found is None:
+                return _NEVER
+            if skip_below:
+                place = start * 0x9E3779B1 + len(left) * 0x85EBCA77 + len(right) * 0xC2B2AE3D
+                if ((place ^ key) * 0x9E3779B97F4A7C15 >> 32) & 0xFFFFFFFF < skip_below:
+                    return _NEVER
+            return found
+
+        parts = (_merge_by_scan if len(parts) <= _SHORT else _merge_by_heap)(parts, offer)
         out: list[int] = []
         for part in parts:
-            if part is not None:
-                known = self.ids.get(part)
-                out += [known] if known is not None else [
-                    self.bytes[b] for b in (_SPACE if part == _FOREIGN else part).encode()]
-        return tuple(out)
-
-    def encode(self, text: str) -> list[int]:
+            known = self.ids.get(part)
+            if known is not None:
+                out.append(known)
+            else:
+                out += [self.bytes[b] for b in (_SPACE if part == _FOREIGN else part).encode()]
+        return array("i", out).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
         """Ids of ``text``, with a space put before it."""
         if not text:
-            return []
-        variant = xxhash.xxh32_intdigest(text.encode(), self.seed) % self.variants
-        out: list[int] = []
-        for word in self.words.findall(" " + text):
-            out += self.cut(word, variant)
-        return out
+            return np.zeros(0, np.int32)
+        cuts = self.cuts[xxhash.xxh32_intdigest(text.encode(), self.seed) % self.variants]
+        return np.frombuffer(b"".join(map(cuts.__getitem__, self.words.findall(" " + text))), np.int32)
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that :meth:`encode` was given."""
-        return b"".join(map(self.content.__getitem__, ids))[1:].decode()
+        return b"".join(map(self.content.__getitem__, np.asarray(ids).tolist()))[1:].decode()
 
 
 @lru_cache(maxsize=2)
