@@ -9,7 +9,8 @@ smallest of them connects the whole group without listing its pairs.
 A ball of 64-bit points is large, and most fingerprints are far from any
 other.  Hence a first pass meets on halves: of at most ``2 r`` differing bits,
 one 32-bit half holds at most ``r``, so balls of half that radius around the
-halves find everyone who may have company.  Only they emit whole balls.
+halves find everyone who may have company.  Two that meet alone are compared
+directly; only where more meet do they emit whole balls.
 
 Defined results: texts without words have fingerprint 0 and are linked like
 any others; a null ``doc_id`` never names a component unless its whole
@@ -83,18 +84,25 @@ def links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     at most ``max_distance`` (an even number) bits apart."""
     if max_distance % 2 or max_distance < 0:
         raise ValueError("max_distance must be even")
-    radius = max_distance // 2
-    halves = F.explode(F.array(*[
+    radius, halves = max_distance // 2, F.explode(F.array(*[
         F.struct(F.lit(side).alias("side"), F.shiftrightunsigned("fingerprint", 32 * side)
                  .bitwiseAND(0xFFFFFFFF).alias("half")) for side in (0, 1)]))
+    here = Window.partitionBy("side", "half")
     met = with_ball(prints.select("fingerprint", halves.alias("h"))
                     .select("fingerprint", "h.side", "h.half"), "half", 32, (radius + 1) // 2)
-    company = (met.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("side", "half")))
-               .where("n > 1").select("fingerprint").distinct())
-    balls = with_ball(company.withColumn("point", F.col("fingerprint")), "point", 64, radius)
-    return (balls.select(F.col("fingerprint").alias("a"),
-                         F.min("fingerprint").over(Window.partitionBy("point")).alias("b"))
-            .where("a != b").distinct())
+    company = cut_lineage(met.select("fingerprint", F.count(F.lit(1)).over(here).alias("n"),
+                                     F.min("fingerprint").over(here).alias("low")).where("n > 1"))
+    pairs = company.where(f"n = 2 AND bit_count(fingerprint ^ low) BETWEEN 1 AND {max_distance}")
+    several = company.where("n > 2").select("fingerprint").distinct().repartition(
+        int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    balls = with_ball(several.withColumn("point", F.col("fingerprint")), "point", 64, radius)
+    met_low = balls.select("fingerprint", F.min("fingerprint").over(Window.partitionBy("point")).alias("low"))
+    found = met_low.union(pairs.select("fingerprint", "low")).where("fingerprint != low").distinct()
+    # many fingerprints share the same few low ones: link those to each other instead
+    lowest = F.min("low").over(Window.partitionBy("fingerprint"))
+    return (found.withColumn("b", lowest)
+            .select("b", F.explode(F.array("fingerprint", "low")).alias("a"))
+            .where("a != b").select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:
