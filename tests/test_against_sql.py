@@ -40,6 +40,8 @@ PAIRS = {
     "rfm_segments": sql.RFM_SEGMENTS_SQL, "segment_counts": sql.SEGMENT_COUNTS_SQL,
     "top_customers": sql.TOP_CUSTOMERS_SQL, "rfm_preview": sql.RFM_PREVIEW_SQL,
     "segment_revenue": sql.SEGMENT_REVENUE_SQL, "rfm_score_counts": sql.RFM_SCORE_COUNTS_SQL,
+    "customer_first_purchase": sql.CUSTOMER_FIRST_PURCHASE_SQL,
+    "cohort_retention": sql.COHORT_RETENTION_SQL, "ordered_tables": sql.ORDERED_TABLES_SQL,
     "live_count": sql.LIVE_COUNT_SQL, "latest_live_lines": sql.LATEST_LIVE_LINES_SQL,
 }
 ODD = ["typed_lines", "clean_transactions", "customer_transactions", "reject_report",

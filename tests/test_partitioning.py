@@ -22,10 +22,9 @@ def layouts(sheets, live):
 
 def test_rfm_is_layout_free(inputs):
     results = []
-    # every layout, alternating the one-task and the distributed rank paths
-    for (s, _live), one_task in zip(layouts(*inputs), (10**6, 0, 10**6)):
+    for s, _live in layouts(*inputs):
         lines = cleaning.customer_transactions(s)
-        results.append(sorted(rfm.rfm_segments(lines, one_task_rows=one_task).collect()))
+        results.append(sorted(rfm.rfm_segments(lines).collect()))
     assert all(r == results[0] for r in results)
 
 

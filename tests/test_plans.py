@@ -1,8 +1,9 @@
 """Shape of the physical plans: pruning, pushdown, no Python in the hot path,
 and no single-task window over customers on the distributed path."""
 
-from tillroll.operators import cleaning, revenue, rfm
-from tillroll.operators.ranking import exact_positions
+import re
+
+from tillroll.operators import cleaning, ranking, revenue, rfm
 from tillroll.plans import jobs
 from tillroll.sources import RetailSource
 
@@ -31,22 +32,21 @@ def test_date_filter_reaches_the_scan_and_months_are_pruned(spark, data_dir, tmp
         jobs.clean_lines(spark, src), "2011-11-30", "2011-11-01", "France").count()
 
 
-def test_distributed_rank_has_no_single_partition_window(spark, data_dir):
-    src = RetailSource.in_folder(f"{data_dir}/sf0.001")
-    metrics = rfm.rfm_metrics(cleaning.customer_transactions(jobs.sheets_of(spark, src)))
-    ranked = exact_positions(metrics, ["Monetary", "CustomerID"], one_task_rows=0)
-    text = plan(ranked)
-    # the only whole-table window sums per-partition row counts (one row per
-    # partition); the customers themselves are never numbered in one task
+def test_ranking_range_partitions_the_customers(spark, monkeypatch):
+    metrics = spark.range(1000).selectExpr("id AS Monetary", "STRING(id) AS CustomerID")
+    cut = []
+    monkeypatch.setattr(ranking, "cut_lineage", lambda df: cut.append(df) or df)
+    text = plan(ranking.exact_positions(metrics, ["Monetary", "CustomerID"]))
+    # the customers are dealt out by range; the only whole-table window sums
+    # the row counts of the partitions
+    assert "rangepartitioning(Monetary" in plan(cut[0])
     assert "row_number" not in text
-    assert "rangepartitioning" in text.lower() or "Scan ExistingRDD" in text
-    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
 def test_customer_aggregation_spreads_a_hot_customer(spark, data_dir):
     src = RetailSource.in_folder(f"{data_dir}/sf0.001")
     activity = rfm.customer_activity(cleaning.customer_transactions(jobs.sheets_of(spark, src)))
     text = plan(activity)
-    # the first shuffle is keyed by (customer, invoice), so one customer's
-    # lines are pre-aggregated in many tasks before the per-customer merge
-    assert "hashpartitioning(CustomerID" in text and "InvoiceNo" in text
+    # the lines are first summed up by (customer, invoice) in every scan task,
+    # so a customer with many lines is no hot key of the shuffle
+    assert re.search(r"HashAggregate\(keys=\[CustomerID#\d+, InvoiceNo#\d+\], functions=\[partial_", text)

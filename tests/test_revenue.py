@@ -56,14 +56,11 @@ def lines(spark):
 
 def test_kpi_scopes(spark):
     clean = lines(spark)
-    daily = revenue.daily_revenue(clean)
-    for kpis in (revenue.revenue_kpis(clean, daily, "2011-03-31", "2011-03-01", "UK", 90),
-                 revenue.revenue_kpis_from_lines(clean, "2011-03-31", "2011-03-01", "UK", 90)):
-        row = kpis.first()
-        assert row.total_revenue == 12           # UK only, reversed range swapped
-        assert row.days == 3                     # every country counts for the days
-        assert row.peak_day == dt.date(2011, 3, 15)
-        assert abs(row.avg_daily_revenue - 23 / 3) < 1e-12
+    row = revenue.revenue_kpis_from_lines(clean, "2011-03-31", "2011-03-01", "UK", 90).first()
+    assert row.total_revenue == 12           # UK only, reversed range swapped
+    assert row.days == 3                     # every country counts for the days
+    assert row.peak_day == dt.date(2011, 3, 15)
+    assert abs(row.avg_daily_revenue - 23 / 3) < 1e-12
     none = revenue.revenue_kpis_from_lines(clean, "2005-01-01", "2005-02-01", None, 90).first()
     assert (none.total_revenue, none.avg_daily_revenue, none.peak_day, none.days) == \
         (0, 0.0, None, 0)
@@ -103,3 +100,36 @@ def test_kpis_from_the_daily_pre_aggregates(spark):
             revenue.revenue_kpis_from_lines(clean, *args).collect(), args
     assert revenue.top_countries_from_daily(by_day_country).collect() == \
         revenue.top_countries(clean).collect()
+
+
+def test_each_bound_of_a_range_can_be_left_open(spark):
+    clean = lines(spark)
+    daily = revenue.daily_revenue(clean)
+    by_country = revenue.daily_country_totals(clean)
+    for start, end in (("2011-03-15", None), (None, "2010-12-01"), (None, None)):
+        days = {r.d for r in daily.collect()}
+        want = {d for d in days if (not start or str(d) >= start) and (not end or str(d) <= end)}
+        assert {r.d for r in revenue.days_in_range(daily, start, end).collect()} == want
+        got = revenue.lines_in_range(clean, start, end)
+        assert {r.d for r in revenue.daily_revenue(got).collect()} == want
+        total = revenue.total_revenue(got).first()[0]
+        assert revenue.revenue_kpis_from_lines(clean, start, end).first().total_revenue == total
+        assert revenue.revenue_kpis_from_daily(by_country, daily, start, end).first() \
+            .total_revenue == total
+
+
+def test_last_days_come_oldest_first(spark):
+    daily = revenue.daily_revenue(lines(spark))
+    days = [r.d for r in revenue.last_days(daily, 3).collect()]
+    assert days == sorted(r.d for r in daily.collect())[-3:]
+
+
+def test_product_net_sales_keep_returns_apart(spark):
+    rows = [("1", "A", "MUG", "3", "2011-03-01 10:00:00", "2", "1", "UK"),
+            ("C2", "A", None, "-1", "2011-03-02 10:00:00", "2", None, "UK"),
+            ("3", "B", "CUP", "-5", "2011-03-02 10:00:00", "1.5", "1", "UK"),
+            ("4", "B", "CUP", "-5", None, "1.5", "1", "UK"),
+            ("5", "C", "JUG", "4", "2011-03-02 10:00:00", "0", "1", "UK")]
+    typed = cleaning.typed_lines(sheet_frame(spark, rows))
+    found = {r.StockCode: r[1:] for r in revenue.product_net_sales(typed).collect()}
+    assert found == {"A": ("MUG", 3, 6, 1, 2, 4), "B": ("CUP", 0, 0, 5, 7.5, -7.5)}

@@ -5,7 +5,7 @@ import random
 
 from tillroll.functions import quintile_cut_positions
 from tillroll.operators import rfm
-from tillroll.operators.ranking import exact_positions, rows_at_positions, value_at_positions
+from tillroll.operators.ranking import exact_positions, rows_at_positions
 
 D = decimal.Decimal
 METRICS_SCHEMA = "CustomerID string, Recency long, Frequency long, Monetary decimal(37,7)"
@@ -48,11 +48,9 @@ def test_cut_positions_equal_the_bucket_formula():
 
 def test_seven_customers_cover_every_segment(spark):
     metrics = metrics_frame(spark, [row[:4] for row in SEVEN])
-    for one_task in (10, 0):
-        cuts = rfm.exact_cuts(metrics, one_task_rows=one_task)
-        got = {r.CustomerID: (r.RFM_score, r.Segment)
-               for r in rfm.score(metrics, cuts).collect()}
-        assert got == {c: (code, seg) for c, *_, code, seg in SEVEN}
+    got = {r.CustomerID: (r.RFM_score, r.Segment)
+           for r in rfm.score(metrics, rfm.exact_cuts(metrics)).collect()}
+    assert got == {c: (code, seg) for c, *_, code, seg in SEVEN}
 
 
 def test_ties_follow_the_id_as_text(spark):
@@ -70,11 +68,10 @@ def test_random_metrics_match_brute_force(spark):
                 for i in range(n)]
         metrics = metrics_frame(spark, rows)
         want = brute_force(rows)
-        for one_task in (10_000, 0):
-            cuts = rfm.exact_cuts(metrics, one_task_rows=one_task)
+        for cuts in (rfm.exact_cuts(metrics), rfm.approximate_cuts(metrics)):
             got = {r.CustomerID: (r.R_score, r.F_score, r.M_score)
                    for r in rfm.score(metrics, cuts).collect()}
-            assert got == want, (n, one_task)
+            assert got == want, n
 
 
 def test_no_customers_give_no_rows(spark):
@@ -86,7 +83,7 @@ def test_exact_positions_distributed_equal_row_number(spark):
     rng = random.Random(3)
     rows = [(f"c{i}", 1, rng.randint(1, 4), str(rng.choice([1, 2, 3]))) for i in range(300)]
     metrics = metrics_frame(spark, rows).repartition(5)
-    spread = exact_positions(metrics, ["Monetary", "CustomerID"], one_task_rows=0)
+    spread = exact_positions(metrics, ["Monetary", "CustomerID"])
     ordered = sorted(rows, key=lambda x: (D(x[3]), x[0]))
     assert {r.CustomerID: r.position for r in spread.collect()} == \
         {c: i + 1 for i, (c, *_) in enumerate(ordered)}
@@ -94,17 +91,6 @@ def test_exact_positions_distributed_equal_row_number(spark):
     assert picked[150]["CustomerID"] == ordered[149][0]
 
 
-def test_value_positions_with_a_hot_value(spark):
-    # a third of the customers share one recency value
-    rows = [(f"c{i}", 7 if i % 3 == 0 else i, 1, "1") for i in range(90)]
-    metrics = metrics_frame(spark, rows)
-    values = sorted(r for _, r, _, _ in rows)
-    for limit in (1_000_000, 0):
-        got = value_at_positions(metrics, "Recency", [1, 18, 45, 90], ["CustomerID"],
-                                 max_distinct=limit, one_task_rows=0)
-        assert got == {p: values[p - 1] for p in (1, 18, 45, 90)}
-
-
 def test_segment_summaries(spark):
     metrics = metrics_frame(spark, [row[:4] for row in SEVEN])
     table = rfm.score(metrics, rfm.exact_cuts(metrics))
@@ -126,7 +112,7 @@ def test_approximate_scores_stay_close(spark):
     exact = {r.CustomerID: (r.R_score, r.F_score, r.M_score)
              for r in rfm.score(metrics, rfm.exact_cuts(metrics)).collect()}
     approx = {r.CustomerID: (r.R_score, r.F_score, r.M_score) for r in rfm.score(
-        metrics, rfm.approximate_cuts(metrics, sample_size=10_000)).collect()}
+        metrics, rfm.approximate_cuts(metrics, accuracy=200)).collect()}
     same = sum(1 for c in exact if exact[c] == approx[c])
     assert same >= 0.95 * n
     cuts = quintile_cut_positions(n)

@@ -74,7 +74,7 @@ def test_rfm_never_reads_live_rows(spark, data_dir, tmp_path):
 def test_dashboard_panels(spark, data_dir, tmp_path):
     src = RetailSource.in_folder(f"{data_dir}/sf0.001")
     clean = jobs.clean_lines(spark, src)
-    panels = jobs.dashboard_panels(clean, revenue.daily_revenue(clean),
+    panels = jobs.dashboard_panels(revenue.daily_country_totals(clean), revenue.daily_revenue(clean),
                                    jobs.write_rfm(spark, src, str(tmp_path)),
                                    read_live(spark, src.live),
                                    jobs.DashboardRequest(country="Germany"))

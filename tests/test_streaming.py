@@ -125,3 +125,16 @@ def test_versioned_table_stays_bounded(spark, tmp_path):
         sheet_frame(spark, SHEETS), live_frame(spark, batches)))
     got = streaming.latest_version(spark, table, DAILY_SCHEMA)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_new_checkpoint_adds_to_the_table(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "daily")
+    streaming.publish_version(revenue.daily_revenue(cleaning.clean_transactions(
+        sheet_frame(spark, SHEETS))), table, 7)
+    land(spark, BATCH_1, landing)
+    run(streaming.start_daily_upsert(spark, landing, table, str(tmp_path / "one")))
+    land(spark, BATCH_2, str(tmp_path / "later"))
+    for _ in range(2):       # the second start finds nothing new
+        run(streaming.start_daily_upsert(spark, str(tmp_path / "later"), table, str(tmp_path / "two")))
+        got = streaming.latest_version(spark, table, DAILY_SCHEMA)
+        assert sorted(got.collect()) == sorted(batch_daily(spark).collect())

@@ -33,11 +33,6 @@ def day_after(ts: Column) -> Column:
     return ts + F.expr("INTERVAL 1 DAY")
 
 
-def shift_days(d: Column, days: int) -> Column:
-    """A date moved by ``days`` calendar days (negative moves back)."""
-    return F.date_add(d, days)
-
-
 def invoice_month(ts: Column) -> Column:
     """'YYYY-MM' of a timestamp: the partition key of month-partitioned tables
     (from the calendar date, so no time zone is involved)."""

@@ -23,19 +23,6 @@ def quintile_cut_positions(n: int, q: int = 5) -> list[int]:
     return [(k * (n - 1)) // q + 1 for k in range(1, q)]
 
 
-def quintile_bucket(position: Column, n: Column, q: int = 5) -> Column:
-    """``max(1, ceil(q (r-1) / (n-1)))`` for 1-based position ``r`` of ``n``.
-
-    Unlike ``ntile``, the bins follow linearly interpolated quantile edges:
-    for n = 7 the buckets are 1,1,2,3,4,5,5.
-    """
-    r = position.cast("long")
-    n = n.cast("long")
-    return (F.when(n <= 1, F.lit(1))
-            .otherwise(F.greatest(F.lit(1), F.ceil((r - 1) * q / (n - 1))))
-            .cast("int"))
-
-
 def rfm_code(r: Column, f: Column, m: Column) -> Column:
     """The scores as a three-character code such as '545' (not a sum)."""
     return F.concat(r.cast("string"), f.cast("string"), m.cast("string"))

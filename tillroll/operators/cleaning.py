@@ -138,20 +138,6 @@ def reject_reason(q: Column | None = None, p: Column | None = None,
             .when(p <= 0, "nonpositive_price"))
 
 
-def drop_incomplete(df: DataFrame, required: list[str]) -> DataFrame:
-    """Drop lines with NULL in any ``required`` column."""
-    cond = F.lit(True)
-    for name in required:
-        cond = cond & F.col(name).isNotNull()
-    return df.where(cond)
-
-
-def keep_sales(df: DataFrame) -> DataFrame:
-    """Keep lines with quantity > 0 and unit price > 0 (returns, free lines
-    and write-offs are dropped, not netted)."""
-    return df.where((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0))
-
-
 def with_line_total(df: DataFrame) -> DataFrame:
     """``line_total`` = Quantity × UnitPrice, exact (no rounding)."""
     return df.withColumn("line_total", F.col("Quantity") * F.col("UnitPrice"))

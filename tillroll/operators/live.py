@@ -49,13 +49,14 @@ def stand_in_batch(customer_lines: DataFrame, day: dt.date | str, seed: int,
     landed = landed_at or dt.datetime.now().replace(microsecond=0)
     drawn = bootstrap_sample(customer_lines, n, seed, draw_column="_draw")
     start = ntz_literal(dt.datetime.combine(day, dt.time()))
-    day_back = F.floor(F.rand(seed + 1) * 7).cast("int")
-    minute = F.floor(F.rand(seed + 2) * 1440).cast("int")
+    drawn_from = lambda name, below: F.pmod(
+        F.xxhash64(F.lit(seed), F.lit(name), "_draw"), F.lit(below)).cast("int")
+    day_back, minute = drawn_from("day", 7), drawn_from("minute", 1440)
     when = (start - F.make_dt_interval(day_back) + F.make_dt_interval(
         F.lit(0), F.lit(0), minute))
     quantity = F.col("Quantity").cast("double")
     price = F.col("UnitPrice").cast("double")
-    return drawn.coalesce(1).sortWithinPartitions("_draw").select(
+    return drawn.select(
         F.concat(F.lit("LIVE-"), (F.col("_draw") + 1).cast("string")).alias("invoice"),
         F.col("StockCode").alias("stock_code"),
         F.col("Description").alias("description"),

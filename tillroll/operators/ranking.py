@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 
 from tillroll.session import cut_lineage
 
-#: Rows one task may sort for an exact rank: above this (a count checked
-#: first) the distributed range method is used.
-ONE_TASK_ROWS = 2_000_000
-
 # monotonically_increasing_id() puts the partition index in the upper 31
 # bits and the row's index within the partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -58,19 +54,14 @@ def _partition_offsets(numbered: DataFrame) -> DataFrame:
 
 
 def exact_positions(df: DataFrame, order: Sequence[str | Column],
-                    name: str = "position", partitions: int | None = None,
-                    one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
+                    name: str = "position", partitions: int | None = None) -> DataFrame:
     """``df`` with ``name`` = 1-based position in ascending ``order``.
 
     Equals ``row_number()`` over ``Window.orderBy(*order)`` when the keys are
-    unique.  Up to ``one_task_rows`` rows (counted first) that window is
-    used as it is; beyond, the rows are numbered in as many tasks as there are
-    range partitions.  ``df`` is read more than once, so it should be a
-    materialized or cheap-to-recompute table.
+    unique, but the rows are numbered in as many tasks as there are range
+    partitions.  ``df`` is read twice (once to sample the range bounds), so it
+    should be a materialized or cheap-to-recompute table.
     """
-    if partitions is None and df.count() <= one_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*_cols(order)))
-                             .cast("long"))
     numbered = numbered_by_range(df, order, partitions)
     offsets = F.broadcast(_partition_offsets(numbered))
     part = F.shiftright("_rid", _ROW_BITS)
@@ -80,55 +71,20 @@ def exact_positions(df: DataFrame, order: Sequence[str | Column],
 
 
 def rows_at_positions(df: DataFrame, order: Sequence[str | Column],
-                      positions: Sequence[int], partitions: int | None = None,
-                      one_task_rows: int = ONE_TASK_ROWS) -> dict[int, dict]:
+                      positions: Sequence[int], partitions: int | None = None
+                      ) -> dict[int, dict]:
     """The rows at the given 1-based positions of ascending ``order``, as
     ``{position: row dict}``.  Only ``len(positions)`` rows reach the driver.
     """
     wanted = sorted(set(int(p) for p in positions))
     if not wanted:
         return {}
-    ranked = exact_positions(df, order, "_pos", partitions, one_task_rows)
+    ranked = exact_positions(df, order, "_pos", partitions)
     rows = ranked.where(F.col("_pos").isin(wanted)).collect()
     return {r["_pos"]: {k: v for k, v in r.asDict().items() if k != "_pos"}
             for r in rows}
 
 
-def value_at_positions(df: DataFrame, col: str, positions: Sequence[int],
-                       tiebreak: Sequence[str | Column],
-                       max_distinct: int = 1_000_000,
-                       one_task_rows: int = ONE_TASK_ROWS) -> dict[int, object]:
-    """Values of ``col`` at the given 1-based positions of ascending order
-    (the order among equal values does not matter).
-
-    The usual path is a value histogram: a partial aggregation, so a value
-    held by a third of the rows costs one row per task.  Its prefix sums run
-    in one task only when the histogram has at most ``max_distinct`` values,
-    a size that is checked first; beyond that the rows are ranked exactly on
-    ``(col, *tiebreak)`` with :func:`rows_at_positions`.
-    """
-    wanted = sorted(set(int(p) for p in positions))
-    if not wanted:
-        return {}
-    hist = cut_lineage(df.where(F.col(col).isNotNull()).groupBy(col)
-                       .agg(F.count(F.lit(1)).alias("_n")))
-    if hist.count() > max_distinct:
-        rows = rows_at_positions(df, [col, *tiebreak], wanted,
-                                 one_task_rows=one_task_rows)
-        return {p: (rows[p][col] if p in rows else None) for p in wanted}
-    upto = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.select(col, "_n", F.sum("_n").over(upto).alias("_upto"))
-    hit = F.lit(False)
-    for p in wanted:
-        hit = hit | ((F.col("_upto") >= p) & (F.col("_upto") - F.col("_n") < p))
-    rows = cum.where(hit).collect()          # at most len(wanted) rows
-    out: dict[int, object] = {}
-    for p in wanted:
-        out[p] = next((r[col] for r in rows
-                       if r["_upto"] >= p and r["_upto"] - r["_n"] < p), None)
-    return out
-
-
 def count_after(key: Sequence[Column], cuts: Sequence[Sequence[object]]) -> Column:
     """Number of cut keys that ``key`` lies strictly after, comparing
     tuples left to right (the order used by :func:`rows_at_positions`)."""

@@ -26,10 +26,20 @@ def _date(value: DateLike) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def ordered_range(start: DateLike, end: DateLike) -> tuple[dt.date, dt.date]:
-    """Both ends as dates; reversed bounds are swapped."""
-    a, b = _date(start), _date(end)
-    return (b, a) if b < a else (a, b)
+def ordered_range(start: DateLike | None,
+                  end: DateLike | None) -> tuple[dt.date | None, dt.date | None]:
+    """Both ends as dates, None where the range is open; reversed bounds are
+    swapped."""
+    a, b = (None if x is None else _date(x) for x in (start, end))
+    return (b, a) if a and b and b < a else (a, b)
+
+
+def _between(value: Column, low: Column | None, high: Column | None) -> Column:
+    """``low <= value < high``, where a missing bound always holds."""
+    cond = F.lit(True)
+    if low is not None:
+        cond = cond & (value >= low)
+    return cond if high is None else cond & (value < high)
 
 
 def _zero() -> Column:
@@ -75,25 +85,26 @@ def add_daily(left: DataFrame, right: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------- filters / slices
 
-def lines_in_range(clean: DataFrame, start: DateLike, end: DateLike,
+def lines_in_range(clean: DataFrame, start: DateLike | None, end: DateLike | None,
                    country: str | None = None) -> DataFrame:
-    """Clean lines whose calendar day lies in [start, end] (reversed bounds
-    are swapped), optionally of one country (exact, case-sensitive text).
+    """Clean lines whose calendar day lies in [start, end] (``None``: open;
+    reversed bounds are swapped), optionally of one country (exact,
+    case-sensitive text).
 
     The predicate is on the bare timestamp (``>= start`` and ``< end + 1
     day``), so it reaches the Parquet scan; a table partitioned by ``month``
     also gets a month predicate, so whole months are skipped.
     """
     lo, hi = ordered_range(start, end)
-    ts = F.col("InvoiceDate")
-    cond = ((ts >= ntz_literal(dt.datetime.combine(lo, dt.time())))
-            & (ts < ntz_literal(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time()))))
+    after = hi and hi + dt.timedelta(days=1)
+    midnight = lambda d: d and ntz_literal(dt.datetime.combine(d, dt.time()))
+    cond = _between(F.col("InvoiceDate"), midnight(lo), midnight(after))
     if "month" in clean.columns:
-        cond = cond & F.col("month").between(lo.strftime("%Y-%m"),
-                                             hi.strftime("%Y-%m"))
-    if country is not None:
-        cond = cond & (F.col("Country") == F.lit(country))
-    return clean.where(cond)
+        if lo:
+            cond = cond & (F.col("month") >= lo.strftime("%Y-%m"))
+        if hi:
+            cond = cond & (F.col("month") <= hi.strftime("%Y-%m"))
+    return filter_country(clean.where(cond), country)
 
 
 def filter_country(clean: DataFrame, country: str | None) -> DataFrame:
@@ -101,15 +112,13 @@ def filter_country(clean: DataFrame, country: str | None) -> DataFrame:
     return clean if country is None else clean.where(F.col("Country") == F.lit(country))
 
 
-def chronological(daily: DataFrame) -> DataFrame:
-    """The daily table in date order."""
-    return daily.orderBy("d")
-
-
-def days_in_range(daily: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    """Daily rows with ``d`` in [start, end] (reversed bounds are swapped)."""
+def days_in_range(daily: DataFrame, start: DateLike | None,
+                  end: DateLike | None) -> DataFrame:
+    """Daily rows with ``d`` in [start, end] (``None``: open; reversed bounds
+    are swapped)."""
     lo, hi = ordered_range(start, end)
-    return daily.where(F.col("d").between(F.lit(lo), F.lit(hi)))
+    return daily.where(_between(F.col("d"), lo and F.lit(lo),
+                                hi and F.lit(hi + dt.timedelta(days=1))))
 
 
 def before(daily: DataFrame, cutoff: DateLike) -> DataFrame:
@@ -200,8 +209,8 @@ def top_countries(clean: DataFrame, k: int = 5) -> DataFrame:
 
 
 def last_days(daily: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` latest days of the daily table."""
-    return daily.orderBy(F.col("d").desc()).limit(n)
+    """The ``n`` latest days of the daily table, oldest first."""
+    return daily.orderBy(F.col("d").desc()).limit(n).orderBy("d")
 
 
 def ingest_audit(typed: DataFrame, since_year: int = 2020) -> DataFrame:
@@ -239,7 +248,7 @@ def live_trend(daily: DataFrame, days: int = 14) -> DataFrame:
     return rolling_mean(trailing_days(daily, days), 7, min_periods=1)
 
 
-def recent_view(daily: DataFrame, start: DateLike, end: DateLike,
+def recent_view(daily: DataFrame, start: DateLike | None, end: DateLike | None,
                 recent_days: int | None = 90) -> DataFrame:
     """Days in [start, end]; with ``recent_days`` only those within that many
     days of the last day in the range (91 dates for 90)."""
@@ -247,33 +256,14 @@ def recent_view(daily: DataFrame, start: DateLike, end: DateLike,
     return days if recent_days is None else trailing_days(days, recent_days)
 
 
-def revenue_kpis(clean: DataFrame, daily: DataFrame, start: DateLike | None = None,
-                 end: DateLike | None = None, country: str | None = None,
-                 recent_days: int | None = 90) -> DataFrame:
-    """Dashboard headline numbers, each with its own filter scope.
-
-    ``total_revenue`` uses the date range and the country; the average daily
-    revenue, peak day and day count use the date range and the recent view
-    but never the country.  Without ``start``/``end`` the range is the whole
-    daily table.
-    """
-    if start is None or end is None:
-        lines = filter_country(clean, country)
-        days = daily
-        if recent_days is not None:
-            days = trailing_days(days, recent_days)
-    else:
-        lines = lines_in_range(clean, start, end, country)
-        days = recent_view(daily, start, end, recent_days)
-    total = total_revenue(lines).scalar()
-    return day_summary(days).select(
-        total.alias("total_revenue"), "avg_daily_revenue", "peak_day", "days")
-
-
 def revenue_kpis_from_lines(clean: DataFrame, start: DateLike | None = None,
                             end: DateLike | None = None, country: str | None = None,
                             recent_days: int | None = 90) -> DataFrame:
-    """:func:`revenue_kpis` straight from clean lines, in one pass.
+    """Dashboard headline numbers from clean lines, each with its own scope.
+
+    ``total_revenue`` follows the date range and the country; the average
+    daily revenue, peak day and day count follow the date range and the
+    recent view but never the country.  A missing bound leaves the range open.
 
     One aggregation per day gives both the day's revenue and the selected
     country's part of it; the date range then applies to both, the recent
@@ -284,8 +274,7 @@ def revenue_kpis_from_lines(clean: DataFrame, start: DateLike | None = None,
               F.when(F.col("Country") == F.lit(country), F.col("line_total")))
     days = clean.groupBy(calendar_day(F.col("InvoiceDate")).alias("d")).agg(
         F.sum("line_total").alias("revenue"), F.sum(picked).alias("picked"))
-    if start is not None and end is not None:
-        days = days_in_range(days, start, end)
+    days = days_in_range(days, start, end)
     if recent_days is None:
         recent = F.lit(True)
     else:
@@ -306,18 +295,12 @@ def revenue_kpis_from_daily(by_day_country: DataFrame, daily: DataFrame,
                             start: DateLike | None = None, end: DateLike | None = None,
                             country: str | None = None,
                             recent_days: int | None = 90) -> DataFrame:
-    """:func:`revenue_kpis` from the pre-aggregated tables only: revenue per
+    """:func:`revenue_kpis_from_lines` from the pre-aggregated tables only: revenue per
     (day, country) for the total, the daily table for average, peak and
     days.  Both hold one row per day (and country), so a dashboard request
     never scans the lines."""
-    picked = by_day_country
-    days = daily
-    if start is not None and end is not None:
-        picked = days_in_range(picked, start, end)
-        days = days_in_range(days, start, end)
-    picked = filter_country(picked, country)
-    if recent_days is not None:
-        days = trailing_days(days, recent_days)
+    picked = filter_country(days_in_range(by_day_country, start, end), country)
+    days = recent_view(daily, start, end, recent_days)
     total = picked.agg(F.coalesce(F.sum("revenue"), _zero()).cast(REVENUE_TYPE)).scalar()
     return day_summary(days).select(
         total.alias("total_revenue"), "avg_daily_revenue", "peak_day", "days")
@@ -326,9 +309,7 @@ def revenue_kpis_from_daily(by_day_country: DataFrame, daily: DataFrame,
 def top_countries_from_daily(by_day_country: DataFrame, start: DateLike | None = None,
                              end: DateLike | None = None, k: int = 5) -> DataFrame:
     """:func:`top_countries` from revenue per (day, country)."""
-    picked = (by_day_country if start is None or end is None
-              else days_in_range(by_day_country, start, end))
-    picked = picked.where(F.col("Country").isNotNull())
+    picked = days_in_range(by_day_country, start, end).where(F.col("Country").isNotNull())
     per = picked.groupBy("Country").agg(F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"))
     return top_k(per, k, [F.col("revenue").desc(), F.col("Country").asc()])
 
@@ -337,10 +318,11 @@ def revenue_for_every_country(clean: DataFrame, start: DateLike,
                               end: DateLike) -> DataFrame:
     """Total revenue in [start, end] for every country the filter offers
     (0 for a country without sales in the range)."""
-    countries = clean.where(F.col("Country").isNotNull()).select("Country").distinct()
-    in_range = revenue_by_country(lines_in_range(clean, start, end))
-    return (countries.join(in_range, "Country", "left")
-            .select("Country", F.coalesce("revenue", _zero()).alias("total_revenue")))
+    lo, hi = ordered_range(start, end)
+    inside = calendar_day(F.col("InvoiceDate")).between(F.lit(lo), F.lit(hi))
+    return (clean.where(F.col("Country").isNotNull()).groupBy("Country")
+            .agg(F.coalesce(F.sum(F.when(inside, F.col("line_total"))), _zero())
+                 .alias("total_revenue")))
 
 
 def country_revenue_in_range(clean: DataFrame, country: str, start: DateLike,
@@ -353,3 +335,24 @@ def add_month(clean: DataFrame) -> DataFrame:
     """Add ``month`` ('YYYY-MM' of InvoiceDate), the partition key that lets
     date-range readers skip whole months."""
     return clean.withColumn("month", invoice_month(F.col("InvoiceDate")))
+
+
+def product_net_sales(typed: DataFrame) -> DataFrame:
+    """Sales, returns and net revenue per product over coerced lines.
+
+    A return is a dated line with a negative quantity and a positive price.
+    """
+    sign = F.signum(F.col("Quantity").cast("double"))
+    kept = typed.where(F.col("InvoiceDate").isNotNull() & (F.col("UnitPrice") > 0) & (sign != 0))
+    amount = F.abs(F.col("Quantity") * F.col("UnitPrice"))
+
+    def total(value: Column, direction: int, kind: str, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(sign == direction, value)), F.lit(0)).cast(kind).alias(name)
+
+    units = F.abs(F.col("Quantity"))
+    sums = kept.groupBy("StockCode").agg(
+        F.max("Description").alias("Description"),
+        total(units, 1, "decimal(22,3)", "units_sold"), total(amount, 1, "decimal(37,7)", "revenue"),
+        total(units, -1, "decimal(22,3)", "units_returned"),
+        total(amount, -1, "decimal(37,7)", "returned"))
+    return sums.withColumn("net_revenue", (F.col("revenue") - F.col("returned")).cast(REVENUE_TYPE))

@@ -18,13 +18,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import (day_after, elapsed_days, quintile_cut_positions,
                                 rfm_code, segment_of)
-from tillroll.operators.ranking import (ONE_TASK_ROWS, count_after, exact_positions,
-                                        rows_at_positions, value_at_positions)
+from tillroll.operators.ranking import count_after, exact_positions, rows_at_positions
 from tillroll.operators.revenue import top_k
 from tillroll.session import cut_lineage
 from tillroll.schemas import REVENUE_TYPE, RFM_COLUMNS
@@ -90,47 +89,19 @@ class QuintileCuts:
                                        self.monetary)).cast("int")
 
 
-def _rank_cuts(metrics: DataFrame, metric: str, positions: list[int],
-               one_task_rows: int = ONE_TASK_ROWS) -> list[tuple]:
-    rows = rows_at_positions(metrics.select(metric, "CustomerID"),
-                             [metric, "CustomerID"], positions,
-                             one_task_rows=one_task_rows)
-    return [(rows[p][metric], rows[p]["CustomerID"]) for p in positions]
+#: The metrics in the order in which :func:`_stacked` puts them.
+_METRICS = ("Recency", "Frequency", "Monetary")
 
 
-def _recency_cuts(metrics: DataFrame, positions: list[int],
-                  one_task_rows: int = ONE_TASK_ROWS) -> list[tuple]:
-    values = value_at_positions(metrics, "Recency", positions, ["CustomerID"],
-                                one_task_rows=one_task_rows)
-    return [(values[p],) for p in positions]
+def _stacked(metrics: DataFrame) -> DataFrame:
+    """One row per customer and metric, so that all metrics are ranked by one
+    sort on (metric, value, CustomerID)."""
+    pairs = F.array(*[F.struct(F.lit(i).alias("metric"), F.col(m).cast("decimal(38,7)").alias("value"))
+                      for i, m in enumerate(_METRICS)])
+    return metrics.select(F.explode(pairs).alias("p"), "CustomerID").select("p.*", "CustomerID")
 
 
-def _cuts_in_one_task(metrics: DataFrame, n: int, positions: list[int],
-                      which: str) -> QuintileCuts:
-    """All cut keys from plain whole-table windows; only for a checked,
-    modest number of customers."""
-    orders = {"r": [F.col("Recency")],
-              "f": [F.col("Frequency"), F.col("CustomerID")],
-              "m": [F.col("Monetary"), F.col("CustomerID")]}
-    used = [k for k in "rfm" if k in which]
-    ranked = metrics.select(
-        "CustomerID", "Recency", "Frequency", "Monetary",
-        *[F.row_number().over(Window.orderBy(*orders[k])).alias(f"_{k}") for k in used])
-    hit = F.lit(False)
-    for k in used:
-        hit = hit | F.col(f"_{k}").isin(positions)
-    rows = ranked.where(hit).collect()          # at most 12 rows
-
-    def at(k: str, p: int):
-        return next(r for r in rows if r[f"_{k}"] == p)
-
-    return QuintileCuts(
-        n,
-        [(at("r", p)["Recency"],) for p in positions] if "r" in which else [],
-        [(at("f", p)["Frequency"], at("f", p)["CustomerID"]) for p in positions]
-        if "f" in which else [],
-        [(at("m", p)["Monetary"], at("m", p)["CustomerID"]) for p in positions]
-        if "m" in which else [])
+_ORDER = ["metric", "value", "CustomerID"]
 
 
 class CoincidingEdges(ValueError):
@@ -160,75 +131,66 @@ def edge_positions(n: int, q: int = 5) -> list[int]:
     return sorted(out)
 
 
-def check_distinct_edges(metrics: DataFrame, n: int) -> None:
-    """Raise :class:`CoincidingEdges` when quintiles cannot be formed: one
-    customer, or Recency values so tied that two quantile edges are equal.
-    (Frequency and Monetary are binned on unique positions, whose edges are
-    distinct for two or more customers.)"""
-    if n == 1:
-        raise CoincidingEdges("one customer: all quintile edges coincide")
-    values = value_at_positions(metrics, "Recency", edge_positions(n), ["CustomerID"])
-    edges = interpolated_edges(values, n)
-    if len(set(edges)) < len(edges):
-        raise CoincidingEdges(f"Recency quintile edges coincide: {edges}")
-
-
-def exact_cuts(metrics: DataFrame, which: str = "rfm",
-               one_task_rows: int = ONE_TASK_ROWS, strict: bool = False) -> QuintileCuts:
+def exact_cuts(metrics: DataFrame, strict: bool = False) -> QuintileCuts:
     """Exact quintile cut keys of ``metrics`` (materialized: read repeatedly).
 
-    ``which`` selects the scores to prepare ('r', 'f', 'm' or a mix).  With
-    ``strict`` the job fails (:class:`CoincidingEdges`) where interpolated
-    quintile edges coincide, instead of leaving a score unused.  Up to
-    ``one_task_rows`` customers (the count is
-    taken first) the keys come from whole-table windows in one task; above
-    that, from the distributed range method.
+    All three metrics are ranked in one distributed sort, and only the rows at
+    the cut positions reach the driver.  With ``strict`` the job fails
+    (:class:`CoincidingEdges`) where quintiles cannot be formed, instead of
+    leaving a score unused: for one customer, or where Recency values are so
+    tied that two interpolated edges are equal.  (Frequency and Monetary are
+    binned on unique positions, whose edges always differ.)
     """
     n = metrics.count()
-    if strict and n > 0:
-        check_distinct_edges(metrics, n)
+    if strict and n == 1:
+        raise CoincidingEdges("one customer: all quintile edges coincide")
     positions = quintile_cut_positions(n)
-    if n <= one_task_rows:
-        return _cuts_in_one_task(metrics, n, positions, which)
-    return QuintileCuts(
-        n,
-        _recency_cuts(metrics, positions, one_task_rows) if "r" in which else [],
-        _rank_cuts(metrics, "Frequency", positions, one_task_rows) if "f" in which else [],
-        _rank_cuts(metrics, "Monetary", positions, one_task_rows) if "m" in which else [])
-
-
-def approximate_cuts(metrics: DataFrame, sample_size: int = 200_000,
-                     seed: int = 7) -> QuintileCuts:
-    """Quintile cut keys from a uniform sample of about ``sample_size``
-    customers for Frequency and Monetary (Recency keeps its exact, cheap
-    histogram cut).
-
-    A sample position q·m estimates the population position q·n with a
-    standard error of n·sqrt(q(1-q)/m): about 0.0011·n for m = 200,000, so a
-    cut lands within 0.01·n of the exact one with overwhelming probability
-    and customers beyond that distance keep their exact scores.  The sample
-    is ranked with the same distributed method as the exact cuts.
+    edges = edge_positions(n) if strict and n else []
+    found = rows_at_positions(_stacked(metrics), _ORDER, edges + [
+        i * n + p for i in range(len(_METRICS)) for p in positions])
+    if edges:
+        values = interpolated_edges({p: found[p]["value"] for p in edges}, n)
+        if len(set(values)) < len(values):
+            raise CoincidingEdges(f"Recency quintile edges coincide: {values}")
+    recency, frequency, monetary = (
+        [(found[i * n + p]["value"], found[i * n + p]["CustomerID"]) for p in positions]
+        for i in range(len(_METRICS)))
+    return QuintileCuts(n, [key[:1] for key in recency], frequency, monetary)
+
+
+def approximate_cuts(metrics: DataFrame, accuracy: int = 10_000) -> QuintileCuts:
+    """Quintile cut keys from a quantile sketch over all customers.
+
+    The sketch gives each cut's value with a rank error of at most
+    ``n / accuracy``, without a sort.  Only the customers tied at a cut value are
+    ranked, by id, to find where the cut falls among them; so scores differ from
+    the exact ones for customers next to a cut only.
     """
     n = metrics.count()
     positions = quintile_cut_positions(n)
-    if n <= sample_size:
-        return exact_cuts(metrics)
-    sample = cut_lineage(metrics.select("CustomerID", "Frequency", "Monetary")
-                         .sample(fraction=min(1.0, 1.5 * sample_size / n), seed=seed))
-    m = sample.count()
-    if m == 0:
-        return exact_cuts(metrics)
-    scaled = [min(m, max(1, round(p * m / n))) for p in positions]
-    mapping = dict(zip(positions, scaled))
-
-    def cuts(metric: str) -> list[tuple]:
-        rows = rows_at_positions(sample.select(metric, "CustomerID"),
-                                 [metric, "CustomerID"], scaled)
-        return [(rows[mapping[p]][metric], rows[mapping[p]]["CustomerID"])
-                for p in positions]
-
-    return QuintileCuts(n, _recency_cuts(metrics, positions),
-                        cuts("Frequency"), cuts("Monetary"))
+    if not positions:
+        return QuintileCuts(n, [], [], [])
+    shares = [p / n for p in positions]
+    sketch = metrics.agg(*[F.percentile_approx(F.col(m), shares, accuracy) for m in _METRICS]).first()
+    cuts = [(i, p, v) for i, values in enumerate(sketch) for p, v in zip(positions, values)]
+    counted = metrics.agg(*[c for i, _, v in cuts for c in (
+        F.count_if(F.col(_METRICS[i]) < v), F.count_if(F.col(_METRICS[i]) == v))]).first()
+    ranked = sorted({(i, v) for i, _, v in cuts if i})
+    ties = {(i, v): counted[2 * k + 1] for k, (i, _, v) in enumerate(cuts)}
+    before = {key: sum(ties[k] for k in ranked[:at]) for at, key in enumerate(ranked)}
+    places = {}                  # of each cut among the tied customers, in order
+    for k, (i, p, v) in enumerate(cuts):
+        place = min(p - counted[2 * k], ties[i, v])
+        if i and place > 0:
+            places[i, p] = before[i, v] + place
+    tied = F.lit(False)
+    for i, v in ranked:
+        tied = tied | ((F.col("metric") == i) & (F.col("value") == v))
+    found = rows_at_positions(_stacked(metrics).where(tied), _ORDER, list(places.values()))
+    keys = {(i, p): (v, found[places[i, p]]["CustomerID"] if (i, p) in places else "")
+            for i, p, v in cuts}
+    recency, frequency, monetary = ([keys[i, p] for p in positions] for i in range(len(_METRICS)))
+    return QuintileCuts(n, [key[:1] for key in recency], frequency, monetary)
 
 
 def score(metrics: DataFrame, cuts: QuintileCuts) -> DataFrame:
@@ -244,27 +206,26 @@ def score(metrics: DataFrame, cuts: QuintileCuts) -> DataFrame:
 
 
 def rfm_segments(lines: DataFrame, approximate: bool = False,
-                 one_task_rows: int = ONE_TASK_ROWS, strict: bool = False) -> DataFrame:
+                 strict: bool = False) -> DataFrame:
     """The RFM table from identified sale lines (see the module notes)."""
     metrics = rfm_metrics(lines)
-    cuts = (approximate_cuts(metrics) if approximate
-            else exact_cuts(metrics, one_task_rows=one_task_rows, strict=strict))
+    cuts = approximate_cuts(metrics) if approximate else exact_cuts(metrics, strict=strict)
     return score(metrics, cuts)
 
 
 def recency_scores(metrics: DataFrame) -> DataFrame:
-    cuts = exact_cuts(metrics, "r")
+    cuts = exact_cuts(metrics)
     return metrics.select("CustomerID", "Recency", cuts.recency_score().alias("R_score"))
 
 
 def frequency_scores(metrics: DataFrame) -> DataFrame:
-    cuts = exact_cuts(metrics, "f")
+    cuts = exact_cuts(metrics)
     return metrics.select("CustomerID", "Frequency",
                           cuts.frequency_score().alias("F_score"))
 
 
 def monetary_scores(metrics: DataFrame) -> DataFrame:
-    cuts = exact_cuts(metrics, "m")
+    cuts = exact_cuts(metrics)
     return metrics.select("CustomerID", "Monetary",
                           cuts.monetary_score().alias("M_score"))
 
@@ -277,11 +238,6 @@ def monetary_rank(metrics: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ summaries
 
-def by_monetary(rfm: DataFrame) -> DataFrame:
-    """The RFM table ordered by Monetary descending, ties by id as text."""
-    return rfm.orderBy(F.col("Monetary").desc(), F.col("CustomerID").asc())
-
-
 def top_customers(rfm: DataFrame, k: int = 20,
                   columns: tuple[str, ...] = ("CustomerID", "Recency", "Frequency",
                                               "Monetary", "Segment")) -> DataFrame:

@@ -1,29 +1,26 @@
-"""Exact-size bootstrap sampling.
+"""Exact-size bootstrap sampling that only depends on the rows and the seed.
 
 ``DataFrame.sample`` draws each row independently, so its size is only right
-on average.  Here every draw picks one row index uniformly from 0..N-1 and
-the drawn rows are fetched by index:
-
-1. rows are numbered inside their scan partition (partition index in the
-   upper bits, as ``zipWithIndex`` does) and counted per partition: one
-   pass, no shuffle, and only one count per partition leaves the tasks;
-2. ``min(n, N)`` indexes are drawn from a seeded generator in one task;
-3. each index is mapped to (partition, row) by an ordered lookup over the
-   partition starts (partitions + draws rows), and the rows are fetched with
-   a broadcast hash join whose small side holds exactly the draws.
-
-The input must number the same way on every pass: a scan followed by narrow
-steps does; anything after a shuffle should be checkpointed first.
+on average, and its draws depend on how the files are split.  Here every draw
+picks a position from 0..N-1:
+
+1. a hash of all columns deals the rows into :data:`BUCKETS` buckets, which are
+   counted in one pass without moving rows;
+2. a hash of the seed and the draw's number gives each draw its position, and
+   with it a bucket and a place inside;
+3. only rows of drawn buckets are ordered, by all columns, and joined with the
+   draws.  Rows that compare equal are the same, so their order is no matter.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import cut_lineage
-
-_ROW_BITS = 33
+#: Buckets of rows; one bucket is ordered by one task.
+BUCKETS = 1024
 
 
 def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0,
@@ -32,33 +29,20 @@ def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0,
 
     Each output row equals some input row; a row can be drawn several times.
     With ``draw_column`` the draw number (0-based) is kept in that column.
+    ``df`` is computed twice.
     """
-    spark = df.sparkSession
-    indexed = df.withColumn("_rid", F.monotonically_increasing_id())
-    part = F.shiftright("_rid", _ROW_BITS)
-    counts = indexed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = cut_lineage(counts.select("_part", "_rows", F.coalesce(
-        F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
-    total = offsets.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
-    k = min(n, int(total))
-    draws = spark.range(0, k, 1, 1).select(
-        F.col("id").alias("_draw"),
-        F.floor(F.rand(seed) * F.lit(total)).cast("long").alias("_at"))
-    # each draw belongs to the last partition starting at or before it: an
-    # ordered lookup over (partitions + draws) rows, both bounded sizes
-    starts = offsets.select(F.col("_before").alias("_at"), F.lit(0).alias("_kind"),
-                            "_part", "_before", F.lit(None).cast("long").alias("_draw"))
-    wants = draws.select("_at", F.lit(1).alias("_kind"),
-                         F.lit(None).cast("long").alias("_part"),
-                         F.lit(None).cast("long").alias("_before"), "_draw")
-    upto = Window.orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    merged = starts.unionByName(wants).select(
-        "_at", "_kind", "_draw",
-        F.last("_part", ignorenulls=True).over(upto).alias("_p"),
-        F.last("_before", ignorenulls=True).over(upto).alias("_b"))
-    wanted = merged.where(F.col("_kind") == 1).select(
-        "_draw", (F.shiftleft("_p", _ROW_BITS) + F.col("_at") - F.col("_b")).alias("_want"))
-    picked = indexed.join(F.broadcast(wanted), F.col("_rid") == F.col("_want"))
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*df.columns), F.lit(BUCKETS)))
+    counts = {r[0]: r[1] for r in bucketed.groupBy("_bucket").count().collect()}
+    *starts, total = accumulate((counts.get(b, 0) for b in range(BUCKETS)), initial=0)
+    at = F.pmod(F.xxhash64(F.lit(seed), "_draw"), F.lit(max(total, 1)))
+    first = F.array(*[F.lit(s).cast("long") for s in starts])
+    draws = (df.sparkSession.range(min(n, total)).withColumnRenamed("id", "_draw")
+             .select("_draw", at.alias("_at"), first.alias("_starts"))
+             .withColumn("_bucket", (F.size(F.filter("_starts", lambda s: s <= F.col("_at"))) - 1)
+                         .cast("long"))
+             .select("_draw", "_bucket", (F.col("_at") - F.expr("_starts[int(_bucket)]")).alias("_place")))
+    order = Window.partitionBy("_bucket").orderBy(*df.columns)
+    placed = (bucketed.join(draws.select("_bucket").distinct(), "_bucket", "left_semi")
+              .withColumn("_place", (F.row_number().over(order) - 1).cast("long")))
     cols = list(df.columns) + ([F.col("_draw").alias(draw_column)] if draw_column else [])
-    return picked.select(*cols)
+    return placed.join(draws, ["_bucket", "_place"]).select(*cols)

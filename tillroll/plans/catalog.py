@@ -10,10 +10,12 @@ read back.  Parameter values are the dashboard's defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, revenue, rfm
+from tillroll.operators import cleaning, customers, revenue, rfm
 from tillroll.operators.live import latest_live_lines as _latest
 from tillroll.operators.live import live_count as _live_count
+from tillroll.operators.ranking import exact_positions
 from tillroll.operators.sampling import bootstrap_sample as _bootstrap
 from tillroll.plans import jobs
 from tillroll.session import scratch_path
@@ -200,14 +202,15 @@ def top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_countries_one_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """The country panel with Germany selected, for 2010."""
-    return revenue.country_revenue_in_range(_clean(spark, source_dir), "Germany",
+    lines = jobs.clean_lines(spark, _src(source_dir), "Germany")
+    return revenue.country_revenue_in_range(lines, "Germany",
                                             "2010-01-01", "2010-12-31")
 
 
 def lines_for_country_and_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """France, 2011-11-30 back to 2011-11-01 (reversed bounds are swapped)."""
-    return revenue.lines_in_range(_clean(spark, source_dir), "2011-11-30",
-                                  "2011-11-01", "France")
+    return revenue.lines_in_range(jobs.clean_lines(spark, _src(source_dir), "France"),
+                                  "2011-11-30", "2011-11-01")
 
 
 # -------------------------------------------------------------- RFM
@@ -248,13 +251,13 @@ def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """RFM with sample-based Frequency and Monetary cut keys."""
+    """RFM with cut keys from a quantile sketch."""
     return rfm.rfm_segments(jobs.customer_lines(spark, _src(source_dir)),
                             approximate=True)
 
 
 def approx_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers per segment from the sample-based scores."""
+    """Customers per segment from the approximate scores."""
     return rfm.segment_counts(approx_rfm_segments(spark, source_dir))
 
 
@@ -311,7 +314,38 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     jobs.refresh_tables(spark, src, out)
     by_day_country = jobs.write_daily_by_country(spark, jobs.read_clean(spark, out), out)
     panels = jobs.dashboard_panels(
-        None, read_table(spark, jobs.table_path(out, jobs.DAILY_TABLE), DAILY_SCHEMA),
+        by_day_country, read_table(spark, jobs.table_path(out, jobs.DAILY_TABLE), DAILY_SCHEMA),
         read_table(spark, jobs.table_path(out, jobs.RFM_TABLE), RFM_SCHEMA),
-        read_live(spark, src.live), jobs.DashboardRequest(), by_day_country)
+        read_live(spark, src.live), jobs.DashboardRequest())
     return jobs.dashboard_rows(panels)
+
+
+# ------------------------------------------------- customers and products
+
+def customer_first_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and latest purchase of every identified customer."""
+    return customers.first_purchases(jobs.customer_lines(spark, _src(source_dir)))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each monthly cohort come back, and their spend."""
+    return customers.cohort_retention(jobs.customer_lines(spark, _src(source_dir)))
+
+
+def product_net_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, returns and net revenue per product, live lines included."""
+    return revenue.product_net_sales(typed_lines(spark, source_dir))
+
+
+def ordered_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The written daily revenue and RFM tables, numbered in reading order."""
+    src, out = _src(source_dir), scratch_path(spark, "ordered")
+    daily = jobs.convert(spark, src, out).select(
+        F.date_format("d", "yyyy-MM-dd").alias("id"), F.col("revenue").alias("amount"))
+    spent = jobs.write_rfm(spark, src, out).select(
+        F.col("CustomerID").alias("id"), F.col("Monetary").alias("amount"))
+    ranked = [("daily_revenue", exact_positions(daily, ["id"])),
+              ("rfm_segments", exact_positions(spent, [F.col("amount").desc(), "id"]))]
+    first, second = (df.select(F.lit(name).alias("table"), "position", "id", "amount")
+                     for name, df in ranked)
+    return first.unionByName(second)

@@ -30,7 +30,7 @@ from tillroll.operators import cleaning, revenue, rfm
 from tillroll.operators.live import latest_live_lines, live_count, stand_in_batch
 from tillroll.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, DAILY_SCHEMA, RFM_SCHEMA,
                               TYPED_SCHEMA)
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 #: Revenue per (day, country).
 DAILY_COUNTRY_SCHEMA = StructType([DAILY_SCHEMA["d"], CLEAN_SCHEMA["Country"],
@@ -61,9 +61,19 @@ def live_of(spark: SparkSession, src: RetailSource) -> DataFrame | None:
     return None if src.live is None else read_live(spark, src.live)
 
 
-def clean_lines(spark: SparkSession, src: RetailSource) -> DataFrame:
-    """transactions_clean computed from the inputs (not read from disk)."""
-    return cleaning.clean_transactions(sheets_of(spark, src), live_of(spark, src))
+def clean_lines(spark: SparkSession, src: RetailSource,
+                country: str | None = None) -> DataFrame:
+    """transactions_clean computed from the inputs (not read from disk).
+
+    With ``country`` only that country's lines (exact text) are read and
+    parsed: cleaning leaves the text as it is, so the filter can stand below it
+    and reaches the scan.
+    """
+    sheets, live = sheets_of(spark, src), live_of(spark, src)
+    if country is not None:
+        sheets = sheets.where(F.col("country") == country)
+        live = None if live is None else live.where(F.col("country") == country)
+    return cleaning.clean_transactions(sheets, live)
 
 
 def customer_lines(spark: SparkSession, src: RetailSource) -> DataFrame:
@@ -153,14 +163,20 @@ def refresh_tables(spark: SparkSession, src: RetailSource, out_dir: str) -> Data
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
-def write_clean_by_month(spark: SparkSession, src: RetailSource, path: str) -> DataFrame:
+def write_clean_by_month(spark: SparkSession, src: RetailSource, path: str,
+                         files_per_month: int = 4) -> DataFrame:
     """transactions_clean partitioned by invoice month ('YYYY-MM'), read back.
 
     Readers filtering on a date range with
     :func:`tillroll.operators.revenue.lines_in_range` skip whole months.
     """
-    write_table(revenue.add_month(clean_lines(spark, src)), path, ["month"])
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS, "month")
+    lines = revenue.add_month(clean_lines(spark, src))
+    # rows meet by month, spread over a few tasks each, so that a month has a
+    # few files however many tasks read the input
+    salt = F.pmod(F.xxhash64("InvoiceNo", "StockCode"), F.lit(files_per_month))
+    write_table(lines.repartition("month", salt), path, ["month"])
+    return read_table(spark, path, StructType(
+        CLEAN_SCHEMA.fields + [StructField("month", StringType())]))
 
 
 def write_quarantine(spark: SparkSession, src: RetailSource, path: str) -> DataFrame:
@@ -212,31 +228,21 @@ class DashboardRequest:
     latest_lines: int = 20
 
 
-def dashboard_panels(clean: DataFrame | None, daily: DataFrame, segments: DataFrame,
-                     live: DataFrame, req: DashboardRequest,
-                     by_day_country: DataFrame | None = None) -> dict[str, DataFrame]:
+def dashboard_panels(by_day_country: DataFrame, daily: DataFrame, segments: DataFrame,
+                     live: DataFrame, req: DashboardRequest) -> dict[str, DataFrame]:
     """Every panel of one dashboard request, each with its own filter scope:
     totals and top countries follow the date range and country; average and
     peak follow the range and the recent view; trends, segments and the
     live feed ignore the filters.
 
-    With ``by_day_country`` (revenue per day and country) the totals and
-    country ranking come from that pre-aggregate and ``clean`` is not read.
+    ``by_day_country`` holds revenue per day and country, so a request never
+    reads the lines.
     """
-    has_range = req.start is not None and req.end is not None
-    if by_day_country is not None:
-        kpis = revenue.revenue_kpis_from_daily(by_day_country, daily, req.start, req.end,
-                                               req.country, req.recent_days)
-        picked = revenue.filter_country(by_day_country, req.country)
-        countries = revenue.top_countries_from_daily(
-            picked, req.start, req.end, req.top_countries if req.country is None else 1)
-    else:
-        kpis = revenue.revenue_kpis(clean, daily, req.start, req.end,
-                                    req.country, req.recent_days)
-        lines = (revenue.lines_in_range(clean, req.start, req.end, req.country)
-                 if has_range else revenue.filter_country(clean, req.country))
-        countries = revenue.top_countries(
-            lines, req.top_countries if req.country is None else 1)
+    kpis = revenue.revenue_kpis_from_daily(by_day_country, daily, req.start, req.end,
+                                           req.country, req.recent_days)
+    countries = revenue.top_countries_from_daily(
+        revenue.filter_country(by_day_country, req.country), req.start, req.end,
+        req.top_countries if req.country is None else 1)
     return {
         "kpis": kpis,
         "historical_trend": revenue.historical_trend(daily, req.history_cutoff),

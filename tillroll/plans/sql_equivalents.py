@@ -312,3 +312,30 @@ LIMIT 20
 """
 
 CLEAN_LIVE_LINES_SQL = _WITH + f"SELECT {_CLEAN_OUT} FROM clean WHERE source = 'live'"
+
+# Customers and products -------------------------------------------------------
+
+CUSTOMER_FIRST_PURCHASE_SQL = _WITH + """
+SELECT CustomerID, MIN(InvoiceDate) AS first_purchase, MAX(InvoiceDate) AS latest_purchase
+FROM cust GROUP BY 1
+"""
+
+COHORT_RETENTION_SQL = _WITH + """,
+months AS (
+  SELECT CustomerID, DATE_TRUNC('month', InvoiceDate) AS bought, line_total,
+         DATE_TRUNC('month', MIN(InvoiceDate) OVER (PARTITION BY CustomerID)) AS cohort
+  FROM cust),
+sizes AS (SELECT cohort, COUNT(DISTINCT CustomerID) AS cohort_size FROM months GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(DATE_DIFF('month', cohort, bought) AS INTEGER) AS months_later,
+       cohort_size, COUNT(DISTINCT CustomerID) AS customers,
+       COUNT(DISTINCT CustomerID) / cohort_size AS retention, SUM(line_total) AS revenue
+FROM months JOIN sizes USING (cohort) GROUP BY 1, 2, 3
+"""
+
+ORDERED_TABLES_SQL = _WITH + """
+SELECT 'daily_revenue' AS "table", ROW_NUMBER() OVER (ORDER BY d) AS position,
+       STRFTIME(d, '%Y-%m-%d') AS id, revenue AS amount FROM daily
+UNION ALL
+SELECT 'rfm_segments', ROW_NUMBER() OVER (ORDER BY Monetary DESC, CustomerID), CustomerID, Monetary
+FROM rfm
+"""

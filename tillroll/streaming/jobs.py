@@ -11,7 +11,7 @@ from tillroll.operators import cleaning, revenue
 from tillroll.operators.live import LATEST_COLUMNS, latest_order
 from tillroll.schemas import CLEAN_COLUMNS, DAILY_SCHEMA, LIVE_SCHEMA, REVENUE_TYPE
 from tillroll.sources import read_table, write_table
-from tillroll.streaming.versions import latest_version, publish_version
+from tillroll.streaming.versions import first_version, latest_version, publish_version
 
 
 def live_stream(spark: SparkSession, landing: str,
@@ -126,8 +126,10 @@ def start_live_count(spark: SparkSession, landing: str, out: str, checkpoint: st
 
 def _fold_versions(stream: DataFrame, table: str, checkpoint: str, fold,
                    available_now: bool, interval: str | None) -> StreamingQuery:
+    first = first_version(stream.sparkSession, table, checkpoint)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
+        version = first + batch_id
         publish_version(fold(batch, version), table, version)
 
     writer = (stream.writeStream.outputMode("append")

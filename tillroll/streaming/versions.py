@@ -2,8 +2,8 @@
 
 A micro-batch that folds new rows into the previous state must not apply
 them twice when it is replayed after a failure.  Each micro-batch therefore
-writes a complete new version ``n`` (``n`` = batch id + 1; version 0 is the
-starting table), computed from the newest version *below* ``n``.  A replay
+writes a complete new version ``n`` (its batch id, counted on from the versions
+that the table had when the stream first started), computed from the newest version *below* ``n``.  A replay
 rewrites the same version with the same rows, and readers take the highest
 version present.
 
@@ -56,3 +56,22 @@ def latest_version(spark: SparkSession, table: str, schema: StructType,
                                   & (F.col("version") < below))
     newest = versions.agg(F.max("version")).scalar()
     return versions.where(F.col("version") == newest).select(*schema.fieldNames())
+
+
+def first_version(spark: SparkSession, table: str, checkpoint: str) -> int:
+    """The version that a stream's first micro-batch publishes: one above the
+    newest in ``table`` when the stream starts from a new ``checkpoint``.
+
+    It is noted beside the checkpoint, so a restart counts on from the same
+    number and a replayed micro-batch rewrites its own version.
+    """
+    schema = StructType([StructField("first", LongType())])
+    note = f"{checkpoint.rstrip('/')}-first-version"
+    known = read_optional(spark, note, schema).first()
+    if known is not None:
+        return known["first"]
+    stored = read_optional(spark, table, StructType([StructField("version", LongType())]))
+    newest = stored.agg(F.max("version")).first()[0]
+    first = 1 if newest is None else newest + 1
+    spark.createDataFrame([(first,)], schema).write.parquet(note)
+    return first
