@@ -18,6 +18,7 @@ so every text decodes to exactly itself.
 from __future__ import annotations
 
 import re
+import string
 from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
@@ -97,7 +98,7 @@ class MergeEncoder:
     """Encoder and decoder for a byte-pair SentencePiece model, given as its file's bytes."""
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 2,
-                 cached_words: int = 1_000_000):
+                 cached_words: int = 800_000):
         model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(model.get_piece_size())
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
@@ -108,7 +109,11 @@ class MergeEncoder:
         self.content = {i: model.id_to_piece(i).replace(_SPACE, " ").encode() for i in plain}
         self.content |= {i: bytes([b]) for b, i in self.bytes.items()}
         lines = "" if any("\n" in piece for piece in self.ids) else "\n"
-        self.words = re.compile(f" *[^ {lines}]+| +|{lines or ' '}")
+        # a letter and a mark that stand side by side in no piece are never merged
+        joined = {b for p in self.ids for a, b in zip(p, p[1:]) if re.match(r"\w", a)}
+        marks = re.escape("".join(sorted(set(string.punctuation) - {"_"} - joined)))
+        self.words = re.compile((rf" *\w+(?=[{marks}])|" if marks else "")
+                                + f" *[^ {lines}]+| +|{lines or ' '}")
         self.skip_below = int(dropout * 2**32)
         self.seed, self.variants = seed, variants if dropout else 1
         self.cuts = [_Cuts(self, seed + v, cached_words // self.variants)

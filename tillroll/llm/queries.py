@@ -22,7 +22,14 @@ URL_RULES = (url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "exa
              url_filter.Rule("block", "com", "/de/"))
 
 
+#: Rows that Python tasks receive at a time; texts are long, and a batch is held
+#: in memory several times over.
+BATCH_ROWS = 2000
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the tables; from here on the session works in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
