@@ -98,7 +98,7 @@ class MergeEncoder:
     """Encoder and decoder for a byte-pair SentencePiece model, given as its file's bytes."""
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 2,
-                 cached_words: int = 800_000):
+                 cached_words: int = 1_500_000):
         model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(model.get_piece_size())
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
