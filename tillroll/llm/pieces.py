@@ -23,6 +23,8 @@ from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import islice, repeat
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -41,30 +43,36 @@ _SYMBOLS = {" ": _SPACE, _SPACE: _FOREIGN}
 _NEVER, _SHORT = float("inf"), 48
 
 
-def _merge_by_scan(parts: list[str], offer: Callable[[str, str, int], float]) -> list[str]:
+def _merge_by_scan(parts: list[str], score: Callable[[str, float], float],
+                   skipped: Callable[[str, str, int], bool] | None) -> list[str]:
     """Merge the best pair again and again, found by scanning all of them."""
     starts = list(range(len(parts)))
-    scores = [offer(a, b, i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+    scores = list(map(score, map(add, parts, parts[1:]), repeat(_NEVER)))
     while scores and (best := min(scores)) < _NEVER:
         i = scores.index(best)
+        if skipped and skipped(parts[i], parts[i + 1], starts[i]):
+            scores[i] = _NEVER
+            continue
         parts[i] += parts.pop(i + 1)
         del scores[i], starts[i + 1]
         if i < len(scores):
-            scores[i] = offer(parts[i], parts[i + 1], starts[i])
+            scores[i] = score(parts[i] + parts[i + 1], _NEVER)
         if i:
-            scores[i - 1] = offer(parts[i - 1], parts[i], starts[i - 1])
+            scores[i - 1] = score(parts[i - 1] + parts[i], _NEVER)
     return parts
 
 
-def _merge_by_heap(parts: list[str | None], offer: Callable[[str, str, int], float]) -> list[str]:
+def _merge_by_heap(parts: list[str | None], score: Callable[[str, float], float],
+                   skipped: Callable[[str, str, int], bool] | None) -> list[str]:
     """The same with a heap, whose cost per merge hardly grows with the word."""
     after = list(range(1, len(parts) + 1))
     before = list(range(-1, len(parts) - 1))
     heap: list[tuple[float, int, int, str]] = []
 
     def push(left: int, right: int) -> None:
-        if (score := offer(parts[left], parts[right], left)) < _NEVER:
-            heappush(heap, (score, left, right, parts[left] + parts[right]))
+        union = parts[left] + parts[right]
+        if (found := score(union, _NEVER)) < _NEVER:
+            heappush(heap, (found, left, right, union))
 
     for i in range(len(parts) - 1):
         push(i, i + 1)
@@ -72,6 +80,8 @@ def _merge_by_heap(parts: list[str | None], offer: Callable[[str, str, int], flo
         _, left, right, union = heappop(heap)
         if parts[left] is None or parts[right] is None or parts[left] + parts[right] != union:
             continue       # one of the two has been merged meanwhile
+        if skipped and skipped(parts[left], parts[right], left):
+            continue
         parts[left], parts[right], after[left] = union, None, after[right]
         if after[left] < len(parts):
             before[after[left]] = left
@@ -82,14 +92,17 @@ def _merge_by_heap(parts: list[str | None], offer: Callable[[str, str, int], flo
 
 
 class _Cuts(dict):
-    """Cuts by word, forgotten all at once when there are too many."""
+    """Cuts by word.  When there are too many, the half met first stays, since
+    frequent words are met early."""
 
     def __init__(self, encoder: "MergeEncoder", seed: int, most: int):
         self.encoder, self.seed, self.most = encoder, seed, most
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
+            first = list(islice(self.items(), self.most // 2))
             self.clear()
+            self.update(first)
         self[word] = found = self.encoder.cut(word, self.seed)
         return found
 
@@ -98,7 +111,7 @@ class MergeEncoder:
     """Encoder and decoder for a byte-pair SentencePiece model, given as its file's bytes."""
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 2,
-                 cached_words: int = 1_500_000):
+                 cached_words: int = 400_000):
         model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(model.get_piece_size())
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
@@ -109,11 +122,13 @@ class MergeEncoder:
         self.content = {i: model.id_to_piece(i).replace(_SPACE, " ").encode() for i in plain}
         self.content |= {i: bytes([b]) for b, i in self.bytes.items()}
         lines = "" if any("\n" in piece for piece in self.ids) else "\n"
-        # a letter and a mark that stand side by side in no piece are never merged
-        joined = {b for p in self.ids for a, b in zip(p, p[1:]) if re.match(r"\w", a)}
-        marks = re.escape("".join(sorted(set(string.punctuation) - {"_"} - joined)))
-        self.words = re.compile((rf" *\w+(?=[{marks}])|" if marks else "")
-                                + f" *[^ {lines}]+| +|{lines or ' '}")
+        # a word ends before a mark, unless some piece holds its last letter and a mark
+        marks = set(string.punctuation) - {"_"}
+        tied = {"_"} | {a for p in self.ids for a, b in zip(p, p[1:])
+                        if b in marks and re.match(r"\w", a)}
+        self.words = re.compile(rf" *\w++(?<![{''.join(sorted(tied))}])"
+                                rf"(?=[{re.escape(''.join(sorted(marks)))}])"
+                                rf"| *[^ {lines}]+| +|{lines or ' '}")
         self.skip_below = int(dropout * 2**32)
         self.seed, self.variants = seed, variants if dropout else 1
         self.cuts = [_Cuts(self, seed + v, cached_words // self.variants)
@@ -122,20 +137,15 @@ class MergeEncoder:
     def cut(self, word: str, seed: int) -> bytes:
         """Ids of one word with the spaces before it, as 32-bit integers."""
         parts = [_SYMBOLS.get(c, c) for c in word]
-        score, skip_below = self.scores.get, self.skip_below
+        skip_below = self.skip_below
         key = xxhash.xxh64_intdigest(word.encode(), seed) if skip_below else 0
 
-        def offer(left: str, right: str, start: int) -> float:
-            found = score(left + right)
-            if found is None:
-                return _NEVER
-            if skip_below:
-                place = start * 0x9E3779B1 + len(left) * 0x85EBCA77 + len(right) * 0xC2B2AE3D
-                if ((place ^ key) * 0x9E3779B97F4A7C15 >> 32) & 0xFFFFFFFF < skip_below:
-                    return _NEVER
-            return found
-
-        parts = (_merge_by_scan if len(parts) <= _SHORT else _merge_by_heap)(parts, offer)
+        def skipped(left: str, right: str, start: int) -> bool:
+            place = start * 0x9E3779B1 + len(left) * 0x85EBCA77 + len(right) * 0xC2B2AE3D
+            return ((place ^ key) * 0x9E3779B97F4A7C15 >> 32) & 0xFFFFFFFF < skip_below
+
+        merge = _merge_by_scan if len(parts) <= _SHORT else _merge_by_heap
+        parts = merge(parts, self.scores.get, skipped if skip_below else None)
         out: list[int] = []
         for part in parts:
             known = self.ids.get(part)
