@@ -24,7 +24,7 @@ URL_RULES = (url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "exa
 
 #: Rows that Python tasks receive at a time; texts are long, and a batch is held
 #: in memory several times over.
-BATCH_ROWS = 2000
+BATCH_ROWS = 500
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
