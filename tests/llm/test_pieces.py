@@ -48,6 +48,28 @@ def test_dropout_varies_by_key_and_decodes_exactly(model):
         assert [encoder.decode(i) for i in ids] == texts
 
 
+def test_every_repeat_of_a_word_draws_its_own_cut(model):
+    encoder = pieces.MergeEncoder(model, 0.1)
+    _, steps = encoder.cut(" understanding")
+    ids = encoder.encode("understanding " * 4000).tolist()
+    starts = [i for i, piece in enumerate(ids) if encoder.content[piece].startswith(b" ")]
+    cuts = [tuple(ids[a:b]) for a, b in zip(starts, starts[1:])]
+    assert len(set(cuts)) > 20
+    whole = tuple(pieces.MergeEncoder(model).encode("understanding").tolist())
+    assert cuts.count(whole) / len(cuts) > 0.9 ** steps - 0.04
+
+
+def test_a_full_cache_changes_no_cut(model):
+    texts = made_up_texts(100)
+    large, small = pieces.MergeEncoder(model, 0.2), pieces.MergeEncoder(model, 0.2, cached_cuts=4)
+    assert [large.encode(t, 7).tolist() for t in texts] == [small.encode(t, 7).tolist() for t in texts]
+
+
+def test_equal_texts_of_different_documents_are_cut_differently(spark, model_file):
+    docs = spark.range(60).selectExpr("id AS doc_id", "'understanding' AS text")
+    assert pieces.encode_documents(docs, model_file, 0.1).select("ids").distinct().count() > 4
+
+
 def test_scan_and_heap_merge_alike(model, monkeypatch):
     texts = made_up_texts(200)
     scan, heap = (pieces.MergeEncoder(model, 0.2) for _ in range(2))

@@ -1,14 +1,16 @@
 """SentencePiece encoding with seeded merge-dropout, and exact decoding.
 
 Pieces are merged as in byte-pair encoding: the agenda offers the pair whose
-union ranks highest in the vocabulary, leftmost first.  With dropout, a keyed
-hash of the word and the place of the merge skips some candidates, so a word
-can be cut in several ways.  The same key always gives the same cut, on any
-executor.  Without dropout the result equals the SentencePiece library's.
+union ranks highest in the vocabulary, leftmost first.  With dropout, each
+candidate is skipped with the same chance, drawn anew at every place in every
+document, so each repeat of a word can be cut in another way.  The same seed,
+document and text always give the same ids, on any executor.  Without dropout
+the result equals the SentencePiece library's.
 
 Merges never cross from a letter to a following space, so texts are encoded
-word by word and the cuts of frequent words are kept in a bounded cache.  The
-key of a text picks one of ``variants`` cuts of every word.
+word by word.  What a word becomes depends only on which steps of its merging
+are skipped; a bounded cache keeps cuts by word and skipped steps, which saves
+time and never limits the draw.
 
 Defined results: a null text gives null ids; an empty one gives none.
 Characters outside the vocabulary, and the space symbol itself, become bytes,
@@ -20,16 +22,15 @@ from __future__ import annotations
 import re
 import string
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import islice, repeat
+from itertools import accumulate, islice, repeat
 from operator import add
 
 import numpy as np
 import pandas as pd
 import sentencepiece
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType, StructField,
@@ -42,29 +43,35 @@ _SYMBOLS = {" ": _SPACE, _SPACE: _FOREIGN}
 #: Score of a pair that isn't merged; characters up to which scanning is faster.
 _NEVER, _SHORT = float("inf"), 48
 
+#: With dropout, longer words hardly ever get the same cut twice and aren't cached.
+_CACHED = 20
+
 
 def _merge_by_scan(parts: list[str], score: Callable[[str, float], float],
-                   skipped: Callable[[str, str, int], bool] | None) -> list[str]:
-    """Merge the best pair again and again, found by scanning all of them."""
-    starts = list(range(len(parts)))
+                   skips: Iterator[int]) -> tuple[list[str], int]:
+    """Merge the best pair again and again, found by scanning all of them, but
+    skip it at the steps ``skips`` (from 1, ascending).  Also gives the number of steps."""
+    step, skip = 0, next(skips, 0)
     scores = list(map(score, map(add, parts, parts[1:]), repeat(_NEVER)))
     while scores and (best := min(scores)) < _NEVER:
         i = scores.index(best)
-        if skipped and skipped(parts[i], parts[i + 1], starts[i]):
-            scores[i] = _NEVER
+        step += 1
+        if step == skip:
+            scores[i], skip = _NEVER, next(skips, 0)
             continue
         parts[i] += parts.pop(i + 1)
-        del scores[i], starts[i + 1]
+        del scores[i]
         if i < len(scores):
             scores[i] = score(parts[i] + parts[i + 1], _NEVER)
         if i:
             scores[i - 1] = score(parts[i - 1] + parts[i], _NEVER)
-    return parts
+    return parts, step
 
 
 def _merge_by_heap(parts: list[str | None], score: Callable[[str, float], float],
-                   skipped: Callable[[str, str, int], bool] | None) -> list[str]:
+                   skips: Iterator[int]) -> tuple[list[str], int]:
     """The same with a heap, whose cost per merge hardly grows with the word."""
+    step, skip = 0, next(skips, 0)
     after = list(range(1, len(parts) + 1))
     before = list(range(-1, len(parts) - 1))
     heap: list[tuple[float, int, int, str]] = []
@@ -80,7 +87,9 @@ def _merge_by_heap(parts: list[str | None], score: Callable[[str, float], float]
         _, left, right, union = heappop(heap)
         if parts[left] is None or parts[right] is None or parts[left] + parts[right] != union:
             continue       # one of the two has been merged meanwhile
-        if skipped and skipped(parts[left], parts[right], left):
+        step += 1
+        if step == skip:
+            skip = next(skips, 0)
             continue
         parts[left], parts[right], after[left] = union, None, after[right]
         if after[left] < len(parts):
@@ -88,30 +97,37 @@ def _merge_by_heap(parts: list[str | None], score: Callable[[str, float], float]
             push(left, after[left])
         if left:
             push(before[left], left)
-    return [p for p in parts if p is not None]
+    return [p for p in parts if p is not None], step
 
 
 class _Cuts(dict):
-    """Cuts by word.  When there are too many, the half met first stays, since
-    frequent words are met early."""
+    """Cuts and their numbers of steps.  The key is a word, or the key of another
+    cut and the next step to skip.  When there are too many, the half met first
+    stays, since frequent words are met early."""
 
-    def __init__(self, encoder: "MergeEncoder", seed: int, most: int):
-        self.encoder, self.seed, self.most = encoder, seed, most
+    def __init__(self, encoder: "MergeEncoder", most: int):
+        self.encoder, self.most = encoder, most
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, key: str | tuple) -> tuple[bytes, float]:
+        if self.encoder.dropout and len(key) > _CACHED:
+            return b"", _NEVER       # not cut before its skips are drawn
         if len(self) >= self.most:
             first = list(islice(self.items(), self.most // 2))
             self.clear()
             self.update(first)
-        self[word] = found = self.encoder.cut(word, self.seed)
+        word, skips = key, []
+        while not isinstance(word, str):
+            word, skip = word
+            skips.append(skip)
+        self[key] = found = self.encoder.cut(word, reversed(skips))
         return found
 
 
 class MergeEncoder:
     """Encoder and decoder for a byte-pair SentencePiece model, given as its file's bytes."""
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 2,
-                 cached_words: int = 400_000):
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0,
+                 cached_cuts: int = 400_000):
         model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(model.get_piece_size())
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
@@ -129,23 +145,15 @@ class MergeEncoder:
         self.words = re.compile(rf" *\w++(?<![{''.join(sorted(tied))}])"
                                 rf"(?=[{re.escape(''.join(sorted(marks)))}])"
                                 rf"| *[^ {lines}]+| +|{lines or ' '}")
-        self.skip_below = int(dropout * 2**32)
-        self.seed, self.variants = seed, variants if dropout else 1
-        self.cuts = [_Cuts(self, seed + v, cached_words // self.variants)
-                     for v in range(self.variants)]
+        self.dropout, self.seed = dropout, seed
+        self.cuts = _Cuts(self, cached_cuts)
 
-    def cut(self, word: str, seed: int) -> bytes:
-        """Ids of one word with the spaces before it, as 32-bit integers."""
+    def cut(self, word: str, skips: Iterable[int] = ()) -> tuple[bytes, int]:
+        """Ids of one word with the spaces before it, as 32-bit integers, and the
+        number of steps that merging took; the steps ``skips`` merge nothing."""
         parts = [_SYMBOLS.get(c, c) for c in word]
-        skip_below = self.skip_below
-        key = xxhash.xxh64_intdigest(word.encode(), seed) if skip_below else 0
-
-        def skipped(left: str, right: str, start: int) -> bool:
-            place = start * 0x9E3779B1 + len(left) * 0x85EBCA77 + len(right) * 0xC2B2AE3D
-            return ((place ^ key) * 0x9E3779B97F4A7C15 >> 32) & 0xFFFFFFFF < skip_below
-
         merge = _merge_by_scan if len(parts) <= _SHORT else _merge_by_heap
-        parts = merge(parts, self.scores.get, skipped if skip_below else None)
+        parts, steps = merge(parts, self.scores.get, iter(skips))
         out: list[int] = []
         for part in parts:
             known = self.ids.get(part)
@@ -153,14 +161,35 @@ class MergeEncoder:
                 out.append(known)
             else:
                 out += [self.bytes[b] for b in (_SPACE if part == _FOREIGN else part).encode()]
-        return array("i", out).tobytes()
+        return array("i", out).tobytes(), steps
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of ``text``, with a space put before it."""
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        """Ids of ``text``, with a space put before it; ``key`` is the document's
+        own, and other keys draw other skips."""
         if not text:
             return np.zeros(0, np.int32)
-        cuts = self.cuts[xxhash.xxh32_intdigest(text.encode(), self.seed) % self.variants]
-        return np.frombuffer(b"".join(map(cuts.__getitem__, self.words.findall(" " + text))), np.int32)
+        keys = self.words.findall(" " + text)
+        cuts = list(map(self.cuts.__getitem__, keys))
+        if self.dropout:
+            self._drop(keys, cuts, np.random.default_rng((self.seed, key % 2**64)))
+        return np.frombuffer(b"".join([ids for ids, _ in cuts]), np.int32)
+
+    def _drop(self, keys: list, cuts: list[tuple[bytes, float]], draw: np.random.Generator) -> None:
+        """Replace the cuts in which a step is skipped.  The distance to the next
+        skipped step is geometric, so most words need one draw."""
+        places, skips = np.arange(len(keys)), draw.geometric(self.dropout, len(keys))
+        steps = np.array([n for _, n in cuts])
+        while (due := skips <= steps).any():
+            places, skips = places[due], skips[due]
+            for i, skip in zip(places.tolist(), skips.tolist()):
+                if len(keys[i]) > _CACHED:
+                    further = iter(lambda: int(draw.geometric(self.dropout)), 0)
+                    cuts[i] = self.cut(keys[i], accumulate(further, initial=skip))[0], 0
+                else:
+                    keys[i] = keys[i], skip
+                    cuts[i] = self.cuts[keys[i]]
+            steps = np.array([cuts[i][1] for i in places.tolist()])
+            skips = skips + draw.geometric(self.dropout, len(skips))
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that :meth:`encode` was given."""
@@ -168,25 +197,29 @@ class MergeEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(model: bytes, dropout: float, seed: int, variants: int) -> MergeEncoder:
-    return MergeEncoder(model, dropout, seed, variants)
+def _encoder(model: bytes, dropout: float, seed: int) -> MergeEncoder:
+    return MergeEncoder(model, dropout, seed)
 
 
 def encoded(model: bytes, text: str = "text", dropout: float = 0.1, seed: int = 0,
-            variants: int = 2) -> Column:
+            document: str | None = None) -> Column:
     """A struct column: ``ids``, and ``exact``, whether they were decoded again
-    to the same text (null for a null text)."""
+    to the same text (null for a null text).
+
+    Dropout draws anew for each text and, if given, each value of the column
+    ``document``.
+    """
 
     @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())),
                               StructField("exact", BooleanType())]))
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        encoder = _encoder(model, dropout, seed, variants)
-        ids = [None if t is None else encoder.encode(t) for t in texts]
+    def encode(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(model, dropout, seed)
+        ids = [None if t is None else encoder.encode(t, k) for t, k in zip(texts, keys.tolist())]
         exact = [None if i is None else encoder.decode(i) == t for i, t in zip(ids, texts)]
         return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
                              "exact": pd.Series(exact, dtype=object)})
 
-    return encode(text)
+    return encode(text, F.xxhash64(text, *[document] * (document is not None)))
 
 
 def decoded(model: bytes, ids: str = "ids") -> Column:
@@ -194,19 +227,19 @@ def decoded(model: bytes, ids: str = "ids") -> Column:
 
     @F.pandas_udf(StringType())
     def decode(rows: pd.Series) -> pd.Series:
-        encoder = _encoder(model, 0.0, 0, 1)
+        encoder = _encoder(model, 0.0, 0)
         return pd.Series([None if r is None else encoder.decode(r) for r in rows], dtype=object)
 
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
-                     variants: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1,
+                     seed: int = 0) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``exact`` and ``ids`` of every document.
 
     The model file is read once, here, and sent to the tasks.
     """
     with open(model_file, "rb") as file:
-        pieces = encoded(file.read(), "text", dropout, seed, variants)
+        pieces = encoded(file.read(), "text", dropout, seed, "doc_id")
     return (docs.select("doc_id", pieces.alias("p"))
             .select("doc_id", F.size("p.ids").alias("n_pieces"), "p.exact", "p.ids"))
