@@ -1,5 +1,6 @@
 """Toxicity: likelihoods that sum to one, held-out accuracy, odd rows."""
 
+import pickle
 import random
 
 import numpy as np
@@ -45,6 +46,14 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert [r.predicted for r in out[-4:]] == [0, 0, 0, 1]
 
 
+def test_every_labelled_text_outside_the_curve_is_counted(spark):
+    words = ["".join("abcdefghij"[int(digit)] for digit in f"{i:04}") for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    toxic, ordinary = pickle.loads(tox.fit(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"), 40).counts)
+    assert sum(" " + word in toxic for word in words[1::2]) > 160
+    assert sum(" " + word in ordinary for word in words[::2]) > 160
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

@@ -142,19 +142,19 @@ def fit_curve(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[f
     return float(w[0]), float(w[1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 200_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_fitted: int = 50_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
-    About ``max_labelled`` labels at most are used, chosen by a hash of their
-    ``doc_id``; this bounds what is sent to every task and the counts that the
-    driver receives.  A quarter of them only fits the curve.
+    A quarter of them, about ``max_fitted`` at most, only fits the curve; a hash
+    of their ``doc_id`` chooses them.  The n-grams of all others are counted,
+    also those seen once.  The driver and every task hold one entry per distinct
+    n-gram, however many documents there are.
     """
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, max_labelled / max(1, marks.count()))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    train = (docs.select("doc_id", "text").join(F.broadcast(marks.where(draw < share)), "doc_id")
-             .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(4))))
-    words = (train.where("fold > 0")
+    share = min(0.25, max_fitted / max(1, marks.count()))
+    fits_curve = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share
+    texts = docs.select("doc_id", "text")
+    words = (texts.join(marks.where(~fits_curve), "doc_id")
              .select("toxic", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
              .where("word != ''").groupBy("toxic", "word").agg(F.count(F.lit(1)).alias("n")))
     padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
@@ -163,7 +163,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 200_000) -> Toxi
                  lambda i: F.substring(padded, i, F.lit(ORDER)))).alias("gram"))
              .groupBy("gram").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"),
                                   F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary"))
-             .where("toxic + ordinary > 1").toPandas())
+             .toPandas())
     counts = pickle.dumps([dict(zip(part["gram"], part[c].tolist())) for c in ("toxic", "ordinary")
                            for part in [grams[grams[c] > 0]]])
 
@@ -171,7 +171,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 200_000) -> Toxi
     def difference(texts: pd.Series) -> pd.Series:
         return pd.Series([_models(counts).difference(t) for t in texts], dtype=float)
 
-    seen = (train.where("fold = 0").select("toxic", F.round(difference("text"), 2).alias("x"))
+    seen = (texts.join(F.broadcast(marks.where(fits_curve)), "doc_id")
+            .select("toxic", F.round(difference("text"), 2).alias("x"))
             .groupBy("x").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).toPandas())
     x, toxic, n = (seen[c].to_numpy(float) for c in ("x", "toxic", "n"))
     return ToxicityModel(counts, *fit_curve(x, toxic, n - toxic))
