@@ -1,7 +1,7 @@
 """Each operator applied to a folder of tables, as ``f(spark, folder)``.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as
-Parquet.  Operators that need a tokenizer find its file in the folder named by
+The folder holds ``documents``, ``pages``, ``benchmark``, ``labels`` and
+``embeddings`` as Parquet.  Operators that need a tokenizer find its file in the folder named by
 the environment variable ``TOKENIZER_DIR``.
 """
 
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (decontamination, language_id, pieces, quality_rules, sharding, simhash,
-                          toxicity, url_filter, warc)
+from tillroll.llm import (decontamination, embedding_links, filter_audit, language_id, lexical_search,
+                          pieces, quality_rules, sharding, simhash, toxicity, url_filter, warc)
 from tillroll.session import scratch_path
 
 #: URLs that are allowed or blocked whatever the models say.
@@ -103,3 +103,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, a tenth of the merges skipped."""
     return pieces.encode_documents(table(spark, folder, "documents"), piece_model(), dropout=0.1)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of links and component of every embedding, at a cosine of 0.9."""
+    return embedding_links.link_vectors(table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"),
+                                         "item_id", 10)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in all 120 orders."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
