@@ -42,11 +42,15 @@ PAIRS = {
     "segment_revenue": sql.SEGMENT_REVENUE_SQL, "rfm_score_counts": sql.RFM_SCORE_COUNTS_SQL,
     "customer_first_purchase": sql.CUSTOMER_FIRST_PURCHASE_SQL,
     "cohort_retention": sql.COHORT_RETENTION_SQL, "ordered_tables": sql.ORDERED_TABLES_SQL,
+    "dashboard_request": sql.DASHBOARD_REQUEST_SQL, "bought_together": sql.BOUGHT_TOGETHER_SQL,
+    "repair_relanded_batches": sql.REPAIR_RELANDED_BATCHES_SQL,
+    "segment_migration": sql.SEGMENT_MIGRATION_SQL,
     "live_count": sql.LIVE_COUNT_SQL, "latest_live_lines": sql.LATEST_LIVE_LINES_SQL,
 }
 ODD = ["typed_lines", "clean_transactions", "customer_transactions", "reject_report",
        "quarantine_bad_lines", "build_daily_revenue", "rfm_segments", "revenue_kpis",
-       "latest_live_lines", "country_list", "ingest_audit"]
+       "latest_live_lines", "country_list", "ingest_audit", "dashboard_request", "bought_together",
+       "repair_relanded_batches", "segment_migration"]
 TABLES = ("sheet_2009_2010", "sheet_2010_2011", "live_lines")
 
 

@@ -251,6 +251,13 @@ def segment_counts(rfm: DataFrame) -> DataFrame:
     return rfm.groupBy("Segment").agg(F.count(F.lit(1)).alias("Customers"))
 
 
+def segment_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Customers of both RFM tables whose segments differ."""
+    return (old.select("CustomerID", F.col("Segment").alias("old_segment"))
+            .join(new.select("CustomerID", F.col("Segment").alias("new_segment")), "CustomerID")
+            .where("old_segment != new_segment"))
+
+
 def segment_revenue(rfm: DataFrame) -> DataFrame:
     """Customers, Monetary and share of all Monetary per segment."""
     total = rfm.agg(F.sum("Monetary")).scalar()

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, customers, revenue, rfm
+from tillroll.operators import baskets, cleaning, customers, revenue, rfm
 from tillroll.operators.live import latest_live_lines as _latest
 from tillroll.operators.live import live_count as _live_count
 from tillroll.operators.ranking import exact_positions
 from tillroll.operators.sampling import bootstrap_sample as _bootstrap
-from tillroll.plans import jobs
+from tillroll.plans import jobs, upkeep
 from tillroll.session import scratch_path
 from tillroll.sources import RetailSource, live_as_raw as _live_as_raw
 from tillroll.schemas import DAILY_SCHEMA, RFM_COLUMNS, RFM_SCHEMA
@@ -320,8 +320,37 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.dashboard_rows(panels)
 
 
+def dashboard_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Germany since June 2011, answered from stored tables: every panel's figures."""
+    src, out = _src(source_dir), scratch_path(spark, "dashboard")
+    jobs.refresh_tables(spark, src, out)
+    jobs.write_daily_by_country(spark, jobs.read_clean(spark, out), out)
+    return jobs.dashboard_figures(spark, out, read_live(spark, src.live),
+                                  jobs.DashboardRequest("2011-06-01", country="Germany"))
+
+
+def repair_relanded_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue with each live line counted once, and what was overstated."""
+    src, out = _src(source_dir), scratch_path(spark, "repair")
+    jobs.convert(spark, src, out)
+    return upkeep.repair_relanded(spark, src, out, f"{out}/repaired")
+
+
 # ------------------------------------------------- customers and products
 
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that share at least 1% of all workbook invoices."""
+    return baskets.bought_together(jobs.clean_lines(spark, _src(source_dir).without_live()))
+
+
+def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who changed segment when the second sheet joined the workbook."""
+    src, out = _src(source_dir), scratch_path(spark, "migration")
+    upkeep.snapshot_segments(spark, RetailSource(src.sheets[:1], None), out, "first-sheet")
+    upkeep.snapshot_segments(spark, src, out, "both-sheets")
+    return upkeep.compare_snapshots(spark, out, "first-sheet", "both-sheets")
+
+
 def customer_first_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and latest purchase of every identified customer."""
     return customers.first_purchases(jobs.customer_lines(spark, _src(source_dir)))

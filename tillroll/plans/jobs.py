@@ -7,7 +7,7 @@ jobs never pick a location themselves.
 
 Output layout under ``out_dir``::
 
-    transactions_clean/   valid sale lines, partitioned by source:
+    transactions_clean/   valid sale lines, partitioned by source and load:
         source=sheet/     ... from the workbook
         source=live/      ... from the live feed
     daily_revenue/        (d, revenue), one row per day with sales
@@ -15,29 +15,32 @@ Output layout under ``out_dir``::
 
 Partitioning the clean table by source lets the RFM job, which must never see
 live rows, read the typed workbook lines back with partition pruning instead
-of parsing the raw text a second time.
+of parsing the raw text a second time.  A full build is load 0;
+:mod:`tillroll.plans.upkeep` adds later loads.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, revenue, rfm
 from tillroll.operators.live import latest_live_lines, live_count, stand_in_batch
 from tillroll.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, DAILY_SCHEMA, RFM_SCHEMA,
                               TYPED_SCHEMA)
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 #: Revenue per (day, country).
 DAILY_COUNTRY_SCHEMA = StructType([DAILY_SCHEMA["d"], CLEAN_SCHEMA["Country"],
                                    DAILY_SCHEMA["revenue"]])
 
-#: transactions_clean as stored: the clean columns plus the source partition.
-CLEAN_SOURCE_SCHEMA = StructType(CLEAN_SCHEMA.fields + [TYPED_SCHEMA["source"]])
+#: transactions_clean as stored: the clean columns plus its partitions.
+CLEAN_SOURCE_SCHEMA = StructType(CLEAN_SCHEMA.fields + [TYPED_SCHEMA["source"],
+                                                        StructField("load", IntegerType())])
 from tillroll.sources import (RetailSource, append_rows, read_live, read_table,
                               union_sheets, write_table)
 
@@ -98,10 +101,10 @@ def read_clean(spark: SparkSession, out_dir: str, source: str | None = None) ->
 
 
 def write_clean(spark: SparkSession, src: RetailSource, out_dir: str) -> DataFrame:
-    """Write transactions_clean (partitioned by source) and return it read back."""
+    """Write transactions_clean (see the module notes) and return it read back."""
     typed = cleaning.typed_lines(sheets_of(spark, src), live_of(spark, src))
-    lines = cleaning.clean_typed(typed).select(*CLEAN_COLUMNS, "source")
-    write_table(lines, table_path(out_dir, CLEAN_TABLE), ["source"])
+    lines = cleaning.clean_typed(typed).select(*CLEAN_COLUMNS, "source", F.lit(0).alias("load"))
+    write_table(lines, table_path(out_dir, CLEAN_TABLE), ["source", "load"])
     return read_clean(spark, out_dir)
 
 
@@ -163,18 +166,16 @@ def refresh_tables(spark: SparkSession, src: RetailSource, out_dir: str) -> Data
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
-def write_clean_by_month(spark: SparkSession, src: RetailSource, path: str,
-                         files_per_month: int = 4) -> DataFrame:
+def write_clean_by_month(spark: SparkSession, src: RetailSource, path: str) -> DataFrame:
     """transactions_clean partitioned by invoice month ('YYYY-MM'), read back.
 
     Readers filtering on a date range with
     :func:`tillroll.operators.revenue.lines_in_range` skip whole months.
     """
-    lines = revenue.add_month(clean_lines(spark, src))
-    # rows meet by month, spread over a few tasks each, so that a month has a
-    # few files however many tasks read the input
-    salt = F.pmod(F.xxhash64("InvoiceNo", "StockCode"), F.lit(files_per_month))
-    write_table(lines.repartition("month", salt), path, ["month"])
+    # rows meet by month; adaptive execution splits large months over more tasks
+    # and joins small ones, so that files have a common size whatever the input's
+    lines = revenue.add_month(clean_lines(spark, src)).hint("rebalance", "month")
+    write_table(lines, path, ["month"])
     return read_table(spark, path, StructType(
         CLEAN_SCHEMA.fields + [StructField("month", StringType())]))
 
@@ -255,6 +256,44 @@ def dashboard_panels(by_day_country: DataFrame, daily: DataFrame, segments: Data
     }
 
 
+def _figures(panel: str, df: DataFrame, order: list, value: Column, label: Column | None = None,
+             average: Column | None = None) -> DataFrame:
+    """The rows of a panel (never more than one per day) in their order."""
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    return df.select(
+        F.lit(panel).alias("panel"), F.row_number().over(Window.orderBy(*order)).alias("position"),
+        (text if label is None else label.cast("string")).alias("label"), value.cast("double").alias("value"),
+        (number if average is None else average.cast("double")).alias("average"))
+
+
+def dashboard_figures(spark: SparkSession, out_dir: str, live: DataFrame, req: DashboardRequest) -> DataFrame:
+    """Every figure of one dashboard request as ``panel``, ``position``, ``label``,
+    ``value`` and ``average`` (trends only).
+
+    It is answered from what :func:`refresh_tables` and
+    :func:`write_daily_by_country` have stored, and from the live table; nothing
+    is rebuilt and no stored line is read.
+    """
+    daily = read_table(spark, table_path(out_dir, DAILY_TABLE), DAILY_SCHEMA)
+    panels = dashboard_panels(
+        read_table(spark, table_path(out_dir, DAILY_COUNTRY_TABLE), DAILY_COUNTRY_SCHEMA), daily,
+        read_table(spark, table_path(out_dir, RFM_TABLE), RFM_SCHEMA), live, req)
+    peak = revenue.peak_day(revenue.recent_view(daily, req.start, req.end, req.recent_days))
+    by, kpis, one = F.col, panels["kpis"], [F.lit(1)]
+    trends = [_figures(name, panels[name], ["d"], by("revenue"), by("d"), by("7d_avg"))
+              for name in ("historical_trend", "live_trend")]
+    return reduce(DataFrame.unionByName, trends + [
+        _figures("total_revenue", kpis, one, by("total_revenue")),
+        _figures("avg_daily_revenue", kpis, one, by("avg_daily_revenue")),
+        _figures("peak_day", peak, one, by("revenue"), by("peak_day")),
+        _figures("countries", panels["top_countries"], ["rank"], by("revenue"), by("Country")),
+        _figures("segment_counts", panels["segment_counts"], [by("Customers").desc(), "Segment"],
+                 by("Customers"), by("Segment")),
+        _figures("top_customers", panels["top_customers"], ["rank"], by("Monetary"), by("CustomerID")),
+        _figures("live_count", panels["live_count"], one, by("live_lines")),
+        _figures("latest_live_lines", panels["latest_live_lines"], ["rank"], by("price"), by("invoice"))])
+
+
 def dashboard_rows(panels: dict[str, DataFrame]) -> DataFrame:
     """All panels as one table: ``panel`` and each row as JSON text."""
     frames = [df.select(F.lit(name).alias("panel"),

@@ -339,3 +339,53 @@ UNION ALL
 SELECT 'rfm_segments', ROW_NUMBER() OVER (ORDER BY Monetary DESC, CustomerID), CustomerID, Monetary
 FROM rfm
 """
+
+BOUGHT_TOGETHER_SQL = _WITH + """,
+b AS (SELECT DISTINCT InvoiceNo, StockCode FROM clean WHERE source = 'sheet'),
+n AS (SELECT COUNT(DISTINCT InvoiceNo) AS n FROM b),
+c AS (SELECT StockCode, COUNT(*) AS k FROM b GROUP BY 1),
+p AS (SELECT x.StockCode AS item, y.StockCode AS other_item, COUNT(*) AS baskets
+      FROM b x JOIN b y ON x.InvoiceNo = y.InvoiceNo AND x.StockCode <> y.StockCode GROUP BY 1, 2)
+SELECT item, other_item, baskets, baskets / i.k AS confidence, (baskets / i.k) / (o.k / n) AS lift
+FROM p JOIN c i ON item = i.StockCode JOIN c o ON other_item = o.StockCode, n
+WHERE 100 * baskets >= n
+"""
+
+REPAIR_RELANDED_BATCHES_SQL = _WITH.replace("FROM live_lines", "FROM (SELECT DISTINCT * FROM live_lines)") + f""",
+stored AS (SELECT CAST(InvoiceDate AS DATE) AS d, SUM(Quantity * UnitPrice) AS total
+           FROM ({_TYPED_SHEETS} UNION ALL {_TYPED_LIVE}) WHERE {_VALID} GROUP BY 1)
+SELECT d, revenue, total - revenue AS overstated FROM stored JOIN daily USING (d)
+"""
+
+SEGMENT_MIGRATION_SQL = f"""
+SELECT CustomerID, o.Segment AS old_segment, n.Segment AS new_segment
+FROM ({_WITH.replace(" UNION ALL SELECT * FROM sheet_2010_2011", "")} SELECT * FROM rfm) o
+JOIN ({_WITH} SELECT * FROM rfm) n USING (CustomerID) WHERE o.Segment <> n.Segment
+"""
+
+DASHBOARD_REQUEST_SQL = _WITH + f""",
+view AS (SELECT * FROM daily WHERE d >= DATE '2011-06-01' AND d >= (SELECT MAX(d) FROM daily) - 90),
+german AS (SELECT SUM(line_total) AS revenue FROM clean
+           WHERE Country = 'Germany' AND InvoiceDate >= TIMESTAMP '2011-06-01'),
+past AS ({_trend("(SELECT * FROM daily WHERE d < DATE '2012-01-01')", 7)}),
+recent AS ({_trend("(SELECT * FROM daily WHERE d >= (SELECT MAX(d) FROM daily) - 14)", 1)})
+SELECT 'total_revenue' AS panel, 1 AS position, NULL AS label,
+       CAST(COALESCE(revenue, 0) AS DOUBLE) AS value, CAST(NULL AS DOUBLE) AS average FROM german
+UNION ALL SELECT 'countries', 1, 'Germany', revenue, NULL FROM german WHERE revenue IS NOT NULL
+UNION ALL SELECT 'avg_daily_revenue', 1, NULL, COALESCE(CAST(SUM(revenue) AS DOUBLE) / COUNT(*), 0), NULL FROM view
+UNION ALL SELECT 'peak_day', 1, strftime(arg_min(d, (-revenue, d)), '%Y-%m-%d'), MAX(revenue), NULL FROM view
+UNION ALL SELECT 'historical_trend', ROW_NUMBER() OVER (ORDER BY d), strftime(d, '%Y-%m-%d'), revenue, "7d_avg" FROM past
+UNION ALL SELECT 'live_trend', ROW_NUMBER() OVER (ORDER BY d), strftime(d, '%Y-%m-%d'), revenue, "7d_avg" FROM recent
+UNION ALL SELECT 'segment_counts', ROW_NUMBER() OVER (ORDER BY n DESC, Segment), Segment, n, NULL
+          FROM (SELECT Segment, COUNT(*) AS n FROM rfm GROUP BY 1)
+UNION ALL SELECT 'top_customers', rank, CustomerID, Monetary, NULL
+          FROM (SELECT *, ROW_NUMBER() OVER (ORDER BY Monetary DESC, CustomerID) AS rank FROM rfm) WHERE rank <= 20
+UNION ALL SELECT 'live_count', 1, NULL, COUNT(*), NULL FROM live_lines
+UNION ALL SELECT 'latest_live_lines', rank, invoice, price, NULL FROM ({LATEST_LIVE_LINES_SQL})
+"""
+
+INCREMENTAL_REFRESH_SQL = _WITH + f"""
+SELECT d, revenue, COALESCE(added, 0) AS added FROM daily LEFT JOIN (
+    SELECT CAST(InvoiceDate AS DATE) AS d, SUM(Quantity * UnitPrice) AS added
+    FROM ({_TYPED_LIVE} WHERE landed_at >= TIMESTAMP '2026-12-01') WHERE {_VALID} GROUP BY 1) USING (d)
+"""
