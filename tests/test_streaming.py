@@ -4,12 +4,13 @@ The live rows here are invented for the test; each list is one landed batch.
 """
 
 import datetime as dt
+import threading
 
 from tests.conftest import live_frame, sheet_frame, ts
 from tillroll import streaming
 from tillroll.operators import cleaning, revenue
 from tillroll.operators.live import latest_live_lines
-from tillroll.schemas import CLEAN_SCHEMA, DAILY_SCHEMA
+from tillroll.schemas import CLEAN_SCHEMA, COUNTRY_REVENUE_SCHEMA, DAILY_SCHEMA, LIVE_COUNT_SCHEMA
 from tillroll.sources import read_table, write_table
 
 SHEETS = [("1", "A", "MUG", "2", "2026-11-01 10:00:00", "2.5", "7", "UK"),
@@ -60,7 +61,7 @@ def test_daily_stream_equals_batch_after_restart(spark, tmp_path):
     run(streaming.start_daily_revenue(spark, landing, base, out, ckpt))
     land(spark, BATCH_2, landing)
     run(streaming.start_daily_revenue(spark, landing, base, out, ckpt))
-    got = read_table(spark, out, DAILY_SCHEMA)
+    got = streaming.latest_version(spark, out, DAILY_SCHEMA)
     assert sorted(got.collect()) == sorted(batch_daily(spark).collect())
     assert {r.d for r in got.collect()} >= {dt.date(2026, 9, 1)}
 
@@ -89,7 +90,7 @@ def test_counts_latest_lines_and_countries(spark, tmp_path):
     land(spark, BATCH_2, landing)
     run(streaming.start_live_count(spark, landing, str(tmp_path / "count"),
                                    str(tmp_path / "c1")))
-    assert spark.read.parquet(str(tmp_path / "count")).first()[0] == 4
+    assert streaming.latest_version(spark, str(tmp_path / "count"), LIVE_COUNT_SCHEMA).first()[0] == 4
     run(streaming.start_latest_lines(spark, landing, str(tmp_path / "latest"),
                                      str(tmp_path / "c2"), k=3, max_files_per_trigger=1))
     live = live_frame(spark, BATCH_1 + BATCH_2)
@@ -104,7 +105,7 @@ def test_counts_latest_lines_and_countries(spark, tmp_path):
                                         str(tmp_path / "c3")))
     want = revenue.revenue_by_country(cleaning.clean_transactions(
         sheet_frame(spark, SHEETS), live))
-    assert sorted(spark.read.parquet(str(tmp_path / "country")).collect()) == \
+    assert sorted(streaming.latest_version(spark, str(tmp_path / "country"), COUNTRY_REVENUE_SCHEMA).collect()) == \
         sorted(want.collect())
 
 
@@ -138,3 +139,40 @@ def test_new_checkpoint_adds_to_the_table(spark, tmp_path):
         run(streaming.start_daily_upsert(spark, str(tmp_path / "later"), table, str(tmp_path / "two")))
         got = streaming.latest_version(spark, table, DAILY_SCHEMA)
         assert sorted(got.collect()) == sorted(batch_daily(spark).collect())
+
+
+def test_readers_find_a_complete_version_while_one_is_published(spark, tmp_path):
+    table, seen, errors = str(tmp_path / "counts"), [], []
+    streaming.publish_version(spark.range(400).selectExpr("0L AS live_lines").repartition(4), table, 0)
+
+    def read():
+        try:
+            while not seen or seen[-1][1] < 12:
+                rows = streaming.latest_version(spark, table, LIVE_COUNT_SCHEMA).collect()
+                seen.append((len(rows), rows[0][0], len(set(rows))))
+        except Exception as error:      # the thread would swallow it
+            errors.append(error)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for version in range(1, 13):
+        streaming.publish_version(spark.range(400).selectExpr(f"{version}L AS live_lines").repartition(4),
+                                  table, version)
+    reader.join(120)
+    assert not errors and {(n, kinds) for n, _, kinds in seen} == {(400, 1)}
+    assert [v for _, v, _ in seen] == sorted(v for _, v, _ in seen)
+
+
+def test_relanded_lines_are_added_once_across_a_restart(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    nan = float("nan")
+    odd = [("LIVE-3", "A", None, 1.0, ts("2026-07-01 08:00:00"), 2.0, None, None, ts("2026-11-02 12:00:00")),
+           ("LIVE-4", "A", None, nan, ts("2026-07-01 08:00:00"), 2.0, None, None, ts("2026-11-02 12:00:00"))]
+    alike = [("LIVE-1", *BATCH_1[0][1:8], ts("2026-11-03 12:00:00"))]         # another sale, landed later
+    for landed in (BATCH_1 + odd, BATCH_1[:1] + odd, BATCH_2 + alike + BATCH_2):
+        land(spark, landed, landing)
+        run(streaming.start_deduplicated_live(spark, landing, out, ckpt, max_files_per_trigger=1))
+    got = read_table(spark, out, CLEAN_SCHEMA)
+    want = cleaning.clean_typed(cleaning.typed_live_lines(
+        live_frame(spark, BATCH_1 + odd + BATCH_2 + alike))).select(*CLEAN_SCHEMA.fieldNames())
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str) and got.count() == 4

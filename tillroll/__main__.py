@@ -1,6 +1,7 @@
 """Command line for the scheduled jobs.
 
     python -m tillroll refresh  --source DIR --out DIR [--dashboard-tables]
+    python -m tillroll load     --source DIR --out DIR [--rebuild]
     python -m tillroll convert  --source DIR --out DIR [--no-live]
     python -m tillroll rfm      --source DIR --out DIR [--approximate]
     python -m tillroll append   --source DIR --live PATH --day YYYY-MM-DD --seed N
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import argparse
 
-from tillroll.plans import jobs
+from tillroll.plans import jobs, upkeep
 from tillroll.session import build_session
 from tillroll.sources import RetailSource
 
@@ -33,6 +34,10 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--approximate", action="store_true")
         p.add_argument("--dashboard-tables", action="store_true",
                        help="also write revenue per (day, country) for dashboards")
+    p = sub.add_parser("load", help="add newly landed live files to the stored tables")
+    p.add_argument("--source", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--rebuild", action="store_true", help="build all tables anew first")
     p = sub.add_parser("append")
     p.add_argument("--source", required=True)
     p.add_argument("--live", required=True)
@@ -56,6 +61,11 @@ def main(argv: list[str] | None = None) -> None:
         jobs.refresh_tables(spark, src, args.out).show()
         if args.dashboard_tables:
             jobs.write_daily_by_country(spark, jobs.read_clean(spark, args.out), args.out)
+    elif args.command == "load":
+        if args.rebuild:
+            upkeep.rebuild(spark, src, args.out)
+        else:
+            upkeep.load_new_lines(spark, src, args.out)
     elif args.command == "convert":
         jobs.convert(spark, src, args.out).agg({"d": "count"}).show()
     elif args.command == "rfm":

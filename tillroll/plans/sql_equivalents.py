@@ -357,6 +357,9 @@ stored AS (SELECT CAST(InvoiceDate AS DATE) AS d, SUM(Quantity * UnitPrice) AS t
 SELECT d, revenue, total - revenue AS overstated FROM stored JOIN daily USING (d)
 """
 
+DEDUPLICATED_LIVE_SQL = _WITH.replace(
+    "FROM live_lines", "FROM (SELECT DISTINCT * FROM live_lines)") + f"SELECT {_CLEAN_OUT} FROM clean WHERE source = 'live'"
+
 SEGMENT_MIGRATION_SQL = f"""
 SELECT CustomerID, o.Segment AS old_segment, n.Segment AS new_segment
 FROM ({_WITH.replace(" UNION ALL SELECT * FROM sheet_2010_2011", "")} SELECT * FROM rfm) o

@@ -59,6 +59,11 @@ CLEAN_SCHEMA = _struct(*[(f.name, f.dataType) for f in TYPED_SCHEMA.fields
 #: daily_revenue: one row per calendar day with sales.
 DAILY_SCHEMA = _struct(("d", DateType()), ("revenue", REVENUE_TYPE))
 
+#: Results that streaming jobs keep current, next to daily_revenue.
+COUNTRY_REVENUE_SCHEMA = _struct(("Country", StringType()), ("revenue", REVENUE_TYPE))
+TREND_SCHEMA = _struct(("d", DateType()), ("revenue", REVENUE_TYPE), ("7d_avg", DoubleType()))
+LIVE_COUNT_SCHEMA = _struct(("live_lines", LongType()))
+
 #: rfm_segments: one row per identified customer.
 RFM_COLUMNS = ["CustomerID", "Recency", "Frequency", "Monetary", "R_score",
                "F_score", "M_score", "RFM_score", "Segment"]

@@ -22,19 +22,19 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table with an explicit schema."""
-    return spark.read.schema(schema).parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """Read a Parquet table with an explicit schema (and reader options)."""
+    return spark.read.options(**options).schema(schema).parquet(path)
 
 
-def read_optional(spark: SparkSession, path: str | None,
-                  schema: StructType) -> DataFrame:
+def read_optional(spark: SparkSession, path: str | None, schema: StructType,
+                  **options: str) -> DataFrame:
     """Like :func:`read_table`, but a path that does not exist reads as an
     empty table instead of raising.  Any other error is raised."""
     if path is None:
         return empty_frame(spark, schema)
     try:
-        return read_table(spark, path, schema)
+        return read_table(spark, path, schema, **options)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return empty_frame(spark, schema)

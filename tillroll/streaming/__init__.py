@@ -5,14 +5,15 @@ checkpointed streaming query over that folder, so it can be stopped and
 restarted without losing or double-counting a row:
 
 * :func:`start_clean_live` appends clean live lines through the exactly-once
-  file sink;
+  file sink, and :func:`start_deduplicated_live` does so without the lines of
+  batches that land again;
 * :func:`start_daily_revenue`, :func:`start_country_revenue`,
   :func:`start_live_count` and :func:`start_live_trend` keep a small keyed
   aggregate (one row per day, per country, or one row) in the query's state
   store, in complete mode and without a watermark, so a row dated weeks
   before it landed still counts; after each micro-batch the full state is
-  merged with the workbook's totals and the result table is rewritten,
-  which makes a replayed batch harmless;
+  merged with the workbook's totals and published as a new version, which
+  makes a replayed batch harmless;
 * :func:`start_latest_lines` and :func:`start_daily_upsert` fold each
   micro-batch into the previous version of their table and publish a new
   version named by the batch id (see :mod:`tillroll.streaming.versions`).
@@ -20,11 +21,11 @@ restarted without losing or double-counting a row:
 
 from tillroll.streaming.jobs import (live_stream, start_clean_live,
                                      start_country_revenue, start_daily_revenue,
-                                     start_daily_upsert, start_latest_lines,
+                                     start_daily_upsert, start_deduplicated_live, start_latest_lines,
                                      start_live_count, start_live_trend)
 from tillroll.streaming.versions import latest_version, publish_version
 
 __all__ = ["live_stream", "start_clean_live", "start_country_revenue",
-           "start_daily_revenue", "start_daily_upsert", "start_latest_lines",
+           "start_daily_revenue", "start_daily_upsert", "start_deduplicated_live", "start_latest_lines",
            "start_live_count", "start_live_trend", "latest_version",
            "publish_version"]

@@ -1,16 +1,20 @@
-"""Streaming queries over a landing folder of live-feed Parquet files."""
+"""Streaming queries over a landing folder of live-feed Parquet files.
+
+Results that are kept current (all but the clean lines) are versioned tables; read
+them with :func:`tillroll.streaming.latest_version`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from tillroll.operators import cleaning, revenue
 from tillroll.operators.live import LATEST_COLUMNS, latest_order
 from tillroll.schemas import CLEAN_COLUMNS, DAILY_SCHEMA, LIVE_SCHEMA, REVENUE_TYPE
-from tillroll.sources import read_table, write_table
+from tillroll.sources import read_table
 from tillroll.streaming.versions import first_version, latest_version, publish_version
 
 
@@ -51,11 +55,44 @@ def start_clean_live(spark: SparkSession, landing: str, out: str, checkpoint: st
     return _trigger(writer, available_now, interval).start(out)
 
 
-def _publish_complete(state: DataFrame, checkpoint: str, publish,
-                      available_now: bool, interval: str | None) -> StreamingQuery:
-    writer = (state.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _id: publish(batch)))
+def each_landed_once(stream: DataFrame, delay: str = "30 days") -> DataFrame:
+    """The live stream without lines that had landed before, all columns and
+    the landing time included.
+
+    Keys are remembered until ``landed_at`` is ``delay`` behind the newest batch.
+    That bounds the state; rows that land even later than that are dropped.
+    """
+    key = F.col("landed_at").cast("timestamp")           # watermarks need an instant
+    doubles = {f.name: F.when(F.col(f.name) == 0, 0.0).otherwise(F.col(f.name))     # -0.0 equals 0.0
+               for f in stream.schema if f.dataType == DoubleType()}
+    return (stream.withColumns(doubles).withColumn("_landed", key).withWatermark("_landed", delay)
+            .dropDuplicates().drop("_landed"))
+
+
+def start_deduplicated_live(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                            delay: str = "30 days", available_now: bool = True, interval: str | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """:func:`start_clean_live`, but a batch that lands again adds nothing (see
+    :func:`each_landed_once`), also after a restart."""
+    rows = clean_live(each_landed_once(live_stream(spark, landing, max_files_per_trigger), delay))
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start(out)
+
+
+def _publish(stream: DataFrame, table: str, checkpoint: str, make, mode: str,
+             available_now: bool, interval: str | None) -> StreamingQuery:
+    """After each micro-batch publish ``make(rows, version)`` as the next version
+    of ``table``; in ``complete`` mode the rows are the whole state so far.
+    Readers always find a complete version."""
+    first = first_version(stream.sparkSession, table, checkpoint)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        version = first + batch_id
+        publish_version(make(batch, version), table, version)
+
+    writer = (stream.writeStream.outputMode(mode)
+              .option("checkpointLocation", checkpoint).foreachBatch(run))
     return _trigger(writer, available_now, interval).start()
 
 
@@ -67,17 +104,17 @@ def start_daily_revenue(spark: SparkSession, landing: str, base_daily: str, out:
 
     ``base_daily`` is the daily table of the workbook lines alone (live rows
     must not be in it, or they would count twice).  Live totals per sale
-    date are the query's state; after each micro-batch ``out`` is rewritten
-    as base plus live totals.
+    date are the query's state; after each micro-batch base plus live totals are
+    published as a new version of ``out``.
     """
     live = clean_live(live_stream(spark, landing, max_files_per_trigger))
     state = revenue.daily_revenue(live)
 
-    def publish(batch: DataFrame) -> None:
+    def current(batch: DataFrame, _version: int) -> DataFrame:
         base = read_table(spark, base_daily, DAILY_SCHEMA)
-        write_table(revenue.add_daily(base, batch), out)
+        return revenue.add_daily(base, batch)
 
-    return _publish_complete(state, checkpoint, publish, available_now, interval)
+    return _publish(state, out, checkpoint, current, "complete", available_now, interval)
 
 
 def start_live_trend(spark: SparkSession, landing: str, base_daily: str, out: str,
@@ -89,11 +126,11 @@ def start_live_trend(spark: SparkSession, landing: str, base_daily: str, out: st
     live = clean_live(live_stream(spark, landing, max_files_per_trigger))
     state = revenue.daily_revenue(live)
 
-    def publish(batch: DataFrame) -> None:
+    def current(batch: DataFrame, _version: int) -> DataFrame:
         base = read_table(spark, base_daily, DAILY_SCHEMA)
-        write_table(revenue.live_trend(revenue.add_daily(base, batch), days), out)
+        return revenue.live_trend(revenue.add_daily(base, batch), days)
 
-    return _publish_complete(state, checkpoint, publish, available_now, interval)
+    return _publish(state, out, checkpoint, current, "complete", available_now, interval)
 
 
 def start_country_revenue(spark: SparkSession, landing: str, base_country: str,
@@ -105,13 +142,12 @@ def start_country_revenue(spark: SparkSession, landing: str, base_country: str,
     live = clean_live(live_stream(spark, landing, max_files_per_trigger))
     state = revenue.revenue_by_country(live)
 
-    def publish(batch: DataFrame) -> None:
+    def current(batch: DataFrame, _version: int) -> DataFrame:
         base = spark.read.parquet(base_country)
-        merged = (base.unionByName(batch).groupBy("Country")
-                  .agg(F.sum("revenue").cast(REVENUE_TYPE).alias("revenue")))
-        write_table(merged, out)
+        return (base.unionByName(batch).groupBy("Country")
+                .agg(F.sum("revenue").cast(REVENUE_TYPE).alias("revenue")))
 
-    return _publish_complete(state, checkpoint, publish, available_now, interval)
+    return _publish(state, out, checkpoint, current, "complete", available_now, interval)
 
 
 def start_live_count(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -120,21 +156,8 @@ def start_live_count(spark: SparkSession, landing: str, out: str, checkpoint: st
     """Keep the number of live rows received (uncleaned) at ``out``."""
     state = (live_stream(spark, landing, max_files_per_trigger)
              .agg(F.count(F.lit(1)).alias("live_lines")))
-    return _publish_complete(state, checkpoint, lambda b: write_table(b, out),
-                             available_now, interval)
-
-
-def _fold_versions(stream: DataFrame, table: str, checkpoint: str, fold,
-                   available_now: bool, interval: str | None) -> StreamingQuery:
-    first = first_version(stream.sparkSession, table, checkpoint)
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        version = first + batch_id
-        publish_version(fold(batch, version), table, version)
-
-    writer = (stream.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(run))
-    return _trigger(writer, available_now, interval).start()
+    return _publish(state, out, checkpoint, lambda batch, _version: batch, "complete",
+                    available_now, interval)
 
 
 def start_latest_lines(spark: SparkSession, landing: str, table: str,
@@ -155,7 +178,7 @@ def start_latest_lines(spark: SparkSession, landing: str, table: str,
         return prev.unionByName(new).orderBy(*latest_order()).limit(k)
 
     stream = live_stream(spark, landing, max_files_per_trigger)
-    return _fold_versions(stream, table, checkpoint, fold, available_now, interval)
+    return _publish(stream, table, checkpoint, fold, "append", available_now, interval)
 
 
 def start_daily_upsert(spark: SparkSession, landing: str, table: str,
@@ -174,4 +197,4 @@ def start_daily_upsert(spark: SparkSession, landing: str, table: str,
         return revenue.add_daily(prev, revenue.daily_revenue(clean_live(batch)))
 
     stream = live_stream(spark, landing, max_files_per_trigger)
-    return _fold_versions(stream, table, checkpoint, fold, available_now, interval)
+    return _publish(stream, table, checkpoint, fold, "append", available_now, interval)

@@ -12,8 +12,9 @@ each row carrying its ``version``), so storage stays bounded however long a
 stream runs.  A fold never reads the slot it is about to overwrite: the
 newest version below ``n`` always sits in another slot, and the target slot
 is excluded by partition pruning before the overwrite removes its files.
-A reader that runs while a slot is being rewritten still finds the previous
-version in the other slots.
+A version is one file (these tables hold a row per day, country or rank), so it
+appears whole or not at all.  A reader that runs while a slot is being rewritten
+finds the previous version in the other slots.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tillroll.sources import read_optional
+from tillroll.sources import empty_frame, read_optional, read_table
 
 #: Slots a versioned table rotates through (at least 2).
 KEEP_VERSIONS = 4
@@ -38,7 +39,7 @@ def publish_version(df: DataFrame, table: str, version: int,
     version's slot)."""
     if keep < 2:
         raise ValueError("a versioned table needs at least two slots")
-    (df.withColumn("version", F.lit(version).cast("long"))
+    (df.withColumn("version", F.lit(version).cast("long")).coalesce(1)
      .write.mode("overwrite")
      .parquet(f"{table.rstrip('/')}/slot={_slot(version, keep)}"))
 
@@ -47,15 +48,22 @@ def latest_version(spark: SparkSession, table: str, schema: StructType,
                    below: int | None = None, keep: int = KEEP_VERSIONS) -> DataFrame:
     """Rows of the newest version of ``table`` (the newest below ``below`` if
     given, never reading the slot ``below`` will be written to); an empty
-    frame when there is none."""
+    frame when there is none.
+
+    Which version that is, is decided now.  Reading the result fails if its slot
+    has been reused since, after ``keep - 1`` further versions.
+    """
     stored = StructType(schema.fields + [StructField("version", LongType()),
                                          StructField("slot", IntegerType())])
-    versions = read_optional(spark, table, stored)
+    # a slot that is being rewritten may vanish while the versions are compared
+    present = read_optional(spark, table, stored, ignoreMissingFiles="true")
     if below is not None:
-        versions = versions.where((F.col("slot") != _slot(below, keep))
-                                  & (F.col("version") < below))
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).select(*schema.fieldNames())
+        present = present.where((F.col("slot") != _slot(below, keep)) & (F.col("version") < below))
+    newest = present.agg(F.max("version")).first()[0]
+    if newest is None:
+        return empty_frame(spark, schema)
+    return read_table(spark, f"{table.rstrip('/')}/slot={_slot(newest, keep)}", StructType(
+        stored.fields[:-1])).where(F.col("version") == newest).select(*schema.fieldNames())
 
 
 def first_version(spark: SparkSession, table: str, checkpoint: str) -> int:
