@@ -44,13 +44,16 @@ PAIRS = {
     "cohort_retention": sql.COHORT_RETENTION_SQL, "ordered_tables": sql.ORDERED_TABLES_SQL,
     "dashboard_request": sql.DASHBOARD_REQUEST_SQL, "bought_together": sql.BOUGHT_TOGETHER_SQL,
     "repair_relanded_batches": sql.REPAIR_RELANDED_BATCHES_SQL,
-    "segment_migration": sql.SEGMENT_MIGRATION_SQL,
+    "segment_migration": sql.SEGMENT_MIGRATION_SQL, "rfm_history": sql.RFM_HISTORY_SQL,
+    "returns_with_sale": sql.RETURNS_WITH_SALE_SQL,
+    "workbook_without_overlap": sql.WORKBOOK_WITHOUT_OVERLAP_SQL,
     "live_count": sql.LIVE_COUNT_SQL, "latest_live_lines": sql.LATEST_LIVE_LINES_SQL,
 }
 ODD = ["typed_lines", "clean_transactions", "customer_transactions", "reject_report",
        "quarantine_bad_lines", "build_daily_revenue", "rfm_segments", "revenue_kpis",
        "latest_live_lines", "country_list", "ingest_audit", "dashboard_request", "bought_together",
-       "repair_relanded_batches", "segment_migration"]
+       "repair_relanded_batches", "segment_migration", "rfm_history", "returns_with_sale",
+       "workbook_without_overlap"]
 TABLES = ("sheet_2009_2010", "sheet_2010_2011", "live_lines")
 
 

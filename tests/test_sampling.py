@@ -6,6 +6,7 @@ import decimal
 
 from pyspark.sql import functions as F
 
+from tillroll.operators import sampling
 from tillroll.operators.live import stand_in_batch
 from tillroll.operators.sampling import bootstrap_sample
 from tillroll.schemas import LIVE_SCHEMA
@@ -63,3 +64,13 @@ def test_stand_in_batch(spark):
     assert dt.datetime(2026, 12, 26) <= rows[0].invoice_date < dt.datetime(2027, 1, 2)
     assert rows[0].invoice_date.second == 0
     assert rows[0].line_total == 5.0 and rows[0].customer_id_copy == "7"
+
+
+def test_buckets_are_split_until_small(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "SORTED_ROWS", 20)
+    monkeypatch.setattr(sampling, "FAN_OUT", 8)
+    # half of the rows are equal and can't be told apart
+    df = spark.range(0, 3000, 1, 4).selectExpr("IF(id % 2 = 0, -1, id) AS id", "CAST(NULL AS string) AS note")
+    rows = [r.id for r in bootstrap_sample(df, 600, seed=5, draw_column="draw").collect()]
+    assert len(rows) == 600 and 240 < rows.count(-1) < 360
+    assert all(i == -1 or i % 2 for i in rows) and len(set(rows)) > 200

@@ -2,25 +2,36 @@
 
 ``DataFrame.sample`` draws each row independently, so its size is only right
 on average, and its draws depend on how the files are split.  Here every draw
-picks a position from 0..N-1:
-
-1. a hash of all columns deals the rows into :data:`BUCKETS` buckets, which are
-   counted in one pass without moving rows;
-2. a hash of the seed and the draw's number gives each draw its position, and
-   with it a bucket and a place inside;
-3. only rows of drawn buckets are ordered, by all columns, and joined with the
-   draws.  Rows that compare equal are the same, so their order is no matter.
+is a position from 0..N-1, which is traced down to a row:
+
+1. a hash of all columns deals the rows into :data:`FAN_OUT` buckets, whose counts
+   tell in which bucket a position lies;
+2. that is repeated inside the buckets with draws, until each is small;
+3. the rows left are ordered by all columns, equal ones counted together.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Buckets of rows; one bucket is ordered by one task.
-BUCKETS = 1024
+from tillroll.session import cut_lineage
+
+#: Parts that a bucket is dealt into, and the most rows that one task may order.
+FAN_OUT, SORTED_ROWS = 1024, 100_000
+
+#: Rows that are still together after so many splits are equal.
+_MAX_SPLITS = 5
+
+
+def _traced(draws: DataFrame, counts: DataFrame, within: str, order: list) -> DataFrame:
+    """Draws joined to the entry of ``counts`` (with its rows ``_n``) that their
+    position within the group ``within`` falls into, and the position in it."""
+    placed = counts.withColumn("_end", F.sum("_n").over(
+        Window.partitionBy(within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+    start = F.col("_end") - F.col("_n")
+    return (placed.join(draws, within).where((F.col("_at") >= start) & (F.col("_at") < F.col("_end")))
+            .withColumn("_at", F.col("_at") - start).drop("_end"))
 
 
 def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0,
@@ -29,20 +40,24 @@ def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0,
 
     Each output row equals some input row; a row can be drawn several times.
     With ``draw_column`` the draw number (0-based) is kept in that column.
-    ``df`` is computed twice.
     """
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*df.columns), F.lit(BUCKETS)))
-    counts = {r[0]: r[1] for r in bucketed.groupBy("_bucket").count().collect()}
-    *starts, total = accumulate((counts.get(b, 0) for b in range(BUCKETS)), initial=0)
+    rows = cut_lineage(df.withColumn("_bucket", F.lit(0).cast("long")))
+    total = rows.count()
     at = F.pmod(F.xxhash64(F.lit(seed), "_draw"), F.lit(max(total, 1)))
-    first = F.array(*[F.lit(s).cast("long") for s in starts])
-    draws = (df.sparkSession.range(min(n, total)).withColumnRenamed("id", "_draw")
-             .select("_draw", at.alias("_at"), first.alias("_starts"))
-             .withColumn("_bucket", (F.size(F.filter("_starts", lambda s: s <= F.col("_at"))) - 1)
-                         .cast("long"))
-             .select("_draw", "_bucket", (F.col("_at") - F.expr("_starts[int(_bucket)]")).alias("_place")))
-    order = Window.partitionBy("_bucket").orderBy(*df.columns)
-    placed = (bucketed.join(draws.select("_bucket").distinct(), "_bucket", "left_semi")
-              .withColumn("_place", (F.row_number().over(order) - 1).cast("long")))
-    cols = list(df.columns) + ([F.col("_draw").alias(draw_column)] if draw_column else [])
-    return placed.join(draws, ["_bucket", "_place"]).select(*cols)
+    draws = df.sparkSession.range(min(n, total)).select(
+        F.col("id").alias("_draw"), F.lit(0).cast("long").alias("_bucket"), at.alias("_at"))
+    largest = total
+    for split in range(_MAX_SPLITS):
+        if largest <= SORTED_ROWS:
+            break
+        part = F.col("_bucket") * FAN_OUT + F.pmod(F.xxhash64(*df.columns, F.lit(split)), F.lit(FAN_OUT))
+        rows = rows.join(draws.select("_bucket").distinct(), "_bucket", "left_semi").withColumn("_part", part)
+        counts = rows.groupBy("_bucket", "_part").agg(F.count(F.lit(1)).alias("_n"))
+        draws = cut_lineage(_traced(draws, counts, "_bucket", ["_part"])
+                            .select("_draw", F.col("_part").alias("_bucket"), "_at", "_n"))
+        largest = draws.agg(F.max("_n")).first()[0]
+        draws, rows = draws.drop("_n"), rows.drop("_bucket").withColumnRenamed("_part", "_bucket")
+    kinds = (rows.join(draws.select("_bucket").distinct(), "_bucket", "left_semi")
+             .groupBy("_bucket", *df.columns).agg(F.count(F.lit(1)).alias("_n")))
+    drawn = _traced(draws, kinds, "_bucket", df.columns)
+    return drawn.select(*df.columns, *([F.col("_draw").alias(draw_column)] if draw_column else []))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, cleaning, customers, revenue, rfm
+from tillroll.operators import baskets, cleaning, customers, intervals, returns, revenue, rfm
 from tillroll.operators.live import latest_live_lines as _latest
 from tillroll.operators.live import live_count as _live_count
 from tillroll.operators.ranking import exact_positions
@@ -21,7 +21,8 @@ from tillroll.plans import jobs, upkeep
 from tillroll.session import scratch_path
 from tillroll.sources import RetailSource, live_as_raw as _live_as_raw
 from tillroll.schemas import DAILY_SCHEMA, RFM_COLUMNS, RFM_SCHEMA
-from tillroll.sources import read_live, read_table, union_sheets as _union_sheets
+from tillroll.sources import merge_sheets, read_live, read_sheet, read_table, write_table
+from tillroll.sources import union_sheets as _union_sheets
 
 
 def _src(source_dir: str) -> RetailSource:
@@ -343,6 +344,45 @@ def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.bought_together(jobs.clean_lines(spark, _src(source_dir).without_live()))
 
 
+def returns_with_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned workbook lines with the sale they came from."""
+    return returns.returns_with_sale(cleaning.typed_sheet_lines(jobs.sheets_of(spark, _src(source_dir))))
+
+
+def kpi_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average daily revenue and invoice value per country with 95% intervals."""
+    return intervals.country_kpi_intervals(jobs.clean_lines(spark, _src(source_dir).without_live()), seed=42)
+
+
+def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Different customers in the 91 days up to each day, from stored sketches."""
+    src, out = _src(source_dir), scratch_path(spark, "active")
+    daily = jobs.convert(spark, src, out)
+    write_table(customers.customer_sketches(jobs.read_clean(spark, out)), f"{out}/customer_sketches")
+    ranges = daily.select(F.date_sub("d", 90).alias("first"), F.col("d").alias("last"))
+    return customers.active_customers(spark.read.parquet(f"{out}/customer_sketches"), ranges).select(
+        F.col("last").alias("d"), "customers")
+
+
+def rfm_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer metrics at each month's end: all months but the last are stored
+    first, then the last is added."""
+    out = scratch_path(spark, "history")
+    lines = jobs.write_clean_by_month(spark, _src(source_dir).without_live(), f"{out}/lines").where(
+        "CustomerID IS NOT NULL")
+    last = lines.agg(F.max("month")).first()[0]
+    upkeep.add_months(spark, lines.where(F.col("month") < last), out)
+    upkeep.add_months(spark, lines.where(F.col("month") == last), out)
+    return upkeep.rfm_history(spark, out)
+
+
+def workbook_without_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The workbook as one written table, lines that both sheets share counted once."""
+    path = scratch_path(spark, "workbook")
+    write_table(merge_sheets(union_sheets(spark, source_dir)), path)
+    return read_sheet(spark, path)
+
+
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers who changed segment when the second sheet joined the workbook."""
     src, out = _src(source_dir), scratch_path(spark, "migration")

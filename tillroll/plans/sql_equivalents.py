@@ -346,7 +346,7 @@ n AS (SELECT COUNT(DISTINCT InvoiceNo) AS n FROM b),
 c AS (SELECT StockCode, COUNT(*) AS k FROM b GROUP BY 1),
 p AS (SELECT x.StockCode AS item, y.StockCode AS other_item, COUNT(*) AS baskets
       FROM b x JOIN b y ON x.InvoiceNo = y.InvoiceNo AND x.StockCode <> y.StockCode GROUP BY 1, 2)
-SELECT item, other_item, baskets, baskets / i.k AS confidence, (baskets / i.k) / (o.k / n) AS lift
+SELECT item, other_item, baskets, baskets / i.k AS confidence, baskets * n / (i.k * o.k) AS lift
 FROM p JOIN c i ON item = i.StockCode JOIN c o ON other_item = o.StockCode, n
 WHERE 100 * baskets >= n
 """
@@ -392,3 +392,39 @@ SELECT d, revenue, COALESCE(added, 0) AS added FROM daily LEFT JOIN (
     SELECT CAST(InvoiceDate AS DATE) AS d, SUM(Quantity * UnitPrice) AS added
     FROM ({_TYPED_LIVE} WHERE landed_at >= TIMESTAMP '2026-12-01') WHERE {_VALID} GROUP BY 1) USING (d)
 """
+
+RETURNS_WITH_SALE_SQL = _WITH + """,
+sold AS (SELECT CustomerID, StockCode, InvoiceDate AS sold_at, MIN(InvoiceNo) AS sale_invoice
+         FROM cust GROUP BY 1, 2, 3),
+back AS (SELECT * FROM typed WHERE source = 'sheet' AND CustomerID IS NOT NULL AND InvoiceDate IS NOT NULL
+                                   AND Quantity < 0 AND UnitPrice > 0)
+SELECT InvoiceNo, b.StockCode, b.CustomerID, InvoiceDate, -Quantity AS units_returned, sale_invoice, sold_at,
+       date_diff('microsecond', sold_at, InvoiceDate) // 86400000000 AS days_kept
+FROM back b ASOF LEFT JOIN sold s
+  ON b.CustomerID = s.CustomerID AND b.StockCode = s.StockCode AND b.InvoiceDate >= s.sold_at
+"""
+
+ACTIVE_CUSTOMERS_SQL = _WITH + """,
+seen AS (SELECT DISTINCT CAST(InvoiceDate AS DATE) AS day, CustomerID FROM clean WHERE CustomerID IS NOT NULL)
+SELECT d, COUNT(DISTINCT CustomerID) AS customers
+FROM daily LEFT JOIN seen ON day BETWEEN d - 90 AND d GROUP BY 1
+"""
+
+RFM_HISTORY_SQL = _WITH + """,
+months AS (SELECT DISTINCT date_trunc('month', InvoiceDate)::DATE AS month FROM cust),
+held AS (SELECT month, cust.* FROM months JOIN cust ON InvoiceDate < month + INTERVAL 1 MONTH),
+ends AS (SELECT month, MAX(InvoiceDate) + INTERVAL 1 DAY AS anchor FROM held GROUP BY 1)
+SELECT month, CustomerID, date_diff('microsecond', MAX(InvoiceDate), ANY_VALUE(anchor)) // 86400000000 AS Recency,
+       COUNT(DISTINCT InvoiceNo) AS Frequency, SUM(line_total) AS Monetary
+FROM held JOIN ends USING (month) GROUP BY 1, 2
+"""
+
+_CELLS = "invoice, stock_code, description, quantity, invoice_date, price, customer_id, country"
+
+WORKBOOK_WITHOUT_OVERLAP_SQL = f"""
+SELECT {_CELLS} FROM (
+    SELECT *, UNNEST(range(GREATEST(m, n))) FROM (
+        SELECT {_CELLS}, COUNT(*) FILTER (WHERE s = 1) AS m, COUNT(*) FILTER (WHERE s = 2) AS n
+        FROM (SELECT *, 1 AS s FROM sheet_2009_2010 UNION ALL SELECT *, 2 FROM sheet_2010_2011)
+        GROUP BY {_CELLS}))
+"""

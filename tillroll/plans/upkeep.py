@@ -11,6 +11,7 @@
   A load that fails is repeated under its number and replaces what it had
   written, so no line counts twice.
 * :func:`repair_relanded` takes out live lines that landed more than once.
+* :func:`add_months` extends the customers' monthly history by new months.
 * :func:`snapshot_segments` keeps the customer segments of each refresh.
 """
 
@@ -20,9 +21,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
-from tillroll.operators import cleaning, revenue, rfm
+from tillroll.operators import cleaning, customers, revenue, rfm
 from tillroll.plans import jobs
 from tillroll.schemas import (CLEAN_COLUMNS, DAILY_SCHEMA, LIVE_SCHEMA, REVENUE_TYPE,
                               RFM_SCHEMA)
@@ -31,10 +33,17 @@ from tillroll.sources import RetailSource, read_live, read_optional, read_table,
 LOAD_TOTALS_TABLE = "daily_revenue_by_load"
 FILES_TABLE = "landed_files"
 SNAPSHOTS_TABLE = "rfm_snapshots"
+INVOICES_TABLE = "customer_invoices"
+MONTHS_TABLE = "customer_months"
 
 _LOAD = StructField("load", IntegerType())
 LOAD_TOTALS_SCHEMA = StructType(jobs.DAILY_COUNTRY_SCHEMA.fields + [_LOAD])
 FILES_SCHEMA = StructType([StructField("path", StringType()), _LOAD])
+INVOICES_SCHEMA = StructType([StructField("CustomerID", StringType()), StructField("InvoiceNo", StringType()),
+                              StructField("month", DateType())])
+MONTHS_SCHEMA = StructType([
+    StructField("CustomerID", StringType()), StructField("last_purchase", TimestampNTZType()),
+    StructField("invoices", LongType()), StructField("spent", REVENUE_TYPE), StructField("month", DateType())])
 
 
 # ------------------------------------------------------ incremental refresh
@@ -114,6 +123,32 @@ def repair_relanded(spark: SparkSession, src: RetailSource, out_dir: str, repair
         DAILY_SCHEMA.fields + [StructField("overstated", REVENUE_TYPE)]))
 
 
+# ---------------------------------------------------------- monthly history
+
+def add_months(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
+    """Store what one or more new months add to each customer's record.
+
+    ``lines`` are the identified sale lines of these months.  Lines of earlier
+    months aren't read again: ``customer_invoices`` tells which invoices were
+    counted before, ``customer_months`` holds the sums.  Adding a month again
+    replaces it; later months then have to be added again, too.
+    """
+    first = lines.agg(F.min(customers.month_of(F.col("InvoiceDate")))).first()[0]
+    if first is None:
+        return
+    invoices, months = jobs.table_path(out_dir, INVOICES_TABLE), jobs.table_path(out_dir, MONTHS_TABLE)
+    counted = read_optional(spark, invoices, INVOICES_SCHEMA).where(F.col("month") < F.lit(first))
+    new = customers.first_invoices(lines).join(counted, ["CustomerID", "InvoiceNo"], "left_anti")
+    _write_load(new.hint("rebalance", "month"), invoices, "month")
+    new = read_table(spark, invoices, INVOICES_SCHEMA).where(F.col("month") >= F.lit(first))
+    _write_load(customers.monthly_activity(lines, new).hint("rebalance", "month"), months, "month")
+
+
+def rfm_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every customer's metrics at the end of each month stored by :func:`add_months`."""
+    return customers.rfm_at_month_ends(read_table(spark, jobs.table_path(out_dir, MONTHS_TABLE), MONTHS_SCHEMA))
+
+
 # ------------------------------------------------------- segment snapshots
 
 def snapshot_segments(spark: SparkSession, src: RetailSource, out_dir: str, refresh: str) -> DataFrame:

@@ -65,6 +65,18 @@ def union_sheets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return out
 
 
+def merge_sheets(sheets: DataFrame) -> DataFrame:
+    """Sheets stacked by :func:`union_sheets`, but with lines that several sheets
+    share counted once: a line is there as often as in the sheet that has it most.
+
+    Lines are the same if all their cells hold the same text.  Repeats within a
+    sheet are sales of their own and stay.
+    """
+    per_sheet = sheets.groupBy(*RAW_COLUMNS, "sheet").agg(F.count(F.lit(1)).alias("n"))
+    return (per_sheet.groupBy(*RAW_COLUMNS).agg(F.max("n").alias("n"))
+            .select(*RAW_COLUMNS, F.explode(F.sequence(F.lit(1), "n")).alias("n")).drop("n"))
+
+
 def read_live(spark: SparkSession, path: str | None) -> DataFrame:
     """The live feed with its full schema; empty when the table is absent."""
     return read_optional(spark, path, LIVE_SCHEMA)
