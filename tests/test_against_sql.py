@@ -31,6 +31,7 @@ PAIRS = {
     "top_countries": sql.TOP_COUNTRIES_SQL,
     "top_countries_one_country": sql.TOP_COUNTRIES_ONE_COUNTRY_SQL,
     "lines_for_country_and_range": sql.LINES_FOR_COUNTRY_AND_RANGE_SQL,
+    "clustered_lines_for_country_and_range": sql.LINES_FOR_COUNTRY_AND_RANGE_SQL,
     "revenue_kpis": sql.REVENUE_KPIS_SQL,
     "revenue_kpis_full_history": sql.REVENUE_KPIS_FULL_HISTORY_SQL,
     "revenue_kpis_all_countries": sql.REVENUE_KPIS_ALL_COUNTRIES_SQL,

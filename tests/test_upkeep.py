@@ -6,6 +6,7 @@ All lines are made up for the tests.
 import os
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.conftest import live_frame, sheet_frame, ts
@@ -143,3 +144,30 @@ def test_months_are_written_by_as_many_tasks_as_their_size_needs(spark, tmp_path
         files.append(len(list((tmp_path / size).glob("month=*/*.parquet"))))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
     assert files[0] == 1 < files[1]
+
+
+def test_clustered_lines_are_found_in_few_row_groups(spark, tmp_path):
+    rng = random.Random(6)
+    countries = ["UK"] * 60 + ["France", "Germany", "Spain", "Eire", None, "Österreich"] * 6
+    lines = [(str(i), "A", "MUG", "2", f"2011-{1 + i % 12:02}-{1 + rng.randrange(28):02} 10:00:00", "1", None,
+              rng.choice(countries)) for i in range(30_000)]
+    sheet_frame(spark, lines).write.parquet(str(tmp_path / "sheet"))
+    options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    old = {name: spark.conf.get(name) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)                       # small ranges, as a large table has
+    src = RetailSource((str(tmp_path / "sheet"),), None)
+    stored = jobs.write_clean_clustered(spark, src, str(tmp_path / "clustered"))
+    for name, value in old.items():
+        spark.conf.set(name, value)
+    assert rows(stored) == rows(jobs.clean_lines(spark, src))
+    hit, groups = 0, 0
+    for file in (tmp_path / "clustered").glob("*.parquet"):
+        meta = pq.read_metadata(file)
+        at = {meta.schema.column(i).name: i for i in range(meta.num_columns)}
+        for g in range(meta.num_row_groups):
+            day, country = (meta.row_group(g).column(at[c]).statistics for c in ("InvoiceDate", "Country"))
+            groups += 1
+            hit += (country.has_min_max and country.min <= "France" <= country.max
+                    and day.min < ts("2011-12-01 00:00:00") and day.max >= ts("2011-11-01 00:00:00"))
+    assert groups > 30 and 0 < hit <= groups / 8

@@ -214,6 +214,12 @@ def lines_for_country_and_range(spark: SparkSession, source_dir: str) -> DataFra
                                   "2011-11-30", "2011-11-01")
 
 
+def clustered_lines_for_country_and_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same extract from a stored table clustered by day and country."""
+    lines = jobs.write_clean_clustered(spark, _src(source_dir), scratch_path(spark, "clustered"))
+    return revenue.lines_in_range(lines, "2011-11-01", "2011-11-30", "France")
+
+
 # -------------------------------------------------------------- RFM
 
 def analysis_date(spark: SparkSession, source_dir: str) -> DataFrame:

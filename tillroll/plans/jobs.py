@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, revenue, rfm
+from tillroll.operators.clustering import cluster, text_order
 from tillroll.operators.live import latest_live_lines, live_count, stand_in_batch
 from tillroll.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, DAILY_SCHEMA, RFM_SCHEMA,
                               TYPED_SCHEMA)
@@ -41,6 +42,7 @@ DAILY_COUNTRY_SCHEMA = StructType([DAILY_SCHEMA["d"], CLEAN_SCHEMA["Country"],
 #: transactions_clean as stored: the clean columns plus its partitions.
 CLEAN_SOURCE_SCHEMA = StructType(CLEAN_SCHEMA.fields + [TYPED_SCHEMA["source"],
                                                         StructField("load", IntegerType())])
+from tillroll.session import cut_lineage
 from tillroll.sources import (RetailSource, append_rows, read_live, read_table,
                               union_sheets, write_table)
 
@@ -180,6 +182,15 @@ def write_clean_by_month(spark: SparkSession, src: RetailSource, path: str) -> D
         CLEAN_SCHEMA.fields + [StructField("month", StringType())]))
 
 
+def write_clean_clustered(spark: SparkSession, src: RetailSource, path: str) -> DataFrame:
+    """transactions_clean clustered by day and country, read back, so that filters
+    on either or both skip most row groups."""
+    lines = cut_lineage(clean_lines(spark, src))
+    day = F.datediff(F.col("InvoiceDate").cast("date"), F.lit(dt.date(1970, 1, 1))).cast("long")
+    write_table(cluster(lines, [day, text_order(F.col("Country"))]), path)
+    return read_table(spark, path, CLEAN_SCHEMA)
+
+
 def write_quarantine(spark: SparkSession, src: RetailSource, path: str) -> DataFrame:
     """Write the lines cleaning drops, with reasons; return them read back."""
     write_table(cleaning.quarantine(sheets_of(spark, src), live_of(spark, src)), path)
