@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sheet_frame
 from tillroll.operators import customers, intervals, rfm
+from tillroll.operators.repurchase import repurchase_scores
 from tillroll.plans import upkeep
 from tillroll.schemas import CLEAN_SCHEMA
 from tillroll.sources import merge_sheets
@@ -81,3 +82,24 @@ def test_merged_sheets_keep_repeats_but_not_the_overlap(spark):
     want = collections.Counter(one) | collections.Counter(two)
     for first, second in (sheets(one, two), sheets(two, one), sheets(list(want.elements()), two)):
         assert collections.Counter(map(tuple, merge_sheets(first.union(second)).collect())) == want
+
+
+def test_repurchase_scores_rank_buyers_and_never_look_ahead(spark):
+    rng, rows = random.Random(8), []
+    for who in range(300):                     # each customer buys at a pace of their own
+        pace, day = rng.choice([20, 60, 200, 500]), 0.0
+        while (day := day + rng.expovariate(1 / pace)) < 700:
+            rows.append((f"c{who}", f"{who}-{day}", dt.datetime(2010, 1, 1) + dt.timedelta(days=day)))
+    lines = spark.createDataFrame(rows, "CustomerID string, InvoiceNo string, InvoiceDate timestamp_ntz")
+    cutoff = dt.datetime(2011, 9, 1)
+    scores = {r.CustomerID: r.probability for r in repurchase_scores(lines, cutoff).collect()}
+    assert set(scores) == {who for who, _, at in rows if at < cutoff}
+    buyers = {who for who, _, at in rows if cutoff <= at < cutoff + dt.timedelta(days=90)}
+    pairs = [(scores[a] > scores[b]) + (scores[a] == scores[b]) / 2
+             for a in scores if a in buyers for b in scores if b not in buyers]
+    assert sum(pairs) / len(pairs) > 0.75
+    assert abs(np.mean(list(scores.values())) - len(buyers & set(scores)) / len(scores)) < 0.1
+    past = lines.where(F.col("InvoiceDate") < F.lit(str(cutoff)).cast("timestamp_ntz"))
+    assert {r.CustomerID: r.probability for r in repurchase_scores(past, cutoff).collect()} == pytest.approx(scores)
+    assert repurchase_scores(lines.limit(0), cutoff).count() == 0
+    assert repurchase_scores(lines.where("CustomerID = 'c1'"), cutoff).first().probability < 1

@@ -9,10 +9,12 @@ read back.  Parameter values are the dashboard's defaults.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, cleaning, customers, intervals, returns, revenue, rfm
+from tillroll.operators import baskets, cleaning, customers, intervals, repurchase, returns, revenue, rfm
 from tillroll.operators.live import latest_live_lines as _latest
 from tillroll.operators.live import live_count as _live_count
 from tillroll.operators.ranking import exact_positions
@@ -360,6 +362,11 @@ def kpi_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return intervals.country_kpi_intervals(jobs.clean_lines(spark, _src(source_dir).without_live()), seed=42)
 
 
+def repeat_purchase_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chance of buying again in the 90 days from 10 September 2011."""
+    return repurchase.repurchase_scores(jobs.customer_lines(spark, _src(source_dir)), dt.datetime(2011, 9, 10), 90)
+
+
 def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Different customers in the 91 days up to each day, from stored sketches."""
     src, out = _src(source_dir), scratch_path(spark, "active")
