@@ -66,3 +66,13 @@ def test_tables_with_odd_rows(spark):
     assert sorted(r.doc_id for r in d.decontaminate(docs, bench).collect()) == [2, 3, 4]
     assert d.decontaminate(docs, bench.limit(0)).count() == 6
     assert d.contaminated_passages(docs.limit(0), bench).count() == 0
+
+
+def test_short_items_are_found_unedited(spark):
+    items = [(1, "Where do penguins sleep at night?"), (2, "企鹅在哪里睡觉"), (3, "!?"), (4, "Grobax")]
+    docs = [(1, "He asked: where do penguins sleep, at NIGHT"), (2, "他问企鹅在哪里睡觉。"), (3, "penguins sleep at"),
+            (4, "where do penguins sleep at"), (5, "night grobax"), (6, None), (7, "企鹅在哪里"), (8, "grobaxer")]
+    got = d.contaminated_passages(
+        spark.createDataFrame(docs, "doc_id long, text string").coalesce(1),
+        spark.createDataFrame(items, "item_id long, text string"), least_words=1).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [(1, 1, 0), (2, 2, 0), (5, 4, 0)]

@@ -13,8 +13,9 @@ an unbroken run of an item's words in reach: any other window needs more edits
 than allowed, so none is lost by it.
 
 Defined results: words are runs of letters, digits and underscores, in lower
-case.  Items with fewer than ``min_words`` words are left out, since they
-occur by chance.  Null and empty texts contain nothing.  Repeated items are
+case; in scripts that write no spaces every character is a word.  Items with fewer
+than ``min_words`` words are found where they stand unedited; by default single words
+are not looked for, since any text may hold them (``least_words``).  Null and empty texts contain nothing.  Repeated items are
 found under each of their ids.
 """
 
@@ -34,7 +35,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StructField,
                                StructType)
 
-_WORD = re.compile(r"\w+")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese write no spaces between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 
 #: Words read by one walk, and how likely both walks read the same word at a
 #: sampled step when a fifth of the words differ.
@@ -64,21 +68,26 @@ class ItemIndex:
     """Benchmark items of one block, hashed by sampled steps of their walks."""
 
     def __init__(self, items: Sequence[tuple[int, str]], similarity: float = 0.8,
-                 recall: float = 0.99, min_words: int = 8, seed: int = 1):
+                 recall: float = 0.99, least_words: int = 2, min_words: int = 8, seed: int = 1):
         numbers: dict[str, int] = {}
         self.items = [(item_id, np.array([numbers.setdefault(w, len(numbers) + 1) for w in words]))
                       for item_id, words in ((i, words_of(t)) for i, t in items)
-                      if len(words) >= min_words]
+                      if len(words) >= max(1, least_words)]
+        long = [words for _, words in self.items if len(words) >= min_words]
         self.vocabulary, self.similarity = numbers, similarity
         # the edits part an item into pieces, the longest of which has this many words
-        self.run = min((min(3, ceil((len(w) - k) / (k + 1))) for _, w in self.items
+        self.run = min((min(3, ceil((len(w) - k) / (k + 1))) for w in long
                         for k in [self.allowed(len(w))]), default=1)
         self.runs = np.unique(np.concatenate(
-            [self._run_codes(w) for _, w in self.items] or [np.zeros(0, np.int64)]))
+            [self._run_codes(w) for w in long] or [np.zeros(0, np.int64)]))
         walks = ceil(log(1 - recall) / log(1 - AGREEMENT**SAMPLES))
         rng = np.random.default_rng(seed)
         by_size: dict[int, list[int]] = defaultdict(list)
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for at, (_, words) in enumerate(self.items):
+            if len(words) < min_words:
+                self.short[len(words)][int(self._hashes(words, len(words))[0])].append(at)
+                continue
             by_size[int(2 * np.log2(len(words)))].append(at)
         self.classes = []
         for members in by_size.values():
@@ -97,6 +106,15 @@ class ItemIndex:
             code = code * (len(self.vocabulary) + 1) + words[shift:shift + n]
         return code
 
+    @staticmethod
+    def _hashes(words: np.ndarray, length: int) -> np.ndarray:
+        """A hash of each run of ``length`` words."""
+        n = max(0, len(words) - length + 1)
+        out = np.zeros(n, np.uint64)
+        for shift in range(length):
+            out = out * np.uint64(0x9E3779B97F4A7C15) + words[shift:shift + n].astype(np.uint64) + np.uint64(1)
+        return out
+
     def _new_walk(self, members: list[int], length: int, rng: np.random.Generator) -> tuple:
         """Random pauses, sampled steps with the words that items have there,
         and the items by hash."""
@@ -130,6 +148,8 @@ class ItemIndex:
 
     def _run_starts(self, ids: np.ndarray) -> np.ndarray:
         """Where an unbroken run of an item's words starts in ``ids``."""
+        if not len(self.runs):
+            return self.runs
         codes = self._run_codes(ids)
         whole = np.ones(len(codes), bool)
         for shift in range(self.run):
@@ -175,6 +195,13 @@ class ItemIndex:
                 distance = prefix_edits(item, region)
                 if distance <= most and distance < best.get((doc, i), (most + 1,))[0]:
                     best[doc, i] = (distance, start - int(bounds[doc]))
+        for length, items in self.short.items():
+            hashes = self._hashes(ids, length)
+            for start in np.flatnonzero(np.isin(hashes, np.array(list(items), np.uint64))).tolist():
+                doc = int(np.searchsorted(bounds, start, "right")) - 1
+                for i in items[int(hashes[start])]:
+                    if np.array_equal(ids[start:min(start + length, bounds[doc + 1])], self.items[i][1]):
+                        best.setdefault((doc, i), (0, start - int(bounds[doc])))
         out: list[list[tuple[int, int, int, float]]] = [[] for _ in texts]
         for (doc, i), (distance, start) in sorted(best.items()):
             item_id, item = self.items[i]
@@ -207,22 +234,23 @@ def matcher(index: ItemIndex, text: str = "text") -> Column:
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
-                          recall: float = 0.99, block_chars: int = 4_000_000) -> DataFrame:
+                          recall: float = 0.99, least_words: int = 2,
+                          block_chars: int = 4_000_000) -> DataFrame:
     """``doc_id``, ``item_id``, ``start_word``, ``edits`` and ``similarity`` of
     each document and benchmark item in it.
 
     A benchmark of any size is compared in blocks of bounded size, each in one
     pass over the documents.
     """
-    found = [docs.select("doc_id", F.explode(matcher(ItemIndex(block, similarity, recall)))
+    found = [docs.select("doc_id", F.explode(matcher(ItemIndex(block, similarity, recall, least_words)))
                          .alias("m")).select("doc_id", "m.*")
              for block in item_blocks(benchmark, block_chars)]
     return reduce(DataFrame.unionByName, found)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
-                  recall: float = 0.99, block_chars: int = 4_000_000) -> DataFrame:
+                  recall: float = 0.99, least_words: int = 2, block_chars: int = 4_000_000) -> DataFrame:
     """The documents, all columns kept, that contain no benchmark item."""
     for block in item_blocks(benchmark, block_chars):
-        docs = docs.where(F.size(matcher(ItemIndex(block, similarity, recall))) == 0)
+        docs = docs.where(F.size(matcher(ItemIndex(block, similarity, recall, least_words))) == 0)
     return docs

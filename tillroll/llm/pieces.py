@@ -23,7 +23,6 @@ import re
 import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import accumulate, islice, repeat
 from operator import add
@@ -196,28 +195,26 @@ class MergeEncoder:
         return b"".join(map(self.content.__getitem__, np.asarray(ids).tolist()))[1:].decode()
 
 
-@lru_cache(maxsize=2)
-def _encoder(model: bytes, dropout: float, seed: int) -> MergeEncoder:
-    return MergeEncoder(model, dropout, seed)
-
-
 def encoded(model: bytes, text: str = "text", dropout: float = 0.1, seed: int = 0,
             document: str | None = None) -> Column:
     """A struct column: ``ids``, and ``exact``, whether they were decoded again
     to the same text (null for a null text).
 
     Dropout draws anew for each text and, if given, each value of the column
-    ``document``.
+    ``document``.  Each task has an encoder of its own, so that the memory of its
+    cuts is free again when the task ends.
     """
 
     @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())),
                               StructField("exact", BooleanType())]))
-    def encode(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
-        encoder = _encoder(model, dropout, seed)
-        ids = [None if t is None else encoder.encode(t, k) for t, k in zip(texts, keys.tolist())]
-        exact = [None if i is None else encoder.decode(i) == t for i, t in zip(ids, texts)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                             "exact": pd.Series(exact, dtype=object)})
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        encoder = MergeEncoder(model, dropout, seed)
+        for texts, keys in batches:
+            ids = [None if t is None else encoder.encode(t, k) for t, k in zip(texts, keys.tolist())]
+            exact = [None if i is None else encoder.decode(i) == t for i, t in zip(ids, texts)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "exact": pd.Series(exact, dtype=object)})
+        encoder.cuts.clear()      # they refer to the encoder, which would live on
 
     return encode(text, F.xxhash64(text, *[document] * (document is not None)))
 
@@ -226,9 +223,10 @@ def decoded(model: bytes, ids: str = "ids") -> Column:
     """The text of a column of ids."""
 
     @F.pandas_udf(StringType())
-    def decode(rows: pd.Series) -> pd.Series:
-        encoder = _encoder(model, 0.0, 0)
-        return pd.Series([None if r is None else encoder.decode(r) for r in rows], dtype=object)
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = MergeEncoder(model)
+        for rows in batches:
+            yield pd.Series([None if r is None else encoder.decode(r) for r in rows], dtype=object)
 
     return decode(ids)
 

@@ -127,8 +127,12 @@ def near_duplicates(docs: DataFrame, width: int = 4, max_distance: int = 4) -> D
 def deduplicate(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of each component, with all its columns: the one with the
     smallest ``doc_id``; between rows that share it, any one."""
-    best = (near_duplicates(docs, width, max_distance).groupBy("component")
-            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("best"))
-            .select(F.col("best.row_key").alias("_row_key")))
-    return (docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-            .join(best, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key"))
+    found = near_duplicates(docs, width, max_distance)
+    best = cut_lineage(found.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("best"))
+        .select(F.col("best.row_key").alias("_row_key")))
+    kept = docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(best, "_row_key", "left_semi")
+    # whole texts are only grouped if some row is there twice
+    if not found.groupBy("row_key").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["_row_key"])
+    return kept.drop("_row_key")
