@@ -1,6 +1,5 @@
-"""Toxicity: likelihoods that sum to one, held-out accuracy, odd rows."""
+"""Toxicity: likelihoods that sum to one, passages, held-out accuracy, odd rows."""
 
-import pickle
 import random
 
 import numpy as np
@@ -20,13 +19,21 @@ def made_up_text(rng, toxic):
 
 
 def test_each_model_is_a_distribution():
-    grams = [a + b + c + d + e for a in "ab" for b in "ab" for c in "ab" for d in "ab" for e in "ab"]
-    rng = random.Random(1)
-    models = tox.ClassModels({g: rng.randint(1, 9) for g in grams[::2]},
-                             {g: rng.randint(1, 9) for g in grams[::3]})
-    for model in models.models:
-        for context in ("abab", "bbbb", "aaab"):
-            assert abs(sum(model(context + letter) for letter in "ab") - 1) < 1e-9
+    rng = np.random.default_rng(1)
+    toxic, ordinary = rng.poisson(0.5, 500), rng.poisson(2, 500)
+    for counts in ((toxic, ordinary), (toxic, 0 * ordinary), (0 * toxic, ordinary)):
+        known = counts[0] + counts[1] > 0
+        for chances in tox.likelihoods(*counts):
+            assert abs(chances.sum() - 1) < 1e-9 and (chances[known] > 0).all() and not chances[~known].any()
+
+
+def test_the_worst_passage_decides():
+    weights = np.zeros(tox.SLOTS, np.float32)
+    weights[tox.slots_of(["bad", "rude", "fine"])] = 4, 3, -9
+    difference = tox.ToxicityModel(weights).difference
+    assert difference("x " * 9999 + "Bad") == difference("bad") == 4 / 1.5
+    assert difference("bad, rude") == 7 / 2.5 and difference("bad fine rude") == 4 / 1.5
+    assert difference("fine") == difference(None) == difference("12 ##") == 0
 
 
 def test_held_out_accuracy_and_odd_rows(spark):
@@ -49,9 +56,9 @@ def test_held_out_accuracy_and_odd_rows(spark):
 def test_every_labelled_text_outside_the_curve_is_counted(spark):
     words = ["".join("abcdefghij"[int(digit)] for digit in f"{i:04}") for i in range(400)]
     docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
-    toxic, ordinary = pickle.loads(tox.fit(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"), 40).counts)
-    assert sum(" " + word in toxic for word in words[1::2]) > 160
-    assert sum(" " + word in ordinary for word in words[::2]) > 160
+    weights = tox.fit(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"), 40).weights
+    assert (weights[tox.slots_of(words[1::2])] > 0).sum() > 160
+    assert (weights[tox.slots_of(words[::2])] < 0).sum() > 160
 
 
 def test_nothing_to_learn_from(spark):

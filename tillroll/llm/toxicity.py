@@ -1,12 +1,17 @@
-"""Toxicity from two Kneser-Ney letter models, one per class.
+"""Toxicity from two Kneser-Ney word models, one per class.
 
-Both models give the likelihood of each letter after the four before it.  The
-counts of long contexts belong to a class, while the models back off to shared
-counts for short ones, so an expression that neither class knows weighs
-nothing.  The difference of the two log-likelihoods, per letter, rates each word;
-a text is as toxic as its worst word, however long it is.  A logistic curve,
-fitted on labelled documents that the models haven't seen, turns this into a
-probability.
+The models give the likelihood of each word in toxic and in ordinary text.  What
+a class hasn't counted gets its share of the shared backoff counts: a rare word
+weighs little, and a word that neither class knows weighs nothing.  The difference
+of the two log-likelihoods is taken over every passage of up to :data:`PASSAGE`
+words, in proportion to its length, and a text is as toxic as its worst passage.
+One insult in a long text therefore counts as much as in a short one.  A rising
+curve, fitted on labelled documents that the models haven't seen, turns the
+difference into a probability.
+
+Words are counted once per document, so that a document which repeats itself can't
+make a word look toxic, and in a hashed table of fixed size.  The model is as large
+for any amount of text.
 
 Defined results: words are runs of letters in lower case; a text without any
 has a difference of 0.  Without labelled documents of both classes every score
@@ -15,13 +20,10 @@ is 0.  Input columns named like a result column are replaced.
 
 from __future__ import annotations
 
-import pickle
 import re
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from math import exp, log
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -29,153 +31,116 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-#: Letters per n-gram, and how many of them at most are counted for all classes.
-ORDER, SHARED = 5, 3
+#: Entries of the count table.
+SLOTS = 1 << 21
 
-#: A shorter word counts as this long, so that one odd letter isn't an expression.
-SHORT_WORD = 6
+#: Words of the longest passage, and how many a passage counts for beyond its own,
+#: so that a single word needs more to stand out than several.
+PASSAGE, SLACK = 4, 0.5
 
 _DISCOUNT = 0.75
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-class Backoff:
-    """Kneser-Ney likelihood of an n-gram's last letter given the others."""
-
-    def __init__(self, counts: dict[str, int], lower: Callable[[str], float]):
-        self.counts, self.lower = counts, lower
-        self.totals: defaultdict[str, int] = defaultdict(int)
-        self.kinds: defaultdict[str, int] = defaultdict(int)
-        for gram, n in counts.items():
-            self.totals[gram[:-1]] += n
-            self.kinds[gram[:-1]] += 1
-
-    def __call__(self, gram: str) -> float:
-        lower, context = self.lower(gram[1:]), gram[:-1]
-        total = self.totals.get(context)
-        if not total:
-            return lower
-        return (max(self.counts.get(gram, 0) - _DISCOUNT, 0)
-                + _DISCOUNT * self.kinds[context] * lower) / total
-
-
-def continuations(counts: dict[str, int]) -> dict[str, int]:
-    """In how many ways each n-gram without its first letter is continued to
-    the left."""
-    out: defaultdict[str, int] = defaultdict(int)
-    for gram in counts:
-        out[gram[1:]] += 1
-    return out
-
-
-class ClassModels:
-    """The letter models of toxic and ordinary text, from n-gram counts."""
-
-    def __init__(self, toxic: dict[str, int], ordinary: dict[str, int]):
-        shared = {**toxic, **ordinary}
-        tables = []
-        for _ in range(ORDER - 1):
-            shared = continuations(shared)
-            tables.append(shared)
-        letters = max(1, len(tables[-1]))
-        model: Callable[[str], float] = lambda gram: 1 / letters
-        for table in reversed(tables[-SHARED:]):
-            model = Backoff(table, model)
-        self.models = []
-        for counts in (toxic, ordinary):
-            levels = [counts]
-            while len(levels) < ORDER - SHARED:
-                levels.append(continuations(levels[-1]))
-            own = model
-            for level in reversed(levels):
-                own = Backoff(level, own)
-            self.models.append(own)
-        self.gram = lru_cache(maxsize=500_000)(self._gram)
-        self.word = lru_cache(maxsize=200_000)(self._word)
-
-    def _gram(self, gram: str) -> float:
-        toxic, ordinary = self.models
-        return log(toxic(gram) / ordinary(gram))
-
-    def _word(self, word: str) -> float:
-        padded = " " * (ORDER - 1) + word + " "
-        total = sum(self.gram(padded[i:i + ORDER]) for i in range(len(word) + 1))
-        return total / max(len(word) + 1, SHORT_WORD)
+def slots_of(words: list[str]) -> np.ndarray:
+    """Place of each word in the count table."""
+    return np.fromiter((crc32(w.encode("utf-8", "replace")) for w in words), np.int64, len(words)) % SLOTS
 
-    def difference(self, text: str | None) -> float:
-        """The largest log-likelihood difference per letter of any word."""
-        return max(map(self.word, set(_WORD.findall((text or "").lower()))), default=0.0)
+
+def words_of(text: str | None) -> list[str]:
+    return _WORD.findall((text or "").lower())
 
 
-@lru_cache(maxsize=2)
-def _models(packed: bytes) -> ClassModels:
-    return ClassModels(*pickle.loads(packed))
+def likelihoods(toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Kneser-Ney likelihood of every entry in both classes, from its counts.  What
+    discounting frees is dealt by the number of classes that know an entry."""
+    shared = (toxic > 0).astype(float) + (ordinary > 0)
+    shared /= max(1.0, shared.sum())
+    return tuple(shared if not counts.any() else
+                 (np.maximum(counts - _DISCOUNT, 0) + _DISCOUNT * np.count_nonzero(counts) * shared) / counts.sum()
+                 for counts in (toxic, ordinary))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Packed n-gram counts of both classes, and the logistic curve."""
+    """Log-likelihood difference of every entry, and points of the curve from a
+    text's difference to its score."""
 
-    counts: bytes
-    offset: float
-    slope: float
+    weights: np.ndarray
+    differences: np.ndarray | None = None
+    scores: np.ndarray | None = None
+
+    def difference(self, text: str | None) -> float:
+        """The largest difference per word of any passage, and at least 0."""
+        sums, worst = np.cumsum(np.concatenate([[0.0], self.weights[slots_of(words_of(text))]])), 0.0
+        for length in range(1, min(PASSAGE, len(sums) - 1) + 1):
+            worst = max(worst, float((sums[length:] - sums[:-length]).max()) / (length + SLACK))
+        return worst
 
     def score(self, text: str | None) -> float:
-        x = self.offset + self.slope * _models(self.counts).difference(text)
-        return 1 / (1 + exp(-min(50.0, max(-50.0, x))))
+        return float(np.interp(self.difference(text), self.differences, self.scores))
 
 
-def fit_curve(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
-    """Offset and slope of the logistic curve for documents counted by ``x``;
-    a slight pull to 0 keeps the slope finite where the classes don't overlap."""
+def fit_curve(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Points of the rising curve that fits the share of toxic documents best
+    (isotonic regression), for documents counted by ``x``."""
     if not toxic.sum() or not ordinary.sum():
-        return -50.0, 0.0
-    design, w = np.stack([np.ones_like(x), x], 1), np.zeros(2)
-    for _ in range(100):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -50, 50)))
-        slope = design.T @ (toxic - (toxic + ordinary) * p) - 1e-3 * w
-        curve = (design.T * ((toxic + ordinary) * p * (1 - p))) @ design + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curve, slope)
-        w += step * min(1.0, 5 / np.abs(step).max())
-        if np.abs(step).max() < 1e-6:
-            break
-    return float(w[0]), float(w[1])
+        return np.zeros(1), np.zeros(1)
+    groups: list[np.ndarray] = []              # documents, toxic ones, sum of x
+    for at in np.argsort(x):
+        n = toxic[at] + ordinary[at]
+        groups.append(np.array([n, toxic[at], n * x[at]]))
+        while len(groups) > 1 and groups[-2][1] * groups[-1][0] >= groups[-1][1] * groups[-2][0]:
+            groups[-2:] = [groups[-2] + groups[-1]]
+    n, toxic, total = np.array(groups).T
+    # half a document of either kind keeps small groups from being certain
+    return total / n, np.maximum.accumulate((toxic + 0.5) / (n + 1))
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``slot`` and the number of ``toxic`` and ``ordinary`` documents that hold one
+    of its words, from ``text`` and ``toxic``."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((2, SLOTS), np.int32)
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                counts[0 if toxic else 1, slots_of(list(set(words_of(text))))] += 1
+        slot = np.flatnonzero(counts.any(axis=0))
+        yield pd.DataFrame({"slot": slot, "toxic": counts[0, slot], "ordinary": counts[1, slot]})
+
+    return (texts.select("text", "toxic").mapInPandas(count, "slot long, toxic long, ordinary long")
+            .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_fitted: int = 50_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
     A quarter of them, about ``max_fitted`` at most, only fits the curve; a hash
-    of their ``doc_id`` chooses them.  The n-grams of all others are counted,
-    also those seen once.  The driver and every task hold one entry per distinct
-    n-gram, however many documents there are.
+    of their ``doc_id`` chooses them.  The words of all others are counted, also
+    those seen once.
     """
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(0.25, max_fitted / max(1, marks.count()))
     fits_curve = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share
     texts = docs.select("doc_id", "text")
-    words = (texts.join(marks.where(~fits_curve), "doc_id")
-             .select("toxic", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
-             .where("word != ''").groupBy("toxic", "word").agg(F.count(F.lit(1)).alias("n")))
-    padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
-    grams = (words.select("toxic", "n", F.explode(F.transform(
-                 F.sequence(F.lit(1), F.length("word") + 1),
-                 lambda i: F.substring(padded, i, F.lit(ORDER)))).alias("gram"))
-             .groupBy("gram").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"),
-                                  F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary"))
-             .toPandas())
-    counts = pickle.dumps([dict(zip(part["gram"], part[c].tolist())) for c in ("toxic", "ordinary")
-                           for part in [grams[grams[c] > 0]]])
+    counted = count_words(texts.join(marks.where(~fits_curve).hint("merge"), "doc_id")).toPandas()
+    counts = np.zeros((2, SLOTS))
+    counts[:, counted["slot"]] = counted[["toxic", "ordinary"]].to_numpy().T
+    toxic, ordinary = likelihoods(*counts)
+    known = toxic > 0
+    weights = np.zeros(SLOTS, np.float32)
+    weights[known] = np.log(toxic[known] / ordinary[known])
+    model = ToxicityModel(weights)
 
     @F.pandas_udf(DoubleType())
     def difference(texts: pd.Series) -> pd.Series:
-        return pd.Series([_models(counts).difference(t) for t in texts], dtype=float)
+        return pd.Series([model.difference(t) for t in texts], dtype=float)
 
     seen = (texts.join(F.broadcast(marks.where(fits_curve)), "doc_id")
             .select("toxic", F.round(difference("text"), 2).alias("x"))
             .groupBy("x").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).toPandas())
-    x, toxic, n = (seen[c].to_numpy(float) for c in ("x", "toxic", "n"))
-    return ToxicityModel(counts, *fit_curve(x, toxic, n - toxic))
+    x, marked, n = (seen[c].to_numpy(float) for c in ("x", "toxic", "n"))
+    return ToxicityModel(weights, *fit_curve(x, marked, n - marked))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
