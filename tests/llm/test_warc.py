@@ -53,6 +53,16 @@ def test_pages_round_trip(spark, tmp_path):
     assert zlib.decompressobj(31).decompress(member).startswith(b"WARC/1.1")
 
 
+def test_copies_without_an_id_revisit_the_stored_page(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "a", "same"), (2, "b", "same"), (2, "c", "other"), (1, "d", "other")],
+                                  "page_id long, url string, html string")
+    warc.write_archives(pages, f"{tmp_path}/one")
+    warc.normalise(spark, f"{tmp_path}/one", f"{tmp_path}/own")
+    found = warc.read_pages(spark, f"{tmp_path}/own").collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0) for r in found) == [
+        (0, "revisit", 2), (1, "revisit", 2), (2, "response", 0), (2, "response", 0)]
+
+
 def test_small_payloads_and_missing_ids(spark, tmp_path):
     pages = spark.createDataFrame([(1, "a", "ab"), (2, "a", "ab"), (None, None, None)],
                                   "page_id long, url string, html string")

@@ -22,11 +22,12 @@ from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, BooleanType
 
 from tillroll.session import cut_lineage
 
@@ -69,11 +70,32 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0,
     """Write one record per page, each file compressed as a single stream.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
-    with the largest ``page_id`` is stored and the others revisit it.
+    with the largest ``page_id`` is stored and the others revisit it.  Repeated
+    payloads are found by their digests.  A bitmap of fixed size marks those, so
+    that nearly all other pages are written where they are read.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    stored = rows.groupBy("digest").agg(F.max("page_id").alias("stored"))
+    digests = rows.where(F.octet_length("payload") >= least_bytes).select("page_id", "digest")
+    stored = cut_lineage(digests.groupBy("digest").agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").drop("n"))
+    bit = F.conv(F.substring("digest", 1, 6), 16, 10).cast("int")
+    marked = np.zeros(1 << 24, bool)
+    marked[stored.select(bit.alias("bit")).distinct().toPandas()["bit"]] = True
+    bitmap = np.packbits(marked)
+
+    @F.pandas_udf(BooleanType())
+    def may_repeat(bits: pd.Series) -> pd.Series:
+        return pd.Series(bitmap[bits // 8] >> (7 - bits % 8) & 1 == 1)
+
+    # what revisits what is settled without payloads; these then meet it page by page
+    revisits = (digests.join(stored.hint("merge"), "digest").where(~F.col("page_id").eqNullSafe(F.col("stored")))
+                .select(F.col("page_id").alias("visitor"), F.col("digest").alias("seen"),
+                        F.col("stored").cast("string").alias("refers_to")).distinct())
+    doubtful = rows.where(may_repeat(bit)).join(
+        revisits.hint("merge"), F.col("page_id").eqNullSafe(F.col("visitor")) & (F.col("digest") == F.col("seen")), "left")
+    records = rows.where(~may_repeat(bit)).withColumn("refers_to", F.lit(None).cast("string")).unionByName(
+        doubtful.select(*rows.columns, "refers_to"))
 
     @F.pandas_udf(BinaryType())
     def record(page_id: pd.Series, url: pd.Series, payload: pd.Series, digest: pd.Series,
@@ -82,10 +104,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0,
                           for i, u, p, d, r in zip(page_id, url, payload, digest, refers_to)],
                          dtype=object)
 
-    repeated = (F.octet_length("payload") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("stored"))
-    (rows.join(stored, "digest").withColumn("refers_to", F.when(repeated, F.col("stored").cast("string")))
-     .select(record(F.col("page_id").cast("string"), "url", "payload", "digest", "refers_to")
-             .cast("string"))
+    (records.select(record(F.col("page_id").cast("string"), "url", "payload", "digest", "refers_to")
+                    .cast("string"))
      .write.option("lineSep", "\n").option("compression", "gzip").text(path))
 
 
@@ -190,4 +210,4 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("part"), "content")
     index = (spark.read.parquet(f"{path}/index").groupBy("part")
              .agg(F.collect_list(F.struct("offset", "length")).alias("spans")))
-    return files.join(index, "part").select("content", "spans").mapInPandas(_pages, PAGE_SCHEMA)
+    return files.join(index.hint("merge"), "part").select("content", "spans").mapInPandas(_pages, PAGE_SCHEMA)
