@@ -21,9 +21,11 @@ import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,9 @@ from tillroll.session import cut_lineage
 _GZIP = 16 + zlib.MAX_WBITS
 _CHUNK = 1 << 20
 
+#: Compressed bytes that a task reads.
+READ_BYTES = 8 << 20
+
 PAGE_SCHEMA = ("page_id long, payload_bytes long, payload_digest string, record_type string, "
                "refers_to long")
 
@@ -196,18 +201,31 @@ def parse_page(record: bytes) -> tuple[int | None, int, str, str, int | None]:
 
 def _pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for content, spans in zip(batch["content"], batch["spans"]):
-            rows = [parse_page(b"".join(inflate(content[s["offset"]:s["offset"] + s["length"]])))
-                    for s in spans]
-            yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest",
-                                              "record_type", "refers_to"]).astype(
-                {"page_id": "Int64", "refers_to": "Int64"})
+        rows = []
+        for path, spans in batch.groupby("path", sort=False):
+            # neighbours are read in one go
+            start, ends = int(spans["offset"].min()), spans["offset"] + spans["length"]
+            storage, name = FileSystem.from_uri(unquote(path))
+            with storage.open_input_file(name) as archive:
+                content = archive.read_at(int(ends.max()) - start, start)
+            rows += [parse_page(b"".join(inflate(content[a - start:b - start])))
+                     for a, b in zip(spans["offset"], ends)]
+        yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest",
+                                          "record_type", "refers_to"]).astype(
+            {"page_id": "Int64", "refers_to": "Int64"})
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of normalised archives, each opened at its offset."""
+    """One row per record of normalised archives, each opened at its offset.
+
+    Only the index is moved between tasks, which then read about
+    :data:`READ_BYTES` of the archives each, wherever a file begins or ends.
+    """
     files = spark.read.format("binaryFile").load(f"{path}/archives").select(
-        F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("part"), "content")
-    index = (spark.read.parquet(f"{path}/index").groupBy("part")
-             .agg(F.collect_list(F.struct("offset", "length")).alias("spans")))
-    return files.join(index.hint("merge"), "part").select("content", "spans").mapInPandas(_pages, PAGE_SCHEMA)
+        F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("part"),
+        F.col("_metadata.file_path").alias("path"))
+    index = spark.read.parquet(f"{path}/index").join(files, "part")
+    size = spark.read.parquet(f"{path}/index").agg(F.sum("length")).first()[0] or 0
+    return (index.select("path", "offset", "length")
+            .repartitionByRange(1 + size // READ_BYTES, "path", "offset").sortWithinPartitions("path", "offset")
+            .mapInPandas(_pages, PAGE_SCHEMA))
