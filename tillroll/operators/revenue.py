@@ -182,8 +182,7 @@ def day_summary(daily: DataFrame) -> DataFrame:
 def country_list(clean: DataFrame) -> DataFrame:
     """Distinct non-NULL countries with their 1-based position in code-point
     order.  Country is free text, so the distinct values are materialized
-    and numbered with the size-checked exact ranking (one task for a modest
-    number of values, range partitions beyond)."""
+    and numbered by the distributed ranking."""
     countries = cut_lineage(
         clean.where(F.col("Country").isNotNull()).select("Country").distinct())
     ranked = exact_positions(countries, ["Country"], "position")
