@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -37,32 +38,68 @@ def test_without_dropout_ids_equal_the_library(model):
             assert encoder.encode(text).tolist() == library.encode(text), text
 
 
-def test_dropout_varies_by_key_and_decodes_exactly(model):
+def plain_dropout(encoder, model, text, key):
+    """Ids by one agenda per word, searched from the start at every step."""
+    library, ids = sentencepiece.SentencePieceProcessor(model_proto=model), []
+    document = pieces.keyed_hash(np.array([key], np.uint64), encoder.seed)
+    for place, word in enumerate(encoder.words.findall(" " + text)):
+        word_key = pieces.keyed_hash(document, place)
+        parts, closed, step = [{" ": "▁", "▁": "\0▁"}.get(c, c) for c in word], set(), 0
+        marks = list(range(len(parts)))          # where each part begins
+        while True:
+            unions = [(-library.get_score(encoder.ids[a + b]), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
+                      if a + b in encoder.ids and (marks[i], a, b) not in closed]
+            if not unions:
+                break
+            step, i = step + 1, min(unions)[1]
+            if (int(pieces.keyed_hash(word_key, step)[0]) >> 11) / 2**53 < encoder.dropout:
+                closed.add((marks[i], parts[i], parts[i + 1]))
+                continue
+            parts[i] += parts.pop(i + 1)
+            del marks[i + 1]
+        for part in parts:
+            ids += [encoder.ids[part]] if part in encoder.ids else [
+                encoder.bytes[b] for b in part.replace("\0▁", "▁").encode()]
+    return ids
+
+
+def test_dropout_equals_a_plain_agenda(model):
+    texts = [t for t in TEXTS if t and len(t) < 1000] + made_up_texts(150) + ["abcab" * 30 + " the" * 9]
+    for dropout in (0.1, 0.5):
+        encoder = pieces.MergeEncoder(model, dropout, 5)
+        for key, text in enumerate(texts):
+            assert encoder.encode(text, key).tolist() == plain_dropout(encoder, model, text, key), text
+
+
+def test_dropout_varies_by_seed_and_decodes_exactly(model):
     encoders = [pieces.MergeEncoder(model, 0.3, seed) for seed in (1, 2)]
     plain = pieces.MergeEncoder(model)
     texts = TEXTS + made_up_texts(300)
     cuts = [[e.encode(t).tolist() for t in texts] for e in encoders]
     assert cuts[0] != cuts[1] and sum(map(len, cuts[0])) > sum(len(plain.encode(t)) for t in texts)
-    assert cuts[0] == [e.encode(t).tolist() for e in [pieces.MergeEncoder(model, 0.3, 1)] for t in texts]
     for encoder, ids in zip(encoders, cuts):
         assert [encoder.decode(i) for i in ids] == texts
 
 
 def test_every_repeat_of_a_word_draws_its_own_cut(model):
     encoder = pieces.MergeEncoder(model, 0.1)
-    _, steps = encoder.cut(" understanding")
     ids = encoder.encode("understanding " * 4000).tolist()
     starts = [i for i, piece in enumerate(ids) if encoder.content[piece].startswith(b" ")]
     cuts = [tuple(ids[a:b]) for a, b in zip(starts, starts[1:])]
     assert len(set(cuts)) > 20
     whole = tuple(pieces.MergeEncoder(model).encode("understanding").tolist())
+    steps = len(" understanding") - len(whole)
     assert cuts.count(whole) / len(cuts) > 0.9 ** steps - 0.04
 
 
-def test_a_full_cache_changes_no_cut(model):
-    texts = made_up_texts(100)
-    large, small = pieces.MergeEncoder(model, 0.2), pieces.MergeEncoder(model, 0.2, cached_cuts=4)
-    assert [large.encode(t, 7).tolist() for t in texts] == [small.encode(t, 7).tolist() for t in texts]
+@pytest.mark.parametrize("dropout", [0, 0.2])
+def test_texts_encoded_together_get_the_same_ids(model, monkeypatch, dropout):
+    texts, encoder = TEXTS + made_up_texts(200), pieces.MergeEncoder(model, dropout)
+    alone = [encoder.encode(t, k).tolist() for k, t in enumerate(texts)]
+    for group, rows in ((1 << 20, 8192), (500, 7)):
+        monkeypatch.setattr(pieces, "_GROUP", group)
+        monkeypatch.setattr(pieces, "_ROWS", rows)
+        assert [i.tolist() for i in encoder.encode_all(texts, range(len(texts)))] == alone
 
 
 def test_equal_texts_of_different_documents_are_cut_differently(spark, model_file):
@@ -70,12 +107,11 @@ def test_equal_texts_of_different_documents_are_cut_differently(spark, model_fil
     assert pieces.encode_documents(docs, model_file, 0.1).select("ids").distinct().count() > 4
 
 
-def test_scan_and_heap_merge_alike(model, monkeypatch):
-    texts = made_up_texts(200)
-    scan, heap = (pieces.MergeEncoder(model, 0.2) for _ in range(2))
-    scanned = [scan.encode(t).tolist() for t in texts]
-    monkeypatch.setattr(pieces, "_SHORT", 0)
-    assert [heap.encode(t).tolist() for t in texts] == scanned
+def test_matrix_and_heap_merge_alike(model, monkeypatch):
+    texts, encoder = made_up_texts(200), pieces.MergeEncoder(model, 0.2)
+    together = [encoder.encode(t).tolist() for t in texts]
+    monkeypatch.setattr(pieces, "_WIDTHS", (1,))
+    assert [encoder.encode(t).tolist() for t in texts] == together
 
 
 def test_full_dropout_leaves_single_characters(model):

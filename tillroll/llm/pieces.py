@@ -2,15 +2,15 @@
 
 Pieces are merged as in byte-pair encoding: the agenda offers the pair whose
 union ranks highest in the vocabulary, leftmost first.  With dropout, each
-candidate is skipped with the same chance, drawn anew at every place in every
-document, so each repeat of a word can be cut in another way.  The same seed,
-document and text always give the same ids, on any executor.  Without dropout
-the result equals the SentencePiece library's.
+candidate is skipped with the same chance, decided by a hash of the seed, the
+document, the word's place in it and the step, so each repeat of a word can be
+cut in another way.  The same seed, document and text always give the same ids,
+on any executor.  Without dropout the result equals the SentencePiece library's.
 
 Merges never cross from a letter to a following space, so texts are encoded
-word by word.  What a word becomes depends only on which steps of its merging
-are skipped; a bounded cache keeps cuts by word and skipped steps, which saves
-time and never limits the draw.
+word by word.  The agendas of thousands of words advance together, one step of
+each at a time, as rows of a matrix.  Equal words are merged once per group of
+texts, and again only where a step is skipped.
 
 Defined results: a null text gives null ids; an empty one gives none.
 Characters outside the vocabulary, and the space symbol itself, become bytes,
@@ -21,11 +21,9 @@ from __future__ import annotations
 
 import re
 import string
-from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
-from itertools import accumulate, islice, repeat
-from operator import add
 
 import numpy as np
 import pandas as pd
@@ -35,107 +33,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType, StructField,
                                StructType)
 
-#: How pieces write a space; a text's own such symbol is kept apart from it.
-_SPACE, _FOREIGN = "▁", "▁\0"
-_SYMBOLS = {" ": _SPACE, _SPACE: _FOREIGN}
-
-#: Score of a pair that isn't merged; characters up to which scanning is faster.
-_NEVER, _SHORT = float("inf"), 48
-
-#: With dropout, longer words hardly ever get the same cut twice and aren't cached.
-_CACHED = 20
-
-
-def _merge_by_scan(parts: list[str], score: Callable[[str, float], float],
-                   skips: Iterator[int]) -> tuple[list[str], int]:
-    """Merge the best pair again and again, found by scanning all of them, but
-    skip it at the steps ``skips`` (from 1, ascending).  Also gives the number of steps."""
-    step, skip = 0, next(skips, 0)
-    scores = list(map(score, map(add, parts, parts[1:]), repeat(_NEVER)))
-    while scores and (best := min(scores)) < _NEVER:
-        i = scores.index(best)
-        step += 1
-        if step == skip:
-            scores[i], skip = _NEVER, next(skips, 0)
-            continue
-        parts[i] += parts.pop(i + 1)
-        del scores[i]
-        if i < len(scores):
-            scores[i] = score(parts[i] + parts[i + 1], _NEVER)
-        if i:
-            scores[i - 1] = score(parts[i - 1] + parts[i], _NEVER)
-    return parts, step
-
-
-def _merge_by_heap(parts: list[str | None], score: Callable[[str, float], float],
-                   skips: Iterator[int]) -> tuple[list[str], int]:
-    """The same with a heap, whose cost per merge hardly grows with the word."""
-    step, skip = 0, next(skips, 0)
-    after = list(range(1, len(parts) + 1))
-    before = list(range(-1, len(parts) - 1))
-    heap: list[tuple[float, int, int, str]] = []
-
-    def push(left: int, right: int) -> None:
-        union = parts[left] + parts[right]
-        if (found := score(union, _NEVER)) < _NEVER:
-            heappush(heap, (found, left, right, union))
-
-    for i in range(len(parts) - 1):
-        push(i, i + 1)
-    while heap:
-        _, left, right, union = heappop(heap)
-        if parts[left] is None or parts[right] is None or parts[left] + parts[right] != union:
-            continue       # one of the two has been merged meanwhile
-        step += 1
-        if step == skip:
-            skip = next(skips, 0)
-            continue
-        parts[left], parts[right], after[left] = union, None, after[right]
-        if after[left] < len(parts):
-            before[after[left]] = left
-            push(left, after[left])
-        if left:
-            push(before[left], left)
-    return [p for p in parts if p is not None], step
-
-
-class _Cuts(dict):
-    """Cuts and their numbers of steps.  The key is a word, or the key of another
-    cut and the next step to skip.  When there are too many, the half met first
-    stays, since frequent words are met early."""
-
-    def __init__(self, encoder: "MergeEncoder", most: int):
-        self.encoder, self.most = encoder, most
-
-    def __missing__(self, key: str | tuple) -> tuple[bytes, float]:
-        if self.encoder.dropout and len(key) > _CACHED:
-            return b"", _NEVER       # not cut before its skips are drawn
-        if len(self) >= self.most:
-            first = list(islice(self.items(), self.most // 2))
-            self.clear()
-            self.update(first)
-        word, skips = key, []
-        while not isinstance(word, str):
-            word, skip = word
-            skips.append(skip)
-        self[key] = found = self.encoder.cut(word, reversed(skips))
-        return found
+#: How pieces write a space.
+_SPACE = "▁"
+
+#: Symbols are piece ids, or this number plus the code point of a character without a piece.
+_CHARACTER = 1 << 24
+
+#: Rank of a pair that isn't merged.
+_NEVER = np.iinfo(np.int32).max
+
+#: Most characters of the words in one matrix; longer words have a heap each.
+_WIDTHS = (8, 16, 32, 64)
+
+#: Rows of a matrix, and characters of the texts that are encoded together.
+_ROWS, _GROUP = 8192, 1 << 20
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """SplitMix64's output function."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def keyed_hash(keys: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+    """A hash of 64-bit keys and a number each."""
+    return _mixed(keys + np.asarray(number).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions from each start on, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
 class MergeEncoder:
-    """Encoder and decoder for a byte-pair SentencePiece model, given as its file's bytes."""
+    """Encoder and decoder for a byte-pair SentencePiece model with byte pieces,
+    given as its file's bytes."""
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0,
-                 cached_cuts: int = 400_000):
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(model.get_piece_size())
-        self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
+        byte_ids = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
         plain = [i for i in ids
                  if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.ids = {model.id_to_piece(i): i for i in plain}
-        self.scores = {model.id_to_piece(i): -model.get_score(i) for i in plain}
         self.content = {i: model.id_to_piece(i).replace(_SPACE, " ").encode() for i in plain}
-        self.content |= {i: bytes([b]) for b, i in self.bytes.items()}
+        self.content |= {i: bytes([b]) for b, i in byte_ids.items()}
+        self.bytes = np.array([byte_ids[b] for b in range(256)], np.int32)
         lines = "" if any("\n" in piece for piece in self.ids) else "\n"
         # a word ends before a mark, unless some piece holds its last letter and a mark
         marks = set(string.punctuation) - {"_"}
@@ -145,50 +90,187 @@ class MergeEncoder:
                                 rf"(?=[{re.escape(''.join(sorted(marks)))}])"
                                 rf"| *[^ {lines}]+| +|{lines or ' '}")
         self.dropout, self.seed = dropout, seed
-        self.cuts = _Cuts(self, cached_cuts)
-
-    def cut(self, word: str, skips: Iterable[int] = ()) -> tuple[bytes, int]:
-        """Ids of one word with the spaces before it, as 32-bit integers, and the
-        number of steps that merging took; the steps ``skips`` merge nothing."""
-        parts = [_SYMBOLS.get(c, c) for c in word]
-        merge = _merge_by_scan if len(parts) <= _SHORT else _merge_by_heap
-        parts, steps = merge(parts, self.scores.get, iter(skips))
-        out: list[int] = []
-        for part in parts:
-            known = self.ids.get(part)
-            if known is not None:
-                out.append(known)
-            else:
-                out += [self.bytes[b] for b in (_SPACE if part == _FOREIGN else part).encode()]
-        return array("i", out).tobytes(), steps
+        self._index_pairs({self.ids[p]: -model.get_score(self.ids[p]) for p in self.ids})
+
+    def _index_pairs(self, scores: dict[int, float]) -> None:
+        """Sorted codes of all pairs of symbols that make a piece, with the
+        piece and its rank, and the symbol of every character."""
+        self.symbols = np.arange(0x110000, dtype=np.int32) + _CHARACTER
+        for piece, i in self.ids.items():
+            if len(piece) == 1 and piece != _SPACE:
+                self.symbols[ord(piece)] = i
+        self.symbols[ord(" ")] = self.ids.get(_SPACE, _CHARACTER + ord(" "))
+
+        def symbol(part: str) -> int | None:
+            return int(self.symbols[ord(part.replace(_SPACE, " "))]) if len(part) == 1 else self.ids.get(part)
+
+        pairs = [(a << 32 | b, i) for piece, i in self.ids.items() for cut in range(1, len(piece))
+                 if (a := symbol(piece[:cut])) is not None and (b := symbol(piece[cut:])) is not None]
+        codes, unions = np.array(sorted(pairs) or [(-1, 0)], np.int64).T
+        ranks = np.unique([scores[i] for i in unions.tolist()], return_inverse=True)[1]
+        # the last entry stands for all pairs that make no piece
+        self.codes = np.append(codes, np.iinfo(np.int64).max)
+        self.unions = np.append(unions, -1).astype(np.int32)
+        self.ranks = np.append(ranks, _NEVER).astype(np.int32)
+
+    def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Union and rank of each pair of symbols."""
+        codes = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.codes, codes)
+        at[self.codes[at] != codes] = -1
+        return self.unions[at], self.ranks[at]
+
+    def _skipped(self, keys: np.ndarray, step: np.ndarray | int) -> np.ndarray:
+        """Whether the words with these keys skip the candidate of this step."""
+        return (keyed_hash(keys, step) >> np.uint64(11)) < self.dropout * 2.0**53
+
+    def _merge_together(self, words: np.ndarray, keys: np.ndarray | None
+                        ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Merge each row of symbols, which -1 precedes and follows.  Gives all
+        remaining symbols, their number per row, and the steps taken."""
+        count, width = words.shape
+        symbols, after = words.ravel(), np.arange(1, words.size + 1)
+        before = after - 2
+        unions, ranks = (np.append(x, x[:1]) for x in self._pairs(symbols[:-1], symbols[1:]))
+        ranks[-1] = _NEVER
+        table, steps, rows, step = ranks.reshape(count, width), np.zeros(count, np.int64), np.arange(count), 0
+        while True:
+            left = rows * width + table[rows].argmin(axis=1)
+            due = ranks[left] < _NEVER
+            rows, left = rows[due], left[due]
+            if not len(rows):
+                break
+            step += 1
+            steps[rows] = step
+            if keys is not None:
+                skipped = self._skipped(keys[rows], step)
+                ranks[left[skipped]] = _NEVER
+                left = left[~skipped]
+            right = after[left]
+            beyond, earlier = after[right], before[left]
+            symbols[left], symbols[right], ranks[right] = unions[left], -1, _NEVER
+            after[left], before[beyond] = beyond, left
+            unions[left], ranks[left] = self._pairs(symbols[left], symbols[beyond])
+            unions[earlier], ranks[earlier] = self._pairs(symbols[earlier], symbols[left])
+        rest = words >= 0
+        return words[rest], rest.sum(axis=1), steps
+
+    def _merge_alone(self, word: np.ndarray, key: np.ndarray | None) -> np.ndarray:
+        """The same for one long word, with a heap, whose cost per merge hardly
+        grows with the word."""
+        # a candidate arises per pair at first, and two per merge
+        skips = (np.zeros(1, bool) if key is None
+                 else self._skipped(key, np.arange(1, 3 * len(word) + 1))).tolist()
+        parts, end = word.tolist(), len(word)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        unions, ranks = self._pairs(word[:-1], word[1:])
+        heap = [(ranks[i].item(), i, i + 1, parts[i], parts[i + 1], unions[i].item())
+                for i in np.flatnonzero(ranks < _NEVER).tolist()]
+        heap.sort()
+        step = 0
+        while heap:
+            _, left, right, a, b, union = heappop(heap)
+            if parts[left] != a or parts[right] != b or after[left] != right:
+                continue       # one of the two has been merged meanwhile
+            step += 1
+            if key is not None and skips[step - 1]:
+                continue
+            parts[left], parts[right], after[left] = union, -1, after[right]
+            if after[left] < end:
+                before[after[left]] = left
+            for i, j in ((left, after[left]), (before[left], left)):
+                if i >= 0 and j < end:
+                    code = parts[i] << 32 | parts[j]
+                    at = int(self.codes.searchsorted(code))
+                    if self.codes[at] == code:
+                        heappush(heap, (self.ranks[at].item(), i, j, parts[i], parts[j], self.unions[at].item()))
+        return np.array([p for p in parts if p >= 0], np.int32)
+
+    def _merge(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+               keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Merge the words at ``starts``.  Gives all remaining symbols, where
+        each word's begin, their number, and the steps taken (0 for long words)."""
+        found, size = [np.zeros(0, np.int32)], 0
+        begins, counts, steps = (np.zeros(len(starts), np.int64) for _ in range(3))
+        shorter = 0
+        for width in _WIDTHS:
+            fitting = np.flatnonzero((lengths > shorter) & (lengths <= width))
+            shorter = width
+            for i in range(0, len(fitting), _ROWS):
+                rows = fitting[i:i + _ROWS]
+                words = np.full((len(rows), width + 2), -1, np.int32)
+                words[:, 1:-1][np.arange(width) < lengths[rows, None]] = symbols[
+                    _ranges(starts[rows], lengths[rows])]
+                rest, counts[rows], steps[rows] = self._merge_together(words, None if keys is None else keys[rows])
+                begins[rows] = size + np.cumsum(counts[rows]) - counts[rows]
+                found.append(rest)
+                size += len(rest)
+        for i in np.flatnonzero(lengths > shorter).tolist():
+            rest = self._merge_alone(symbols[starts[i]:starts[i] + lengths[i]], None if keys is None else keys[i])
+            begins[i], counts[i] = size, len(rest)
+            found.append(rest)
+            size += len(rest)
+        return np.concatenate(found), begins, counts, steps
+
+    def _encode_group(self, texts: Sequence[str], keys: Sequence[int]) -> list[np.ndarray]:
+        numbers: defaultdict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        found = [np.array([*map(numbers.__getitem__, self.words.findall(" " + t))] if t else [], np.int64)
+                 for t in texts]
+        sizes, words = np.array([len(f) for f in found]), np.concatenate(found)
+        lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
+        symbols = self.symbols[np.frombuffer("".join(numbers).encode("utf-32-le"), np.uint32)]
+        starts = np.cumsum(lengths) - lengths
+        if self.dropout:
+            lone = lengths > _WIDTHS[-1]       # not merged before their skips are known
+            rest, begins, counts, steps = self._merge(symbols, starts, np.where(lone, 0, lengths), None)
+            seeds = keyed_hash(np.array([k % 2**64 for k in keys], np.uint64), self.seed % 2**63)
+            drawn = keyed_hash(np.repeat(seeds, sizes), _ranges(np.zeros(len(sizes), np.int64), sizes))
+            dropped, places, step = lone[words], np.arange(len(words)), 0
+            while len(places := places[steps[words[places]] > step]):
+                step += 1
+                skipped = self._skipped(drawn[places], step)
+                dropped[places[skipped]] = True
+                places = places[~skipped]
+            anew = np.flatnonzero(dropped)
+            more = self._merge(symbols, starts[words[anew]], lengths[words[anew]], drawn[anew])
+            begins, counts = begins[words], counts[words]
+            begins[anew], counts[anew] = more[1] + len(rest), more[2]
+            rest = np.concatenate([rest, more[0]])
+        else:
+            rest, begins, counts, _ = self._merge(symbols, starts, lengths, None)
+            begins, counts = begins[words], counts[words]
+        out = rest[_ranges(begins, counts)]
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(sizes)]
+        out, ends = self._with_bytes(out, ends)
+        return np.split(out, ends[:-1])
+
+    def _with_bytes(self, symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replace characters without a piece by their bytes, and move the ends of the texts."""
+        foreign = symbols >= _CHARACTER
+        if not foreign.any():
+            return symbols, ends
+        points = symbols[foreign] - _CHARACTER
+        sizes = np.ones(len(symbols), np.int64)
+        sizes[foreign] += (points >= 0x80).astype(int) + (points >= 0x800) + (points >= 0x10000)
+        out = np.repeat(symbols, sizes)
+        text = points.astype("<u4").tobytes().decode("utf-32-le").encode()
+        out[out >= _CHARACTER] = self.bytes[np.frombuffer(text, np.uint8)]
+        return out, np.concatenate([[0], np.cumsum(sizes)])[ends]
+
+    def encode_all(self, texts: Sequence[str], keys: Sequence[int]) -> Iterator[np.ndarray]:
+        """Ids of each text, with a space put before it; ``keys`` are the
+        documents' own, and other keys draw other skips."""
+        first, size = 0, 0
+        for i, text in enumerate(texts):
+            size += len(text)
+            if size >= _GROUP or i == len(texts) - 1:
+                yield from self._encode_group(texts[first:i + 1], keys[first:i + 1])
+                first, size = i + 1, 0
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
-        """Ids of ``text``, with a space put before it; ``key`` is the document's
-        own, and other keys draw other skips."""
-        if not text:
-            return np.zeros(0, np.int32)
-        keys = self.words.findall(" " + text)
-        cuts = list(map(self.cuts.__getitem__, keys))
-        if self.dropout:
-            self._drop(keys, cuts, np.random.default_rng((self.seed, key % 2**64)))
-        return np.frombuffer(b"".join([ids for ids, _ in cuts]), np.int32)
-
-    def _drop(self, keys: list, cuts: list[tuple[bytes, float]], draw: np.random.Generator) -> None:
-        """Replace the cuts in which a step is skipped.  The distance to the next
-        skipped step is geometric, so most words need one draw."""
-        places, skips = np.arange(len(keys)), draw.geometric(self.dropout, len(keys))
-        steps = np.array([n for _, n in cuts])
-        while (due := skips <= steps).any():
-            places, skips = places[due], skips[due]
-            for i, skip in zip(places.tolist(), skips.tolist()):
-                if len(keys[i]) > _CACHED:
-                    further = iter(lambda: int(draw.geometric(self.dropout)), 0)
-                    cuts[i] = self.cut(keys[i], accumulate(further, initial=skip))[0], 0
-                else:
-                    keys[i] = keys[i], skip
-                    cuts[i] = self.cuts[keys[i]]
-            steps = np.array([cuts[i][1] for i in places.tolist()])
-            skips = skips + draw.geometric(self.dropout, len(skips))
+        """:meth:`encode_all` for one text."""
+        return next(self.encode_all([text], [key]))
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that :meth:`encode` was given."""
@@ -201,8 +283,7 @@ def encoded(model: bytes, text: str = "text", dropout: float = 0.1, seed: int =
     to the same text (null for a null text).
 
     Dropout draws anew for each text and, if given, each value of the column
-    ``document``.  Each task has an encoder of its own, so that the memory of its
-    cuts is free again when the task ends.
+    ``document``.
     """
 
     @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())),
@@ -210,11 +291,12 @@ def encoded(model: bytes, text: str = "text", dropout: float = 0.1, seed: int =
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         encoder = MergeEncoder(model, dropout, seed)
         for texts, keys in batches:
-            ids = [None if t is None else encoder.encode(t, k) for t, k in zip(texts, keys.tolist())]
-            exact = [None if i is None else encoder.decode(i) == t for i, t in zip(ids, texts)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                                "exact": pd.Series(exact, dtype=object)})
-        encoder.cuts.clear()      # they refer to the encoder, which would live on
+            given = texts.notna()
+            out = pd.DataFrame({"ids": None, "exact": None}, index=texts.index, dtype=object)
+            ids = list(encoder.encode_all(texts[given].tolist(), keys[given].tolist()))
+            out.loc[given, "ids"] = pd.Series(ids, texts.index[given], dtype=object)
+            out.loc[given, "exact"] = [encoder.decode(i) == t for i, t in zip(ids, texts[given])]
+            yield out
 
     return encode(text, F.xxhash64(text, *[document] * (document is not None)))
 
