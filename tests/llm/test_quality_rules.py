@@ -45,9 +45,34 @@ def test_binomial_tail_is_exact():
 def test_cutoff_keeps_the_stated_share_of_good_documents():
     good, bad = np.zeros(q.STEPS + 1, int), np.zeros(q.STEPS + 1, int)
     good[0], good[20], bad[40], bad[20] = 2000, 100, 50, 50
-    assert q.certified_cutoff(good, bad, 0.02, 0.01) == 40 / q.STEPS
-    assert q.certified_cutoff(good // 100, bad, 0.02, 0.01) is None     # too few to prove it
-    assert q.certified_cutoff(good * 0, bad, 0.02, 0.01) is None
+    assert q.certified_cutoff(good, bad, 0.02, 0.01) == (40 / q.STEPS, 0.5)
+    assert q.certified_cutoff(good // 100, bad, 0.02, 0.01) == (None, 0)     # too few to prove it
+    assert q.certified_cutoff(good * 0, bad, 0.02, 0.01) == (None, 0)
+
+
+def test_small_strata_use_one_rule_and_large_ones_all():
+    def counts(n):
+        good, bad = np.zeros(q.STEPS + 1, int), np.zeros(q.STEPS + 1, int)
+        good[0], bad[60], bad[0] = n, n // 20, n // 20
+        return {r: np.array([good, bad]) for r in q.RULES}
+
+    used = [sum(c is not None for c in q.stratum_cutoffs(counts(n), 0.02, 0.0125).values())
+            for n in (200, 320, 4000)]
+    assert used == [0, 1, 4]
+
+
+def test_guarantee_holds_for_fresh_documents():
+    """Cutoffs are learnt from many small samples of one population, in which bad
+    documents differ little from good ones, and judged by the whole of it."""
+    rng, max_loss, error, broken, found = np.random.default_rng(3), 0.05, 0.1, 0, 0
+    steps = np.arange(q.STEPS + 1)
+    good, bad = (np.exp(-steps / scale) / np.exp(-steps / scale).sum() for scale in (12, 40))
+    for _ in range(150):
+        cutoffs = q.stratum_cutoffs({r: np.array([rng.multinomial(n, p) for n, p in ((1500, good), (300, bad))])
+                                     for r in q.RULES}, max_loss, error)
+        kept = np.prod([good[steps < c * q.STEPS - 1e-9].sum() for c in cutoffs.values() if c is not None])
+        broken, found = broken + (1 - kept > max_loss), found + any(c is not None for c in cutoffs.values())
+    assert found > 145 and broken <= error * 150
 
 
 def test_judge_learns_a_symbol_cutoff_and_takes_odd_rows(spark):

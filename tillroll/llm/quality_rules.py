@@ -7,6 +7,10 @@ exact binomial test must show that a cutoff rejects at most a stated share of
 the good ones.  The tests of all strata and rules together are wrong with at
 most the stated error probability.
 
+A stratum uses either its most telling rule, which may then lose the whole share,
+or all rules, which divide it.  The first needs about 300 good labels, the second
+1,500, so that small strata get a cutoff too.
+
 Defined results: a null text counts as a text without words and fails the base
 rules; a null stratum is a stratum of its own; where too few labelled
 documents exist to prove anything, the stratum has no cutoff and keeps all
@@ -119,15 +123,15 @@ def binomial_tail(losses: int, trials: int, rate: float) -> float:
 
 
 def certified_cutoff(good: np.ndarray, bad: np.ndarray, max_loss: float,
-                     error: float) -> float | None:
-    """The best cutoff whose loss of good documents is proven small.
+                     error: float) -> tuple[float | None, float]:
+    """The best cutoff whose loss of good documents is proven small, and its lead.
 
     ``good[i]`` and ``bad[i]`` count documents with a share in step ``i``.
     Cutoffs are tested from the loosest to the tightest and testing stops at
     the first that fails, so the whole sequence errs with probability
     ``error`` at most.  Among the proven cutoffs, the one with the largest
     lead of rejected bad over rejected good documents wins; the loosest on
-    ties.  ``None`` if no proven cutoff has a lead.
+    ties.  ``None`` and 0 if no proven cutoff has a lead.
     """
     n_good, n_bad = int(good.sum()), int(bad.sum())
     best, cutoff, lost, caught = 0.0, None, 0, 0
@@ -138,7 +142,25 @@ def certified_cutoff(good: np.ndarray, bad: np.ndarray, max_loss: float,
         lead = caught / max(n_bad, 1) - lost / n_good
         if lead > best:
             best, cutoff = lead, step / STEPS
-    return cutoff
+    return cutoff, best
+
+
+def stratum_cutoffs(counts: dict[str, np.ndarray], max_loss: float,
+                    error: float) -> dict[str, float | None]:
+    """A cutoff or ``None`` for each rule of one stratum; together they lose more
+    than ``max_loss`` of the good documents with probability ``error`` at most.
+
+    ``counts`` holds the good and the bad documents per step for each rule.
+    Four fifths of the error go to the rules on their own, the rest to all of
+    them together; the larger lead wins.
+    """
+    alone = {r: certified_cutoff(*c, max_loss, 0.8 * error / len(counts)) for r, c in counts.items()}
+    shared = {r: certified_cutoff(*c, max_loss / len(counts), 0.2 * error / len(counts))
+              for r, c in counts.items()}
+    best = max(alone, key=lambda r: alone[r][1])
+    if alone[best][1] >= sum(lead for _, lead in shared.values()):
+        return {r: alone[r][0] if r == best else None for r in counts}
+    return {r: cutoff for r, (cutoff, _) in shared.items()}
 
 
 def fit_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
@@ -168,9 +190,8 @@ def fit_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     for row in histogram:
         counts[row.stratum, row.rule][:, row.step] += (row.good, row.bad)
     strata = sorted({s for s, _ in counts}, key=lambda s: (s is not None, s))
-    tests = max(1, len(strata) * len(RULES))
-    rows = [(s, *(certified_cutoff(*counts[s, r], max_loss / len(RULES), error / tests)
-                  for r in RULES)) for s in strata]
+    rows = [(s, *stratum_cutoffs({r: counts[s, r] for r in RULES}, max_loss, error / len(strata)).values())
+            for s in strata]
     return spark.createDataFrame(rows, StructType(
         [StructField("stratum", StringType())]
         + [StructField(r, DoubleType()) for r in RULES]))
