@@ -23,6 +23,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -277,6 +278,11 @@ class MergeEncoder:
         return b"".join(map(self.content.__getitem__, np.asarray(ids).tolist()))[1:].decode()
 
 
+#: Building an encoder takes as long as encoding 500 texts, so a worker keeps it for its
+#: next tasks.  Its tables have a fixed size.
+_encoder = lru_cache(maxsize=2)(MergeEncoder)
+
+
 def encoded(model: bytes, text: str = "text", dropout: float = 0.1, seed: int = 0,
             document: str | None = None) -> Column:
     """A struct column: ``ids``, and ``exact``, whether they were decoded again
@@ -289,7 +295,7 @@ def encoded(model: bytes, text: str = "text", dropout: float = 0.1, seed: int =
     @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())),
                               StructField("exact", BooleanType())]))
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        encoder = MergeEncoder(model, dropout, seed)
+        encoder = _encoder(model, dropout, seed)
         for texts, keys in batches:
             given = texts.notna()
             out = pd.DataFrame({"ids": None, "exact": None}, index=texts.index, dtype=object)
@@ -306,7 +312,7 @@ def decoded(model: bytes, ids: str = "ids") -> Column:
 
     @F.pandas_udf(StringType())
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = MergeEncoder(model)
+        encoder = _encoder(model)
         for rows in batches:
             yield pd.Series([None if r is None else encoder.decode(r) for r in rows], dtype=object)
 
