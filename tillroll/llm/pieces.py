@@ -278,9 +278,11 @@ class MergeEncoder:
         return b"".join(map(self.content.__getitem__, np.asarray(ids).tolist()))[1:].decode()
 
 
-#: Building an encoder takes as long as encoding 500 texts, so a worker keeps it for its
-#: next tasks.  Its tables have a fixed size.
-_encoder = lru_cache(maxsize=2)(MergeEncoder)
+@lru_cache(maxsize=2)
+def _encoder(model: bytes, dropout: float = 0.0, seed: int = 0) -> MergeEncoder:
+    """An encoder that a worker keeps for its next tasks, since building one takes
+    as long as encoding a MB of text.  Its tables have a fixed size."""
+    return MergeEncoder(model, dropout, seed)
 
 
 def encoded(model: bytes, text: str = "text", dropout: float = 0.1, seed: int = 0,
