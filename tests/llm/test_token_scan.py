@@ -27,3 +27,14 @@ def test_counts_equal_a_plain_split(spark, tmp_path, width):
         found = count_tokens(spark, str(tmp_path), END, width, block).collect()
         assert {(r.file, r.document): (r.first_token, r.n_tokens) for r in found} == want
         assert len(found) == len(want)
+
+
+def test_files_are_never_loaded_whole(spark, tmp_path):
+    np.array([5, 6, END] * 1000, "<u2").tofile(tmp_path / "large")
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "1000")
+    try:
+        found = count_tokens(spark, str(tmp_path), END, "<u2", 512).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert sorted((r.document, r.first_token, r.n_tokens) for r in found) == [(i, 3 * i, 2) for i in range(1000)]

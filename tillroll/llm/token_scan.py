@@ -2,7 +2,7 @@
 
 A flat file holds token ids of a fixed width and nothing else; an
 end-of-document id closes each document.  Every file is cut into blocks that
-are searched on their own.  A prefix scan over the few figures that each block
+are read and searched on their own, so no task holds more than a block of it.  A prefix scan over the few figures that each block
 reports then stitches the documents that cross block bounds.
 
 Defined results: two separators in a row close an empty document; tokens after
@@ -11,36 +11,50 @@ the last separator form a last document; an empty file has none.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+#: Blocks that one task reads.
+TASK_BLOCKS = 16
+
+
+def _read(path: str, offset: int, size: int) -> bytes:
+    storage, name = FileSystem.from_uri(unquote(path))
+    with storage.open_input_file(name) as file:
+        return file.read_at(size, offset)
+
 
 def count_tokens(spark: SparkSession, path: str, end_id: int, width: str = "<u2",
                  block_bytes: int = 1 << 22) -> DataFrame:
     """``file``, ``document`` (from 0 in each file), ``first_token`` and
     ``n_tokens``, without the separator, of each document in ``path``.
 
-    ``width`` is the NumPy type of an id.  One task reads a file, so files
-    should be a few hundred MB at most.
+    ``width`` is the NumPy type of an id.  Files may have any size: tasks open
+    them at the offsets of their blocks.
     """
     item = np.dtype(width).itemsize
     block_bytes -= block_bytes % item
 
     @F.pandas_udf(ArrayType(LongType()))
-    def separators(blocks: pd.Series) -> pd.Series:
-        return pd.Series([np.flatnonzero(np.frombuffer(b, width) == end_id) for b in blocks],
-                         dtype=object)
-
-    at = F.col("block") * block_bytes
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
-    blocks = (files.select(F.col("_metadata.file_name").alias("file"), "length", "content", F.explode(
-                  F.sequence(F.lit(0), F.floor((F.col("length") - 1) / block_bytes).cast("int"))).alias("block"))
+    def separators(paths: pd.Series, offsets: pd.Series) -> pd.Series:
+        return pd.Series([np.flatnonzero(np.frombuffer(_read(p, at, block_bytes), width) == end_id)
+                          for p, at in zip(paths, offsets)], dtype=object)
+
+    files = spark.read.format("binaryFile").load(path).where("length > 0").select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_path").alias("path"), "length")
+    size = files.agg(F.sum("length")).first()[0] or 0
+    numbers = F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / block_bytes))
+    blocks = (files.select("*", F.explode(numbers).alias("block"))
+              .repartition(1 + size // (TASK_BLOCKS * block_bytes), "path", "block")
+              .withColumn("at", F.col("block") * block_bytes)
               .select("file", (F.col("length") / item).cast("long").alias("tokens"),
-                      (at / item).cast("long").alias("offset"),
-                      separators(F.substring("content", (at + 1).cast("int"), F.lit(block_bytes))).alias("found"))
+                      (F.col("at") / item).cast("long").alias("offset"), separators("path", "at").alias("found"))
               .withColumn("ends", F.transform("found", lambda e: e + F.col("offset"))))
     earlier = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     last = (F.col("offset") + block_bytes // item) >= F.col("tokens")
