@@ -52,5 +52,13 @@ def test_models_learn_from_every_decided_url_outside_the_calibration(spark):
     assert len(right) == 800 and sum(right) > 680
 
 
+def test_every_decided_url_counts_for_the_threshold(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(u, "_threshold", lambda found: seen.append(found) or 0.0)
+    rows = [(i, f"http://h{i}.com/{('good', 'bad')[i % 2]}/{i * 7919}", "") for i in range(300)]
+    u.judge_urls(spark.createDataFrame(rows, SCHEMA), RULES)
+    assert (seen[0]["accepted"].sum(), seen[0]["rejected"].sum()) == (150, 150)
+
+
 def test_empty_table(spark):
     assert u.judge_urls(spark.createDataFrame([], SCHEMA), RULES).count() == 0
