@@ -28,7 +28,7 @@ from tillroll.operators import cleaning, customers, revenue, rfm
 from tillroll.plans import jobs
 from tillroll.schemas import (CLEAN_COLUMNS, DAILY_SCHEMA, LIVE_SCHEMA, REVENUE_TYPE,
                               RFM_SCHEMA)
-from tillroll.sources import RetailSource, read_live, read_optional, read_table, write_table
+from tillroll.sources import RetailSource, open_partitions, read_live, read_optional, read_table, write_table
 
 LOAD_TOTALS_TABLE = "daily_revenue_by_load"
 FILES_TABLE = "landed_files"
@@ -50,8 +50,9 @@ MONTHS_SCHEMA = StructType([
 
 def _write_load(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace only the partitions that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    with open_partitions(df.sparkSession):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(path))
 
 
 def rebuild(spark: SparkSession, src: RetailSource, out_dir: str) -> None:

@@ -2,10 +2,10 @@
 
 from tillroll.sources.layout import RetailSource
 from tillroll.sources.tables import (append_rows, empty_frame, live_as_raw,
-                                     merge_sheets, read_live, read_optional, read_sheet,
-                                     read_table, union_sheets, write_table)
+                                     merge_sheets, open_partitions, read_live, read_optional,
+                                     read_sheet, read_table, union_sheets, write_table)
 
 __all__ = ["RetailSource", "append_rows", "empty_frame", "live_as_raw",
-           "merge_sheets",
+           "merge_sheets", "open_partitions",
            "read_live", "read_optional", "read_sheet", "read_table",
            "union_sheets", "write_table"]

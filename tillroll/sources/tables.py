@@ -7,7 +7,8 @@ column pruning and filter pushdown then reach the scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -87,13 +88,31 @@ def live_as_raw(live: DataFrame) -> DataFrame:
     return live.select(*RAW_COLUMNS)
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, files: int = 4) -> Iterator[None]:
+    """Let each task keep the files of several partitions open while it writes.
+
+    By default a task sorts all its rows by partition first, which spills large
+    tables to disk.  Rows are now sorted only in tasks with more than ``files``
+    partitions.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet at ``path``, replacing an earlier copy."""
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        with open_partitions(df.sparkSession):
+            df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
