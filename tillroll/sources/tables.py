@@ -73,9 +73,16 @@ def merge_sheets(sheets: DataFrame) -> DataFrame:
     Lines are the same if all their cells hold the same text.  Repeats within a
     sheet are sales of their own and stay.
     """
-    per_sheet = sheets.groupBy(*RAW_COLUMNS, "sheet").agg(F.count(F.lit(1)).alias("n"))
-    return (per_sheet.groupBy(*RAW_COLUMNS).agg(F.max("n").alias("n"))
-            .select(*RAW_COLUMNS, F.explode(F.sequence(F.lit(1), "n")).alias("n")).drop("n"))
+    # equal lines have equal dates: only those whose day is in several sheets are compared.
+    # Days are hashed, so that there are at most 65,536 whatever the cells hold
+    dated = sheets.withColumn("_day", F.pmod(F.xxhash64(F.substring("invoice_date", 1, 10)), F.lit(1 << 16)))
+    shared = F.broadcast(dated.groupBy("_day").agg(F.min("sheet").alias("first"), F.max("sheet").alias("last"))
+                         .where("first < last").select("_day"))
+    per_sheet = (dated.join(shared, "_day", "left_semi").groupBy(*RAW_COLUMNS, "sheet")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    merged = (per_sheet.groupBy(*RAW_COLUMNS).agg(F.max("n").alias("n"))
+              .select(*RAW_COLUMNS, F.explode(F.sequence(F.lit(1), "n")).alias("n")).drop("n"))
+    return dated.join(shared, "_day", "left_anti").select(*RAW_COLUMNS).unionByName(merged)
 
 
 def read_live(spark: SparkSession, path: str | None) -> DataFrame:
