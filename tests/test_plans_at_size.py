@@ -1,5 +1,6 @@
 """Plans that keep their cost in proportion to the input."""
 
+from tillroll.operators.clustering import cluster
 from tillroll.sources import merge_sheets
 from tillroll.schemas import SHEET_SCHEMA
 
@@ -11,3 +12,9 @@ def plan_of(df):
 def test_only_lines_of_days_in_several_sheets_are_compared(spark):
     sheets = spark.createDataFrame([("1",) * 8 + (0,), ("1",) * 8 + (1,)], SHEET_SCHEMA.add("sheet", "int"))
     assert "LeftAnti" in plan_of(merge_sheets(sheets)) and merge_sheets(sheets).count() == 1
+
+
+def test_clustering_looks_quantiles_up_without_arrays(spark):
+    rows = spark.range(1000).selectExpr("id % 37 AS a", "id AS b")
+    found = cluster(rows, [rows.a, rows.b])
+    assert "lambda" not in plan_of(found) and sorted(found.collect()) == sorted(rows.collect())

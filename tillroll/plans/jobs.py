@@ -34,7 +34,7 @@ from tillroll.operators.clustering import cluster, text_order
 from tillroll.operators.live import latest_live_lines, live_count, stand_in_batch
 from tillroll.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, DAILY_SCHEMA, RFM_SCHEMA,
                               TYPED_SCHEMA)
-from tillroll.session import cut_lineage
+from tillroll.session import scratch_path
 from tillroll.sources import (RetailSource, append_rows, read_live, read_table,
                               union_sheets, write_table)
 
@@ -185,7 +185,10 @@ def write_clean_by_month(spark: SparkSession, src: RetailSource, path: str) -> D
 def write_clean_clustered(spark: SparkSession, src: RetailSource, path: str) -> DataFrame:
     """transactions_clean clustered by day and country, read back, so that filters
     on either or both skip most row groups."""
-    lines = cut_lineage(clean_lines(spark, src))
+    # clustering reads its input several times, mostly two columns of it
+    plain = scratch_path(spark, "unclustered")
+    write_table(clean_lines(spark, src), plain)
+    lines = read_table(spark, plain, CLEAN_SCHEMA)
     day = F.datediff(F.col("InvoiceDate").cast("date"), F.lit(dt.date(1970, 1, 1))).cast("long")
     write_table(cluster(lines, [day, text_order(F.col("Country"))]), path)
     return read_table(spark, path, CLEAN_SCHEMA)
