@@ -1,8 +1,9 @@
 """Plans that keep their cost in proportion to the input."""
 
 from tillroll.operators.clustering import cluster
+from tillroll.operators.customers import customer_sketches
 from tillroll.sources import merge_sheets
-from tillroll.schemas import SHEET_SCHEMA
+from tillroll.schemas import CLEAN_SCHEMA, SHEET_SCHEMA
 
 
 def plan_of(df):
@@ -18,3 +19,10 @@ def test_clustering_looks_quantiles_up_without_arrays(spark):
     rows = spark.range(1000).selectExpr("id % 37 AS a", "id AS b")
     found = cluster(rows, [rows.a, rows.b])
     assert "lambda" not in plan_of(found) and sorted(found.collect()) == sorted(rows.collect())
+
+
+def test_repeats_are_gone_before_customers_are_sketched(spark):
+    lines = spark.createDataFrame([], CLEAN_SCHEMA)
+    lines = lines.union(spark.range(9).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()})" for f in CLEAN_SCHEMA]))
+    plan = plan_of(customer_sketches(lines.fillna("1", ["CustomerID"])))
+    assert "Aggregate [d" in plan and ", CustomerID" in plan.split("Aggregate [d", 2)[2].split("]")[0]

@@ -91,8 +91,10 @@ def customer_sketches(lines: DataFrame) -> DataFrame:
     """Sketches of the customers of each day and of the 2, 4, 8, ... days from it
     (``run`` is the power of two), from which :func:`active_customers` answers any
     date range.  Days before the first sale start runs too."""
-    known = lines.where("CustomerID IS NOT NULL")
-    run = (known.groupBy(calendar_day(F.col("InvoiceDate")).alias("d"))
+    # a sketch per day needs its lines sorted by day; far fewer are left once repeats are gone
+    known = lines.where("CustomerID IS NOT NULL").select(
+        calendar_day(F.col("InvoiceDate")).alias("d"), "CustomerID").distinct()
+    run = (known.groupBy("d")
            .agg(F.hll_sketch_agg("CustomerID", SKETCH_BITS).alias("customers")))
     runs = run.withColumn("run", F.lit(0))
     for power in range(1, LONGEST_RUN + 1):
