@@ -1,5 +1,6 @@
 """Plans that keep their cost in proportion to the input."""
 
+from tillroll.operators.baskets import bought_together
 from tillroll.operators.clustering import cluster
 from tillroll.operators.customers import customer_sketches
 from tillroll.sources import merge_sheets
@@ -26,3 +27,9 @@ def test_repeats_are_gone_before_customers_are_sketched(spark):
     lines = lines.union(spark.range(9).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()})" for f in CLEAN_SCHEMA]))
     plan = plan_of(customer_sketches(lines.fillna("1", ["CustomerID"])))
     assert "Aggregate [d" in plan and ", CustomerID" in plan.split("Aggregate [d", 2)[2].split("]")[0]
+
+
+def test_products_are_paired_without_comparing_texts(spark):
+    rows = [(i, p) for i in range(3) for p in "abc"]
+    found = bought_together(spark.createDataFrame(rows, "InvoiceNo int, StockCode string"))
+    assert "lambda" not in plan_of(found) and found.count() == 6

@@ -22,17 +22,19 @@ def bought_together(lines: DataFrame, min_percent: float = 1) -> DataFrame:
     baskets = cut_lineage(lines.select("InvoiceNo", F.col("StockCode").alias("item")).distinct())
     n = baskets.agg(F.count_distinct("InvoiceNo")).first()[0]
     often = F.col("baskets") * 100 >= F.lit(min_percent * n)
-    products = cut_lineage(baskets.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")).where(often))
-    items = (baskets.join(F.broadcast(products), "item").groupBy("InvoiceNo")
-             .agg(F.collect_list("item").alias("items")).where("size(items) > 1"))
-    pairs = (items.select(F.explode("items").alias("a"), "items")
-             .select("a", F.explode(F.filter("items", lambda b: b > F.col("a"))).alias("b"))
+    products = cut_lineage(baskets.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")).where(often)
+                           .withColumn("id", F.monotonically_increasing_id()))
+    # numbers are paired and counted much faster than product codes
+    items = (baskets.join(F.broadcast(products.select("item", "id")), "item").groupBy("InvoiceNo")
+             .agg(F.sort_array(F.collect_list("id")).alias("items")).where("size(items) > 1"))
+    pairs = (items.select(F.posexplode("items").alias("at", "a"), "items")
+             .select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets")).where(often))
     both = pairs.select("baskets", F.explode(F.array(
-        F.struct(F.col("a").alias("item"), F.col("b").alias("other_item")),
-        F.struct(F.col("b").alias("item"), F.col("a").alias("other_item")))).alias("p")).select("p.*", "baskets")
-    counts = products.select("item", F.col("baskets").alias("n_item"))
-    others = products.select(F.col("item").alias("other_item"), F.col("baskets").alias("n_other"))
-    return both.join(F.broadcast(counts), "item").join(F.broadcast(others), "other_item").select(
+        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select("p.*", "baskets")
+    counts = products.select(F.col("id").alias("a"), "item", F.col("baskets").alias("n_item"))
+    others = products.select(F.col("id").alias("b"), F.col("item").alias("other_item"),
+                             F.col("baskets").alias("n_other"))
+    return both.join(F.broadcast(counts), "a").join(F.broadcast(others), "b").select(
         "item", "other_item", "baskets", (F.col("baskets") / F.col("n_item")).alias("confidence"),
         (F.col("baskets") * F.lit(float(n)) / (F.col("n_item") * F.col("n_other"))).alias("lift"))
