@@ -12,7 +12,8 @@ def plan_of(df):
 
 
 def test_only_lines_of_days_in_several_sheets_are_compared(spark):
-    sheets = spark.createDataFrame([("1",) * 8 + (0,), ("1",) * 8 + (1,)], SHEET_SCHEMA.add("sheet", "int"))
+    sheet = spark.createDataFrame([("1",) * 8], SHEET_SCHEMA)
+    sheets = sheet.selectExpr("*", "0 AS sheet").union(sheet.selectExpr("*", "1 AS sheet"))
     assert "LeftAnti" in plan_of(merge_sheets(sheets)) and merge_sheets(sheets).count() == 1
 
 
