@@ -1,5 +1,8 @@
 """Plans that keep their cost in proportion to the input."""
 
+from pyspark.sql import functions as F
+
+from tillroll.functions.calendar import invoice_month
 from tillroll.operators.baskets import bought_together
 from tillroll.operators.clustering import cluster
 from tillroll.operators.customers import customer_sketches
@@ -34,3 +37,14 @@ def test_products_are_paired_without_comparing_texts(spark):
     rows = [(i, p) for i in range(3) for p in "abc"]
     found = bought_together(spark.createDataFrame(rows, "InvoiceNo int, StockCode string"))
     assert "lambda" not in plan_of(found) and found.count() == 6
+
+
+def test_months_of_ordinary_years_are_not_formatted(spark):
+    times = ["0000-01-31", "0987-10-01", "2011-09-30 23:59:59", "9999-12-31", "+10000-02-01", "-0001-03-01", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t string").select(
+        "i", F.col("t").cast("timestamp_ntz").alias("t"))
+    found = rows.select("i", invoice_month(rows.t).alias("month"))
+    assert "ELSE format_string" in plan_of(found)
+    formatted = rows.select("i", F.format_string("%04d-%02d", F.year("t"), F.month("t")))
+    assert sorted(found.collect()) == sorted(formatted.collect())
+    assert [r.month for r in sorted(found.collect())][:4] == ["0000-01", "0987-10", "2011-09", "9999-12"]

@@ -37,7 +37,11 @@ def invoice_month(ts: Column) -> Column:
     """'YYYY-MM' of a timestamp: the partition key of month-partitioned tables
     (from the calendar date, so no time zone is involved)."""
     day = ts.cast("date")
-    return F.format_string("%04d-%02d", F.year(day), F.month(day))
+    year, month = F.year(day), F.month(day)
+    # formatting is slow (half as long as cleaning the line), so it is left to odd years
+    padded = F.concat(F.substring((year + 10_000).cast("string"), 2, 4), F.lit("-"),
+                      F.substring((month + 100).cast("string"), 2, 2))
+    return F.when(year.between(0, 9999), padded).otherwise(F.format_string("%04d-%02d", year, month))
 
 
 def ntz_literal(value: dt.datetime) -> Column:
