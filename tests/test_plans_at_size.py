@@ -6,6 +6,7 @@ from tillroll.functions.calendar import invoice_month
 from tillroll.operators.baskets import bought_together
 from tillroll.operators.clustering import cluster
 from tillroll.operators.customers import customer_sketches
+from tillroll.operators.sampling import bootstrap_sample
 from tillroll.sources import merge_sheets
 from tillroll.schemas import CLEAN_SCHEMA, SHEET_SCHEMA
 
@@ -48,3 +49,9 @@ def test_months_of_ordinary_years_are_not_formatted(spark):
     formatted = rows.select("i", F.format_string("%04d-%02d", F.year("t"), F.month("t")))
     assert sorted(found.collect()) == sorted(formatted.collect())
     assert [r.month for r in sorted(found.collect())][:4] == ["0000-01", "0987-10", "2011-09", "9999-12"]
+
+
+def test_rows_are_not_shuffled_to_find_those_drawn(spark):
+    found = bootstrap_sample(spark.range(1000), 20, 1)
+    semi = [line for line in plan_of(found).splitlines() if "LeftSemi" in line]
+    assert semi and all("strategy=broadcast" in line for line in semi) and found.count() == 20

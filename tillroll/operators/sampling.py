@@ -20,6 +20,9 @@ from tillroll.session import cut_lineage
 #: Parts that a bucket is dealt into, and the most rows that one task may order.
 FAN_OUT, SORTED_ROWS = 1024, 100_000
 
+#: Most draws whose buckets are sent to every task instead of shuffling the rows to them.
+_BROADCAST_DRAWS = 1_000_000
+
 #: Rows that are still together after so many splits are equal.
 _MAX_SPLITS = 5
 
@@ -34,6 +37,12 @@ def _traced(draws: DataFrame, counts: DataFrame, within: str, order: list) -> Da
             .withColumn("_at", F.col("_at") - start).drop("_end"))
 
 
+def _with_draws(rows: DataFrame, draws: DataFrame, n: int) -> DataFrame:
+    """The rows of the buckets that any of the ``n`` draws lies in."""
+    drawn = draws.select("_bucket").distinct()
+    return rows.join(F.broadcast(drawn) if n <= _BROADCAST_DRAWS else drawn, "_bucket", "left_semi")
+
+
 def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0,
                      draw_column: str | None = None) -> DataFrame:
     """Exactly ``min(n, N)`` rows drawn uniformly with replacement.
@@ -51,13 +60,13 @@ def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0,
         if largest <= SORTED_ROWS:
             break
         part = F.col("_bucket") * FAN_OUT + F.pmod(F.xxhash64(*df.columns, F.lit(split)), F.lit(FAN_OUT))
-        rows = rows.join(draws.select("_bucket").distinct(), "_bucket", "left_semi").withColumn("_part", part)
+        rows = _with_draws(rows, draws, n).withColumn("_part", part)
         counts = rows.groupBy("_bucket", "_part").agg(F.count(F.lit(1)).alias("_n"))
         draws = cut_lineage(_traced(draws, counts, "_bucket", ["_part"])
                             .select("_draw", F.col("_part").alias("_bucket"), "_at", "_n"))
         largest = draws.agg(F.max("_n")).first()[0]
         draws, rows = draws.drop("_n"), rows.drop("_bucket").withColumnRenamed("_part", "_bucket")
-    kinds = (rows.join(draws.select("_bucket").distinct(), "_bucket", "left_semi")
+    kinds = (_with_draws(rows, draws, n)
              .groupBy("_bucket", *df.columns).agg(F.count(F.lit(1)).alias("_n")))
     drawn = _traced(draws, kinds, "_bucket", df.columns)
     return drawn.select(*df.columns, *([F.col("_draw").alias(draw_column)] if draw_column else []))
