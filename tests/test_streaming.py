@@ -4,6 +4,7 @@ The live rows here are invented for the test; each list is one landed batch.
 """
 
 import datetime as dt
+import shutil
 import threading
 
 from tests.conftest import live_frame, sheet_frame, ts
@@ -176,3 +177,31 @@ def test_relanded_lines_are_added_once_across_a_restart(spark, tmp_path):
     want = cleaning.clean_typed(cleaning.typed_live_lines(
         live_frame(spark, BATCH_1 + odd + BATCH_2 + alike))).select(*CLEAN_SCHEMA.fieldNames())
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str) and got.count() == 4
+
+
+def test_lines_that_land_months_late_are_added_once(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    late = [("LIVE-9", *BATCH_1[0][1:8], ts("2026-03-01 12:00:00"))]
+    for landed in (BATCH_1, late, BATCH_2, late + BATCH_1):
+        land(spark, landed, landing)
+        query = streaming.start_deduplicated_live(spark, landing, out, ckpt)
+        run(query)
+        assert not query.lastProgress["stateOperators"]      # no lines are kept in memory
+    want = cleaning.clean_typed(cleaning.typed_live_lines(
+        live_frame(spark, BATCH_1 + late + BATCH_2))).select(*CLEAN_SCHEMA.fieldNames())
+    assert sorted(read_table(spark, out, CLEAN_SCHEMA).collect()) == sorted(want.collect())
+
+
+def test_replayed_batch_adds_only_what_is_missing(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    more = [(f"LIVE-{i}", *BATCH_1[0][1:]) for i in range(3, 9)]
+    land(spark, more[:3], landing)
+    run(streaming.start_deduplicated_live(spark, landing, out, str(tmp_path / "one")))
+    land(spark, more, landing)
+    # what a write leaves behind that was cut off before its end
+    shutil.copytree(out, f"{out}/_temporary/0/task_202601010000000000000000000_0001_m_000000",
+                    ignore=shutil.ignore_patterns("_*", ".*"))
+    for _ in range(2):                       # without its checkpoint, all files are read again
+        run(streaming.start_deduplicated_live(spark, landing, out, str(tmp_path / "two")))
+    got = read_table(spark, out, CLEAN_SCHEMA)
+    assert sorted(r.InvoiceNo for r in got.collect()) == [f"LIVE-{i}" for i in range(3, 9)]

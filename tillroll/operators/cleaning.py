@@ -10,7 +10,7 @@ kept, and the 'C' invoice prefix is not looked at: only the signs matter.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ def drop_duplicate_columns(df: DataFrame) -> DataFrame:
 
 
 def _typed(raw: DataFrame, source: str, text_cells: bool,
-           keep_raw: bool) -> DataFrame:
+           keep_raw: bool, also: Sequence[str] = ()) -> DataFrame:
     df = drop_duplicate_columns(standardize_names(raw))
     if text_cells:
         quantity = decimal_from_text(F.col("Quantity"), QUANTITY_TYPE)
@@ -80,7 +80,7 @@ def _typed(raw: DataFrame, source: str, text_cells: bool,
         cols += [F.col("InvoiceNo").cast("string").alias("raw_invoice"),
                  F.col("StockCode").cast("string").alias("raw_stock_code"),
                  F.col("CustomerID").cast("string").alias("raw_customer_id")]
-    return df.select(*cols)
+    return df.select(*cols, *also)
 
 
 def typed_sheet_lines(sheets: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -88,10 +88,11 @@ def typed_sheet_lines(sheets: DataFrame, keep_raw: bool = False) -> DataFrame:
     return _typed(sheets, "sheet", text_cells=True, keep_raw=keep_raw)
 
 
-def typed_live_lines(live: DataFrame, keep_raw: bool = False) -> DataFrame:
+def typed_live_lines(live: DataFrame, keep_raw: bool = False,
+                     also: Sequence[str] = ()) -> DataFrame:
     """Coerce live lines, which arrive typed (numbers as doubles, times as
-    zone-less timestamps taken as they are)."""
-    return _typed(live, "live", text_cells=False, keep_raw=keep_raw)
+    zone-less timestamps taken as they are).  Columns named in ``also`` are kept."""
+    return _typed(live, "live", text_cells=False, keep_raw=keep_raw, also=also)
 
 
 def typed_lines(sheets: DataFrame, live: DataFrame | None = None,

@@ -5,8 +5,9 @@ checkpointed streaming query over that folder, so it can be stopped and
 restarted without losing or double-counting a row:
 
 * :func:`start_clean_live` appends clean live lines through the exactly-once
-  file sink, and :func:`start_deduplicated_live` does so without the lines of
-  batches that land again;
+  file sink;
+* :func:`start_deduplicated_live` appends them without the lines of batches that
+  land again: each micro-batch is compared with the lines already in its table;
 * :func:`start_daily_revenue`, :func:`start_country_revenue`,
   :func:`start_live_count` and :func:`start_live_trend` keep a small keyed
   aggregate (one row per day, per country, or one row) in the query's state

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructField, StructType
 
+from tillroll.functions import ntz_literal
 from tillroll.operators import cleaning, revenue
 from tillroll.operators.live import LATEST_COLUMNS, latest_order
 from tillroll.schemas import CLEAN_COLUMNS, DAILY_SCHEMA, LIVE_SCHEMA, REVENUE_TYPE
-from tillroll.sources import read_table
+from tillroll.sources import read_optional, read_table
 from tillroll.streaming.versions import first_version, latest_version, publish_version
 
 
@@ -55,29 +56,62 @@ def start_clean_live(spark: SparkSession, landing: str, out: str, checkpoint: st
     return _trigger(writer, available_now, interval).start(out)
 
 
-def each_landed_once(stream: DataFrame, delay: str = "30 days") -> DataFrame:
-    """The live stream without lines that had landed before, all columns and
-    the landing time included.
+def each_landed_once(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Live lines without repeats and without those in ``known``; lines are the same
+    if all columns are, the landing time included."""
+    both = lines.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
+    return (both.groupBy(*lines.columns).agg(F.max("_known").alias("_known"))
+            .where(~F.col("_known")).drop("_known"))
 
-    Keys are remembered until ``landed_at`` is ``delay`` behind the newest batch.
-    That bounds the state; rows that land even later than that are dropped.
+
+def landed_at_times(table: DataFrame, times: DataFrame) -> DataFrame:
+    """Lines in ``table``, which keeps them in its column ``landed``, that landed at
+    any of ``times`` (column ``time``).
+
+    Landing times are compared first, so that whole lines are read only from the
+    files around the times that both have.
     """
-    key = F.col("landed_at").cast("timestamp")           # watermarks need an instant
-    doubles = {f.name: F.when(F.col(f.name) == 0, 0.0).otherwise(F.col(f.name))     # -0.0 equals 0.0
-               for f in stream.schema if f.dataType == DoubleType()}
-    return (stream.withColumns(doubles).withColumn("_landed", key).withWatermark("_landed", delay)
-            .dropDuplicates().drop("_landed"))
+    landed_at = F.col("landed.landed_at")
+
+    def around(moments: DataFrame) -> DataFrame:
+        first, last = moments.agg(F.min("time"), F.max("time")).first()
+        if first is None:
+            return table.where(landed_at.isNull())
+        return table.where(landed_at.isNull() | landed_at.between(ntz_literal(first), ntz_literal(last)))
+
+    def shared(part: DataFrame) -> DataFrame:
+        return part.join(times, landed_at.eqNullSafe(F.col("time")), "left_semi")
+
+    both = shared(around(times)).select(landed_at.alias("time"))
+    return shared(around(both)).select("landed.*")
 
 
 def start_deduplicated_live(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                            delay: str = "30 days", available_now: bool = True, interval: str | None = None,
+                            available_now: bool = True, interval: str | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """:func:`start_clean_live`, but a batch that lands again adds nothing (see
-    :func:`each_landed_once`), also after a restart."""
-    rows = clean_live(each_landed_once(live_stream(spark, landing, max_files_per_trigger), delay))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start(out)
+    """Append clean live lines to the Parquet table at ``out``, each once: a batch
+    that lands again adds nothing, however much later, also after a restart.
+
+    ``out`` itself tells what has landed: beside the clean columns it holds each line
+    as it landed (``landed``), which readers can leave out.  A micro-batch adds the lines
+    that are not there yet, so a replay after a failure completes it.
+    """
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        table = read_optional(batch.sparkSession, out, StructType([StructField("landed", LIVE_SCHEMA)]))
+        times = batch.select(F.col("landed_at").alias("time")).distinct().persist()
+        try:
+            new = each_landed_once(batch, landed_at_times(table, times)).withColumn("landed", F.struct(*batch.columns))
+            clean = cleaning.clean_typed(cleaning.typed_live_lines(new, also=["landed"]))
+            # version 2 moves files into the table as tasks end.  With version 1, those of a
+            # write that was cut off would join the next write without being compared
+            (clean.select(*CLEAN_COLUMNS, "landed").write.mode("append")
+             .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(out))
+        finally:
+            times.unpersist()
+
+    writer = (live_stream(spark, landing, max_files_per_trigger).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(add))
+    return _trigger(writer, available_now, interval).start()
 
 
 def _publish(stream: DataFrame, table: str, checkpoint: str, make, mode: str,
